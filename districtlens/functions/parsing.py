@@ -36,7 +36,7 @@ def parse_number(c: Column | str) -> Column:
     as `1d` (which Spark's own cast accepts) all give null.
     """
     s = strip_blanks(c)
-    return F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(DoubleType()))
+    return null_non_finite(F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(DoubleType())))
 
 
 def parse_integer(c: Column | str, to_type=LongType()) -> Column:
