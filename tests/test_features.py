@@ -6,7 +6,7 @@ import pytest
 
 from districtlens.plans import panels
 from districtlens.plans.cleaning import clean_sales
-from districtlens.plans.pipeline import DistrictPipeline
+from districtlens.plans.stages import DistrictPipeline
 from districtlens.sources.readers import read_sales
 from tests.oracle import assert_same
 
