@@ -36,7 +36,9 @@ def parse_number(c: Column | str) -> Column:
     as `1d` (which Spark's own cast accepts) all give null.
     """
     s = strip_blanks(c)
-    return null_non_finite(F.when(s.rlike(PLAIN_DECIMAL), s.try_cast(DoubleType())))
+    v = s.try_cast(DoubleType())
+    # The pattern already rejects `nan` and `inf`; the bound drops overflow such as `1e999`.
+    return F.when(s.rlike(PLAIN_DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_integer(c: Column | str, to_type=LongType()) -> Column:

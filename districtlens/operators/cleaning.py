@@ -54,12 +54,12 @@ def cap_at_quantile(
 
 
 def impute_median(
-    df: DataFrame, columns: Sequence[str], max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
+    df: DataFrame, columns: Sequence[str], max_group_rows: int = DEFAULT_MAX_GROUP_ROWS, bounded: bool = False
 ) -> DataFrame:
     """Fill nulls with the column's exact median over all rows; an all-null column stays null."""
     if not columns:
         return df
-    medians = percentile_table(df, columns, 0.5, max_group_rows=max_group_rows)
+    medians = percentile_table(df, columns, 0.5, max_group_rows=max_group_rows, bounded=bounded)
     m = medians.select(*[F.col(c).alias(f"_med_{c}") for c in columns])
     joined = df.crossJoin(F.broadcast(m))
     return joined.select(

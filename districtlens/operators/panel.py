@@ -40,13 +40,16 @@ def label_top_quantile(
     q: float = 0.75,
     label: str = "high_development",
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add `label` = 1 when `value` is at least its period's exact interpolated `q`-quantile.
 
     Ties at the threshold are all 1; rows whose period or value is null get 0.
     The per-period thresholds are a small table joined back on the period.
     """
-    thresholds = exact_percentile(df, value, q, by=[period], alias="_threshold", max_group_rows=max_group_rows)
+    thresholds = exact_percentile(
+        df, value, q, by=[period], alias="_threshold", max_group_rows=max_group_rows, bounded=bounded
+    )
     joined = df.join(F.broadcast(thresholds), on=period, how="left")
     flag = F.when(F.col(value) >= F.col("_threshold"), 1).otherwise(0).cast(IntegerType())
     return joined.withColumn(label, flag).drop("_threshold").select(*df.columns, label)

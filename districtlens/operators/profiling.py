@@ -75,7 +75,7 @@ def unpivot_values(df: DataFrame, columns: Sequence[str], name: str = "column_na
 
 
 def describe_numeric(
-    df: DataFrame, columns: Sequence[str], max_group_rows: int = DEFAULT_MAX_GROUP_ROWS
+    df: DataFrame, columns: Sequence[str], max_group_rows: int = DEFAULT_MAX_GROUP_ROWS, bounded: bool = False
 ) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each column over its non-null values."""
     long = unpivot_values(df, columns)
@@ -88,7 +88,7 @@ def describe_numeric(
     )
     out = moments
     for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
-        out = out.join(exact_percentile(long, "value", q, by=["column_name"], alias=name, max_group_rows=max_group_rows), "column_name", "left")
+        out = out.join(exact_percentile(long, "value", q, by=["column_name"], alias=name, max_group_rows=max_group_rows, bounded=bounded), "column_name", "left")
     return out.select(
         "column_name", "count", "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),

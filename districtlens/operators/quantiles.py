@@ -47,20 +47,28 @@ def exact_percentile(
     alias: str | None = None,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
     grid: int = DEFAULT_GRID,
+    bounded: bool = False,
 ) -> DataFrame:
     """Exact interpolated `q`-quantile of the non-null values of `value_col`.
 
     Returns one row per group of `by` (groups with a null key or no non-null
     value are absent). With no `by`, returns exactly one row, null when there
     is no value.
+
+    `bounded=True` declares that groups are small by construction (for
+    example one row per district and year, whatever the size of the raw
+    feeds); the size check is skipped and the result stays lazy.
     """
     alias = alias or value_col
     by = list(by)
     vals = df.select(*by, F.col(value_col).cast(DoubleType()).alias("_v")).where(
         F.col("_v").isNotNull() & _key_filter(by)
     )
-    sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n").alias("m")).first()["m"]
+    if bounded:
+        largest = None
+    else:
+        sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+        largest = sizes.agg(F.max("_n").alias("m")).first()["m"]
     if largest is None or largest <= max_group_rows:
         out = vals.groupBy(*by).agg(F.percentile("_v", F.lit(q)).alias(alias))
         if not by:
@@ -180,6 +188,7 @@ def percentile_table(
     columns: Sequence[str],
     q: float,
     max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+    bounded: bool = False,
 ) -> DataFrame:
     """One-row DataFrame with the global exact `q`-quantile of each column (null when all null)."""
     long = df.select(
@@ -187,7 +196,7 @@ def percentile_table(
             F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast(DoubleType()).alias("_val")) for c in columns])
         ).alias("_p")
     ).select("_p._col", "_p._val")
-    per_col = exact_percentile(long, "_val", q, by=["_col"], alias="_q", max_group_rows=max_group_rows)
+    per_col = exact_percentile(long, "_val", q, by=["_col"], alias="_q", max_group_rows=max_group_rows, bounded=bounded)
     return per_col.agg(
         *[F.max(F.when(F.col("_col") == F.lit(c), F.col("_q"))).alias(c) for c in columns]
     )

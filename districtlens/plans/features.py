@@ -87,7 +87,8 @@ def feature_table(
         nulls = null_columns_report(merged, [c for c in merged.columns])
         if nulls:
             log.warning("columns holding nulls after the joins: %s", nulls)
-    labelled = label_top_quantile(merged, "total_permits", "permit_year", q=label_quantile)
+    # District-year tables are bounded by districts x years, not by the raw feeds.
+    labelled = label_top_quantile(merged, "total_permits", "permit_year", q=label_quantile, bounded=True)
     finite = clear_non_finite(labelled)
-    imputed = impute_median(finite, PERMIT_MEASURES + DISTRICT_MEASURES)
+    imputed = impute_median(finite, PERMIT_MEASURES + DISTRICT_MEASURES, bounded=True)
     return imputed.select(*FEATURE_COLUMNS)

@@ -217,7 +217,8 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _features(spark, data_dir)
-    return profiling.describe_numeric(features, profiling.numeric_columns(features, exclude=("borough", "community_board")))
+    columns = profiling.numeric_columns(features, exclude=("borough", "community_board"))
+    return profiling.describe_numeric(features, columns, bounded=True)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,8 +45,9 @@ def permit_panel(clean: DataFrame) -> DataFrame:
 
 def top_quartile_districts(panel: DataFrame, q: float = 0.75) -> DataFrame:
     """Which district-years were in the top quartile of permit activity of their year."""
+    # The panel has one row per district and year, so each year's group is small by construction.
     labelled = label_top_quantile(
-        panel.select(*DISTRICT_YEAR, "total_permits"), "total_permits", "permit_year", q=q
+        panel.select(*DISTRICT_YEAR, "total_permits"), "total_permits", "permit_year", q=q, bounded=True
     )
     return labelled.select(*DISTRICT_YEAR, "total_permits", "high_development")
 
@@ -106,7 +107,8 @@ def district_profile(lots_with_proximity: DataFrame) -> DataFrame:
 def borough_sales_year(panel: DataFrame) -> DataFrame:
     """Per borough and year: median of neighborhood medians, mean appreciation, total sales."""
     keys = ["borough", "sale_year"]
-    medians = exact_percentile(panel, "median_sale_price", 0.5, by=keys, alias="borough_median_price")
+    # One value per neighborhood and year: a borough-year group is bounded by its neighborhoods.
+    medians = exact_percentile(panel, "median_sale_price", 0.5, by=keys, alias="borough_median_price", bounded=True)
     others = panel.where(F.col("borough").isNotNull() & F.col("sale_year").isNotNull()).groupBy(*keys).agg(
         F.avg("price_appreciation_yoy").alias("borough_price_appreciation"),
         F.sum("num_sales").cast("long").alias("borough_num_sales"),
