@@ -17,10 +17,11 @@ from districtlens.functions.normalize import decode_digit, normalize_alias
 from districtlens.functions.parsing import parse_date, parse_int32, parse_integer, parse_number
 from districtlens.operators import profiling
 from districtlens.operators.panel import monthly_counts
-from districtlens.plans import cleaning, panels, reports, transit
+from districtlens.operators import modeling as modeling_ops
+from districtlens.plans import cleaning, exploration, modeling, panels, reports, transit
 from districtlens.plans.stages import DistrictPipeline
 from districtlens.session import new_run_dir
-from districtlens.sources.readers import read_csv_stage, read_raw, write_csv_stage
+from districtlens.sources.readers import read_csv_stage, read_raw, write_csv_stage, write_stage
 from districtlens.sources.schemas import CLEAN_PERMITS
 
 RAW = ("permit_filings", "tax_lots", "transit_stops", "property_sales")
@@ -367,3 +368,135 @@ def csv_stage_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "csv-stage"), "clean_permits_csv")
     write_csv_stage(clean_permits(spark, data_dir), path)
     return read_csv_stage(spark, path, CLEAN_PERMITS)
+
+
+# ---------------------------------------------------------------- clustering
+
+
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exploration.standardize_features(_features(spark, data_dir))
+
+
+def kmeans_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    pipe = DistrictPipeline(spark, data_dir)
+    clusters = exploration.kmeans_districts(pipe.feature_table)
+    return pipe.written("cluster_assignments", clusters)
+
+
+def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exploration.kmeans_sweep(spark, _features(spark, data_dir))
+
+
+def borough_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exploration.borough_silhouette(_features(spark, data_dir))
+
+
+def pca_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exploration.pca_districts(_features(spark, data_dir))
+
+
+def district_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clustering part of the exploration step end to end; its tables are written under a run folder."""
+    return exploration.district_clustering(spark, _features(spark, data_dir), new_run_dir(spark, "clustering"))
+
+
+# ---------------------------------------------------------------- modelling
+
+
+def one_hot_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = _features(spark, data_dir)
+    categories = modeling_ops.one_hot_categories(features, "borough")
+    return modeling_ops.one_hot_long(features, modeling.KEY, "borough", categories)
+
+
+def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.model_features(_features(spark, data_dir))
+
+
+def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix = modeling.model_features(_features(spark, data_dir))
+    return modeling_ops.stratified_holdout(matrix, modeling.KEY, modeling.LABEL).select(*modeling.KEY, modeling.LABEL, "is_test")
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    matrix = modeling.model_features(_features(spark, data_dir))
+    return modeling_ops.stratified_folds(matrix, modeling.KEY, modeling.LABEL).select(*modeling.KEY, modeling.LABEL, "fold")
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling_ops.class_weights(modeling.model_features(_features(spark, data_dir)), modeling.LABEL)
+
+
+def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.holdout_table(spark, _features(spark, data_dir), ["Logistic Regression"])
+
+
+def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.holdout_table(spark, _features(spark, data_dir), ["Random Forest"])
+
+
+def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.holdout_table(spark, _features(spark, data_dir), ["Gradient Boosting"])
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.cross_validate(spark, _features(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    pipe = DistrictPipeline(spark, data_dir)
+    return pipe.written("feature_importance", modeling.feature_importance(spark, pipe.feature_table))
+
+
+def score_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modeling.score_districts(_features(spark, data_dir))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling step end to end; the comparison and importances are written under a run folder."""
+    return modeling.model_comparison(spark, _features(spark, data_dir), new_run_dir(spark, "modelling"))
+
+
+# ---------------------------------------------------------------- the exploration step
+
+
+def exploration_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every exploration report once over one set of written stages; write each under a run folder.
+
+    Returns one row per report with its row count and location.
+    """
+    pipe = DistrictPipeline(spark, data_dir)
+    features = pipe.feature_table
+    out_dir = new_run_dir(spark, "exploration")
+    correlations = reports.feature_correlations(features)
+    numeric = profiling.numeric_columns(features, exclude=("borough", "community_board"))
+    built = {
+        "dataset_summary": profiling.table_summary(features, "high_development", "permit_year", "borough"),
+        "describe_features": profiling.describe_numeric(features, numeric, bounded=True),
+        "null_profile": profiling.null_profile(features, "feature_table"),
+        "class_balance": reports.class_balance(features),
+        "target_rate_by_borough": reports.target_rate_by(features, "borough"),
+        "monthly_permit_series": monthly_counts(pipe.clean_permits, "filing_date", "permit_type", "permits"),
+        "permits_by_borough_year": reports.permits_by_borough_year(pipe.clean_permits),
+        "permits_by_type_year": reports.permits_by_type_year(pipe.clean_permits),
+        "borough_comparison": reports.borough_comparison(features),
+        "land_use_top": reports.land_use_top(pipe.clean_lots),
+        "vacancy_by_borough": reports.vacancy_by_borough(pipe.clean_lots),
+        "permits_by_transit_band": reports.permits_by_transit_band(spark, features),
+        "target_rate_by_transit_zone": reports.target_rate_by_transit_zone(features),
+        "distance_vs_permits": reports.distance_vs_permits(features),
+        "price_trend": reports.price_trend(pipe.clean_sales),
+        "price_histogram": reports.price_histogram(spark, pipe.clean_sales),
+        "appreciation_vs_permits": reports.appreciation_vs_permits(features),
+        "feature_correlations": correlations,
+        "target_correlations": reports.target_correlations(correlations),
+    }
+    manifest = []
+    for name, df in built.items():
+        path = os.path.join(out_dir, name)
+        write_stage(df, path)
+        manifest.append((name, spark.read.parquet(path).count(), path))
+    clustered = exploration.district_clustering(spark, features, os.path.join(out_dir, "clustering"))
+    write_stage(clustered, os.path.join(out_dir, "district_clustering"))
+    manifest.append(("district_clustering", spark.read.parquet(os.path.join(out_dir, "district_clustering")).count(), os.path.join(out_dir, "district_clustering")))
+    return spark.createDataFrame(manifest, "report string, n_rows bigint, path string")

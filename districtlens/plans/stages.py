@@ -14,11 +14,13 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from districtlens.config import DEFAULT_CITY, CityConfig
 from districtlens.plans import cleaning, features, panels, transit
 from districtlens.session import new_run_dir
 from districtlens.sources.readers import read_raw, write_stage
+from districtlens.sources.schemas import FEATURE_TABLE
 
 
 class DistrictPipeline:
@@ -44,11 +46,15 @@ class DistrictPipeline:
     def stage_path(self, name: str) -> str:
         return os.path.join(self.stage_dir, name)
 
-    def written(self, name: str, df: DataFrame) -> DataFrame:
-        """Write `df` as stage `name` (replacing this run's earlier copy) and read it back."""
+    def written(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
+        """Write `df` as stage `name` (replacing this run's earlier copy) and read it back.
+
+        With `schema`, the stage is read back with that declared schema.
+        """
         path = self.stage_path(name)
         write_stage(df, path)
-        return self.spark.read.parquet(path)
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(path)
 
     # -- clean tables
 
@@ -106,7 +112,7 @@ class DistrictPipeline:
             label_quantile=self.city.label_quantile,
             report_nulls=True,
         )
-        return self.written("feature_table", table)
+        return self.written("feature_table", table, schema=FEATURE_TABLE)
 
     # -- the whole job
 
