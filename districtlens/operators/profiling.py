@@ -99,31 +99,40 @@ def describe_numeric(
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of each pair (a later than b in `columns`), each over its own complete rows.
 
-    One aggregation computes every pair's co-moments (`regr_sxy`, `regr_sxx`,
-    `regr_syy` skip rows where either side is null). A constant column or
-    fewer than two rows gives null, never a division error.
+    Every row is expanded to one (pair, a, b) entry per pair, then one grouped
+    aggregate computes each pair's co-moments: `regr_sxy`, `regr_sxx` and
+    `regr_syy` skip entries where either side is null, so each pair uses its
+    own complete rows. A constant column or fewer than two rows gives null,
+    never a division error. The grouped form keeps the generated code small
+    however many pairs there are.
     """
     cols = list(columns)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        ya, xb = F.col(a).cast(DoubleType()), F.col(b).cast(DoubleType())
-        aggs += [
-            F.regr_count(ya, xb).alias(f"_n{k}"),
-            F.regr_sxy(ya, xb).alias(f"_sxy{k}"),
-            F.regr_sxx(ya, xb).alias(f"_sxx{k}"),
-            F.regr_syy(ya, xb).alias(f"_syy{k}"),
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("feature_a"),
+                F.lit(b).alias("feature_b"),
+                F.col(a).cast(DoubleType()).alias("ya"),
+                F.col(b).cast(DoubleType()).alias("xb"),
+            )
+            for a, b in pairs
         ]
-    agg = df.agg(*aggs)
-    structs = []
-    for k, (a, b) in enumerate(pairs):
-        n, sxy, sxx, syy = (F.col(f"_{p}{k}") for p in ("n", "sxy", "sxx", "syy"))
-        raw = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
-        structs.append(
-            F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), corr.alias("corr"), n.cast("long").alias("n_rows"))
-        )
-    return _explode_structs(agg, structs)
+    )
+    long = df.select(F.explode(entries).alias("_p")).select("_p.*")
+    moments = long.groupBy("feature_a", "feature_b").agg(
+        F.regr_count("ya", "xb").alias("n"),
+        F.regr_sxy("ya", "xb").alias("sxy"),
+        F.regr_sxx("ya", "xb").alias("sxx"),
+        F.regr_syy("ya", "xb").alias("syy"),
+    )
+    raw = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    return moments.select(
+        "feature_a",
+        "feature_b",
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)).alias("corr"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_rows"),
+    )
 
 
 def extreme_correlations(corr_with_target: DataFrame, k: int = 5) -> DataFrame:

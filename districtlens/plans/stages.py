@@ -11,6 +11,7 @@ twice in one run replaces the earlier copy.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,8 +103,20 @@ class DistrictPipeline:
     def latest_borough_sales(self) -> DataFrame:
         return panels.latest_borough_sales(self.borough_sales_year)
 
+    def build_inputs(self) -> None:
+        """Materialise the three independent branches (permits, lots with transit, sales) concurrently.
+
+        The branches share no stage, so their Spark jobs can run side by side
+        and keep the executors busy while another branch waits on a shuffle.
+        """
+        branches = [lambda: self.permit_panel, lambda: self.lots_with_proximity, lambda: self.sales_panel]
+        with ThreadPoolExecutor(max_workers=len(branches)) as pool:
+            for future in [pool.submit(b) for b in branches]:
+                future.result()
+
     @cached_property
     def feature_table(self) -> DataFrame:
+        self.build_inputs()
         table = features.feature_table(
             self.permit_panel,
             self.district_profile,

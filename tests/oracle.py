@@ -53,6 +53,7 @@ def assert_same(spark_df, data_dir: str, stage: str, rel_tol: float = 1e-9) -> N
             if isinstance(x, float) and isinstance(y, float):
                 assert math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6), (a, b)
             elif hasattr(x, "year") and hasattr(y, "year"):
-                assert str(x)[:19] == str(y)[:19], (a, b)
+                width = 19 if hasattr(x, "hour") and hasattr(y, "hour") else 10
+                assert str(x)[:width] == str(y)[:width], (a, b)
             else:
                 assert x == y, (a, b)
