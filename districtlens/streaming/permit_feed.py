@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from districtlens.config import DEFAULT_CITY, CityConfig
 from districtlens.operators.cleaning import dedup_keep_first
@@ -31,7 +31,11 @@ from districtlens.sources.schemas import CLEAN_PERMITS, PERMIT_FILINGS
 
 KEY = ["bin", "filing_date", "permit_type"]
 CLEAN_COLUMNS = [f.name for f in CLEAN_PERMITS.fields]
-STORED_CLEAN = StructType(CLEAN_PERMITS.fields + [StructField("batch_id", LongType())])
+# Stored layout: data columns, then the partition columns in partitioning order.
+STORED_CLEAN = StructType(
+    [f for f in CLEAN_PERMITS.fields if f.name != "permit_year"]
+    + [StructField("permit_year", IntegerType()), StructField("batch_id", LongType())]
+)
 
 
 @dataclass(frozen=True)
@@ -85,6 +89,12 @@ def process_batch(
         cond = [cleaned[k].eqNullSafe(existing[k]) for k in KEY]
         fresh = cleaned.join(existing, cond, "left_anti")
     fresh = fresh.select(*CLEAN_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
+    # Materialise the new rows before writing into the table they were checked against. A batch
+    # that keeps nothing writes nothing (an empty write would leave a bare file at the table root).
+    if fresh.count() == 0:
+        fresh.unpersist()
+        cleaned.unpersist()
+        return
     _write_partition(fresh, paths.clean, ["permit_year", "batch_id"])
     monthly = fresh.where(F.col("filing_date").isNotNull()).groupBy(F.last_day(F.to_date("filing_date")).alias("month_end")).agg(
         F.count("permit_type").alias("permits")
