@@ -12,6 +12,8 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, Times
 
 # A plain decimal: optional sign, digits with an optional point, optional exponent.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Characters a plain decimal may use (sign, digits, point, exponent).
+DECIMAL_CHARS = "0123456789+-.eE"
 # A whole number: optional sign and digits.
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 # An ISO date, optionally followed by a space or T and a time of day.
@@ -33,12 +35,17 @@ def parse_number(c: Column | str) -> Column:
     """Text to double; only a plain decimal parses.
 
     Commas, currency signs, dashes, empty text, `nan`, `inf` and suffixes such
-    as `1d` (which Spark's own cast accepts) all give null.
+    as `1d` (which Spark's own cast accepts) all give null. A plain decimal is
+    exactly a string Spark can cast that uses only the characters of
+    `DECIMAL_CHARS`, so the check is a character `translate` rather than a
+    regular expression, which keeps the per-row cost low when Catalyst copies
+    the expression into pushed-down filters.
     """
     s = strip_blanks(c)
     v = s.try_cast(DoubleType())
-    # The pattern already rejects `nan` and `inf`; the bound drops overflow such as `1e999`.
-    return F.when(s.rlike(PLAIN_DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
+    plain = F.translate(s, DECIMAL_CHARS, "") == F.lit("")
+    # The bound drops overflow such as `1e999`.
+    return F.when(plain & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def parse_integer(c: Column | str, to_type=LongType()) -> Column:

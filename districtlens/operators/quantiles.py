@@ -162,27 +162,6 @@ def _narrowed_percentile(
     return picked.select(*by, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias("_q"))
 
 
-def exact_percentiles_wide(
-    df: DataFrame,
-    columns: Sequence[str],
-    q: float,
-    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-) -> dict[str, float | None]:
-    """Global exact `q`-quantile of several columns, as a small dict.
-
-    The columns are unpivoted to (column, value) and the column name becomes
-    the group, so one distributed pass serves them all.
-    """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast(DoubleType()).alias("_val")) for c in columns])
-        ).alias("_p")
-    ).select("_p._col", "_p._val")
-    rows = exact_percentile(long, "_val", q, by=["_col"], alias="_q", max_group_rows=max_group_rows).collect()
-    found = {r["_col"]: r["_q"] for r in rows}
-    return {c: found.get(c) for c in columns}
-
-
 def percentile_table(
     df: DataFrame,
     columns: Sequence[str],

@@ -2,10 +2,13 @@
 
 Two physical strategies, chosen by a size check on the right (station) side:
 
-* **Broadcast array** (right side up to `max_broadcast_rows`): the right points
-  are packed into one array row and broadcast; each left row scans it with
-  `transform` / `array_min` / `filter`. The left side is never shuffled, so the
-  work is one narrow stage however many lots there are.
+* **Broadcast kernel** (right side up to `max_broadcast_rows`): the right
+  points are collected once (their number has been checked) and shipped with a
+  `mapInPandas` function that computes every distance of an Arrow batch of left
+  points with NumPy in blocks. The left side is never shuffled, so the work is
+  one narrow stage however many lots there are. (Spark's higher-order array
+  functions express the same scan but evaluate their lambdas interpreted, which
+  is tens of times slower for 500+ points per row.)
 * **Grid cells** (right side larger): both sides are keyed by square cells; a
   left point is joined to the stations of its own and the eight neighbouring
   cells. A match at distance d <= cell size is final, because any closer
@@ -21,15 +24,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from districtlens.config import LambertConic
 from districtlens.functions.geometry import project_lambert
 
+# The NumPy kernels run in Python workers; ship this module's code with them so the
+# workers need only NumPy and pandas, not an installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 DEFAULT_START_CELL = 5_000.0
+KERNEL_CHUNK = 2048
 
 
 def with_planar(df: DataFrame, lon: str, lat: str, x: str = "x_ft", y: str = "y_ft", proj: LambertConic | None = None) -> DataFrame:
@@ -80,40 +93,93 @@ def with_nearest_distance(
     left_key = list(left_key)
     n_right = right.count()
     if n_right <= max_broadcast_rows:
-        packed = _pack(right, x, y, [])
-        joined = left.withColumns({"_lx": F.col(x), "_ly": F.col(y)}).crossJoin(F.broadcast(packed))
-        best = F.array_min(F.transform("_pts", lambda p: _d2(p)))
-        return joined.select(*left.columns, F.sqrt(best).cast(DoubleType()).alias(dist_col))
+        sx, sy, _ = _collect_points(right, x, y, [])
+        schema = StructType(left.schema.fields + [StructField(dist_col, DoubleType(), True)])
+        return left.mapInPandas(_distance_kernel(sx, sy, x, y, dist_col), schema)
     dists = _grid_nearest(left, right, left_key, [], x, y, dist_col, start_cell, ties=False)
     return left.join(dists, left_key, "left")
 
 
-def _pack(right: DataFrame, x: str, y: str, right_cols: list[str]) -> DataFrame:
-    return right.agg(
-        F.collect_list(F.struct(F.col(x).alias("_x"), F.col(y).alias("_y"), *[F.col(c) for c in right_cols])).alias("_pts")
-    )
+def _collect_points(right: DataFrame, x: str, y: str, right_cols: list[str]):
+    """The size-checked right side as coordinate arrays plus its attribute rows, in a fixed order."""
+    order = right_cols or [x, y]
+    rows = right.select(x, y, *right_cols).orderBy(*order).collect()
+    sx = np.array([r[0] for r in rows], dtype="float64")
+    sy = np.array([r[1] for r in rows], dtype="float64")
+    return sx, sy, [(i, *r[2:]) for i, r in enumerate(rows)]
+
+
+def _nearest_block(sx, sy, lx, ly):
+    """Squared distances of a block of left points to every right point, and each row's minimum."""
+    dx = sx[None, :] - lx[:, None]
+    dy = sy[None, :] - ly[:, None]
+    d2 = dx * dx + dy * dy
+    with np.errstate(invalid="ignore"):
+        best = d2.min(axis=1) if d2.shape[1] else np.full(len(lx), np.nan)
+    return d2, best
+
+
+def _distance_kernel(sx, sy, x: str, y: str, dist_col: str, chunk: int = KERNEL_CHUNK):
+    """Per Arrow batch: all left columns plus the distance to the nearest right point (null if none)."""
+
+    def run(batches):
+        for pdf in batches:
+            lx = pdf[x].to_numpy(dtype="float64", na_value=np.nan)
+            ly = pdf[y].to_numpy(dtype="float64", na_value=np.nan)
+            best = np.full(len(pdf), np.nan)
+            for s in range(0, len(pdf), chunk):
+                best[s : s + chunk] = _nearest_block(sx, sy, lx[s : s + chunk], ly[s : s + chunk])[1]
+            out = pdf.copy()
+            out[dist_col] = pd.array(np.sqrt(best), dtype="Float64")
+            yield out
 
+    return run
 
-def _d2(p):
-    dx = p["_x"] - F.col("_lx")
-    dy = p["_y"] - F.col("_ly")
-    return dx * dx + dy * dy
+
+def _winners_kernel(sx, sy, key: list[str], x: str, y: str, chunk: int = KERNEL_CHUNK):
+    """Per Arrow batch: one row per (left key, nearest right index) with the squared distance.
+
+    Ties give one row each; a left point with no right point gives index -1.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            lx = pdf[x].to_numpy(dtype="float64", na_value=np.nan)
+            ly = pdf[y].to_numpy(dtype="float64", na_value=np.nan)
+            parts = []
+            for s in range(0, len(pdf), chunk):
+                d2, best = _nearest_block(sx, sy, lx[s : s + chunk], ly[s : s + chunk])
+                r, c = np.nonzero(d2 == best[:, None])
+                none = np.flatnonzero(np.isnan(best))
+                rows = np.concatenate([r, none])
+                sel = pdf.iloc[rows + s][key].reset_index(drop=True)
+                sel["_sidx"] = np.concatenate([c, np.full(len(none), -1)]).astype("int64")
+                sel["_d2"] = pd.array(np.concatenate([best[r], np.full(len(none), np.nan)]), dtype="Float64")
+                parts.append(sel)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return run
 
 
 def _broadcast_nearest(left, right, left_key, right_cols, x, y, dist_col, ties):
-    packed = _pack(right, x, y, right_cols)
-    joined = left.select(*left_key, F.col(x).alias("_lx"), F.col(y).alias("_ly")).crossJoin(F.broadcast(packed))
+    """Nearest right points by a vectorised NumPy kernel over Arrow batches of the left side.
 
-    d2 = _d2
-    best = F.array_min(F.transform("_pts", d2))
-    with_best = joined.withColumn("_best", best)
+    The right side has passed the size check; its coordinates travel with the
+    function (a broadcast), and each left partition is processed where it lies.
+    """
+    sx, sy, attrs = _collect_points(right, x, y, right_cols)
+    spark = left.sparkSession
+    key_fields = [left.schema[k] for k in left_key]
+    schema = StructType(key_fields + [StructField("_sidx", LongType()), StructField("_d2", DoubleType(), True)])
+    pairs = left.select(*left_key, x, y).mapInPandas(_winners_kernel(sx, sy, left_key, x, y), schema)
+    right_schema = StructType([StructField("_sidx", LongType())] + [right.schema[c] for c in right_cols])
+    table = spark.createDataFrame(attrs, right_schema) if attrs else spark.createDataFrame([], right_schema)
+    joined = pairs.join(F.broadcast(table), "_sidx", "left")
+    out = joined.select(*left_key, *right_cols, F.sqrt("_d2").cast(DoubleType()).alias(dist_col))
     if not ties:
-        return with_best.select(*left_key, F.sqrt("_best").cast(DoubleType()).alias(dist_col))
-    winners = F.filter("_pts", lambda p: d2(p) == F.col("_best"))
-    exploded = with_best.select(*left_key, "_best", F.explode_outer(winners).alias("_w"))
-    return exploded.select(
-        *left_key, *[F.col(f"_w.{c}").alias(c) for c in right_cols], F.sqrt("_best").cast(DoubleType()).alias(dist_col)
-    )
+        return out.select(*left_key, dist_col).dropDuplicates(left_key)
+    return out
 
 
 def _grid_nearest(left, right, left_key, right_cols, x, y, dist_col, start_cell, ties):
@@ -138,7 +204,11 @@ def _grid_nearest(left, right, left_key, right_cols, x, y, dist_col, start_cell,
                 "_cy": F.floor(F.col("_ly") / cell) + F.col("_o.dy"),
             }
         )
-        cand = probes.join(s, ["_cx", "_cy"]).withColumn("_d2", _d2({"_x": F.col("_x"), "_y": F.col("_y")}))
+        cand = probes.join(s, ["_cx", "_cy"]).withColumn(
+            "_d2",
+            (F.col("_x") - F.col("_lx")) * (F.col("_x") - F.col("_lx"))
+            + (F.col("_y") - F.col("_ly")) * (F.col("_y") - F.col("_ly")),
+        )
         best = cand.groupBy(*left_key).agg(F.min("_d2").alias("_best"))
         ok_best = best if final else best.where(F.sqrt("_best") <= F.lit(cell))
         ok_best = cut_lineage(ok_best)
