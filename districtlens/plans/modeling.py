@@ -85,21 +85,34 @@ def holdout_scores(table: DataFrame, features: list[str], model: str, seed: int
     return m.fit_and_score(model, train, test, features, LABEL, seed=seed)
 
 
-def holdout_table(spark: SparkSession, features: DataFrame, models: list[str], seed: int = 42) -> DataFrame:
-    """Hold-out metrics of the given models on both feature sets."""
-    table, sets = prepared(features)
+def holdout_runs(table: DataFrame, sets: dict[str, list[str]], models: list[str], seed: int = 42) -> dict[tuple[str, str], DataFrame]:
+    """Fit every (feature set, model) on the hold-out split; return the cached test predictions."""
     jobs = [(fs, model) for fs in (ALL, NO_LEAKAGE) for model in models]
 
     def run(job):
         fs, model = job
-        row = _metrics_row(holdout_scores(table, sets[fs], model, seed))
-        return (fs, model, row["accuracy"], row["precision"], row["recall"], row["f1"], row["roc_auc"])
+        scored = holdout_scores(table, sets[fs], model, seed).cache()
+        scored.count()
+        return job, scored
 
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        rows = list(pool.map(run, jobs))
+        return dict(pool.map(run, jobs))
+
+
+def metrics_table(spark: SparkSession, runs: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    rows = []
+    for (fs, model), scored in runs.items():
+        r = _metrics_row(scored)
+        rows.append((fs, model, r["accuracy"], r["precision"], r["recall"], r["f1"], r["roc_auc"]))
     return spark.createDataFrame(rows, METRIC_SCHEMA)
 
 
+def holdout_table(spark: SparkSession, features: DataFrame, models: list[str], seed: int = 42) -> DataFrame:
+    """Hold-out metrics of the given models on both feature sets."""
+    table, sets = prepared(features)
+    return metrics_table(spark, holdout_runs(table, sets, models, seed))
+
+
 def cross_validate(spark: SparkSession, features: DataFrame, models: list[str] = MODELS, n_folds: int = 5, seed: int = 42) -> DataFrame:
     """Per model and feature set: mean and population std of the fold ROC areas, refitting per fold."""
     table, sets = prepared(features)
@@ -149,13 +162,14 @@ def model_comparison(spark: SparkSession, features: DataFrame, out_dir: str, see
     each model's hold-out confusion matrix.
     """
     table, sets = prepared(features)
-    holdout = holdout_table(spark, features, MODELS, seed)
+    runs = holdout_runs(table, sets, MODELS, seed)
+    holdout = metrics_table(spark, runs)
     cv = cross_validate(spark, features, MODELS, seed=seed)
     comparison = holdout.join(cv, ["feature_set", "model"], "left").orderBy(F.asc("feature_set"), F.desc("roc_auc"))
     write_stage(comparison, os.path.join(out_dir, "model_comparison"))
     write_stage(feature_importance(spark, features, seed), os.path.join(out_dir, "feature_importance"))
-    for fs in (ALL, NO_LEAKAGE):
-        for model in MODELS:
-            cm = m.confusion_matrix(spark, holdout_scores(table, sets[fs], model, seed), LABEL, "prediction").collect()
-            log.info("confusion matrix %s / %s: %s", fs, model, [(r.actual, r.predicted, r.n_rows) for r in cm])
+    for (fs, model), scored in runs.items():
+        cm = m.confusion_matrix(spark, scored, LABEL, "prediction").collect()
+        log.info("confusion matrix %s / %s: %s", fs, model, [(r.actual, r.predicted, r.n_rows) for r in cm])
+        scored.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "model_comparison")).orderBy(F.asc("feature_set"), F.desc("roc_auc"))
