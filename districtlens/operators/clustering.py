@@ -9,15 +9,22 @@ number) and every centre is the mean of its rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+
+# The silhouette kernel runs in Python workers; ship this module's code with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BLOCK = 256
 MAX_LLOYD_PASSES = 50
@@ -135,9 +142,9 @@ def silhouette(
     """Mean silhouette with plain Euclidean distance; one row (silhouette, n_rows, n_labels).
 
     Exact silhouette needs every pairwise distance, but no pair rows are
-    emitted: points are packed into blocks of at most `block` members, each
-    point meets each block once, and a higher-order `aggregate` sums the
-    distances per label inside that row. Rows grow as n x n / block.
+    emitted: points are packed into blocks of about `block` members, each
+    point meets each block once, and a vectorised kernel over Arrow batches
+    sums the distances per label inside that row. Rows grow as n x n / block.
     """
     key, features = list(key), list(features)
     labels = points.select(label).where(F.col(label).isNotNull()).distinct()
@@ -149,28 +156,21 @@ def silhouette(
     sizes = pts.groupBy("_li").agg(F.count(F.lit(1)).alias("_size"))
     n_points = pts.count()
     n_blocks = max(1, -(-n_points // block))
-    blocks = (
+    members = (
         pts.withColumn("_blk", F.pmod(F.xxhash64(*key), F.lit(n_blocks)))
         .groupBy("_blk")
-        .agg(F.collect_list(F.struct("_li", "_v")).alias("_members"))
-    )
-    n_lab = n_labels_df.first()["_L"]
-    zeros = F.array_repeat(F.lit(0.0), n_lab)
-
-    def dist(m):
-        return F.sqrt(
-            F.aggregate(F.zip_with(m["_v"], F.col("_v"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x)
+        .agg(F.collect_list(F.struct("_li", "_v")).alias("_m"))
+        .select(
+            "_blk",
+            F.transform("_m", lambda m: m["_li"]).alias("_ml"),
+            F.flatten(F.transform("_m", lambda m: m["_v"])).alias("_mv"),
         )
-
-    partial = pts.crossJoin(blocks).select(
-        *key,
-        "_li",
-        F.aggregate(
-            "_members",
-            zeros,
-            lambda acc, m: F.transform(acc, lambda s, i: F.when(i == m["_li"], s + dist(m)).otherwise(s)),
-        ).alias("_sums"),
     )
+    n_lab = n_labels_df.first()["_L"]
+    key_fields = [points.schema[k] for k in key]
+    schema = StructType(key_fields + [StructField("_li", IntegerType()), StructField("_sums", ArrayType(DoubleType()))])
+    # Each point meets each block once; the kernel sums its distances to the block per label.
+    partial = pts.crossJoin(members).mapInPandas(_block_distance_kernel(key, len(features), n_lab), schema)
     per_label = partial.select(*key, "_li", F.posexplode("_sums").alias("_lj", "_s")).groupBy(*key, "_li", "_lj").agg(
         F.sum("_s").alias("_sum")
     )
@@ -198,6 +198,34 @@ def silhouette(
     )
 
 
+def _block_distance_kernel(key: list[str], dim: int, n_labels: int):
+    """Per Arrow batch of (point, block) rows: the point's summed Euclidean distance to the block's members per label.
+
+    Rows of the same block share one member matrix, so each block is one
+    vectorised distance computation for all of its points in the batch.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pieces = []
+            for _, grp in pdf.groupby("_blk", sort=False):
+                members = np.asarray(grp["_mv"].iloc[0], dtype="float64").reshape(-1, dim)
+                labels = np.asarray(grp["_ml"].iloc[0], dtype="int64")
+                pts = np.stack([np.asarray(v, dtype="float64") for v in grp["_v"]])
+                diff = pts[:, None, :] - members[None, :, :]
+                dist = np.sqrt((diff * diff).sum(axis=2))
+                onehot = np.zeros((len(labels), n_labels))
+                onehot[np.arange(len(labels)), labels] = 1.0
+                out = grp[key + ["_li"]].copy()
+                out["_sums"] = list(dist @ onehot)
+                pieces.append(out)
+            yield pd.concat(pieces, ignore_index=True)
+
+    return run
+
+
 def _whole_window(*order):
     """An ordering over a handful of distinct label values."""
     return Window.orderBy(*order)
