@@ -42,14 +42,15 @@ def cap_at_quantile(
 ) -> DataFrame:
     """Cap each column at its own exact global `q`-quantile; nulls stay null.
 
-    The thresholds come from one distributed pass (a one-row table) and are
-    applied through a broadcast of that single row.
+    The thresholds come from one distributed pass and are fixed as literals,
+    so later jobs on the result do not recompute them.
     """
-    thresholds = percentile_table(df, columns, q, max_group_rows=max_group_rows)
-    t = thresholds.select(*[F.col(c).alias(f"_cap_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(t))
-    return joined.select(
-        *[clip_upper(F.col(c), F.col(f"_cap_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns]
+    thresholds = percentile_table(df, columns, q, max_group_rows=max_group_rows).first()
+    return df.select(
+        *[
+            clip_upper(F.col(c), F.lit(thresholds[c]).cast("double")).alias(c) if c in columns else F.col(c)
+            for c in df.columns
+        ]
     )
 
 

@@ -232,8 +232,9 @@ def clean_sales(
     not decode fails the job, naming the values.
     """
     market = sales_market_rows(raw)
-    cap = sales_price_cap(market, city, max_group_rows)
-    trimmed = market.crossJoin(F.broadcast(cap)).where(F.col("sale_price") <= F.col("_price_cap")).drop("_price_cap")
+    # One number, computed once and fixed as a literal so later jobs do not recompute it.
+    cap = sales_price_cap(market, city, max_group_rows).first()["_price_cap"]
+    trimmed = market.where(F.col("sale_price") <= F.lit(cap).cast("double"))
     kept = trimmed.where(F.col("neighborhood").isNotNull() & F.col("sale_date").isNotNull())
     decoded = decode_digit("borough", city.borough_digits)
     if validate:

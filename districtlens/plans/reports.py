@@ -148,9 +148,9 @@ def price_histogram(
     The last bin includes the maximum; a constant borough spans +-0.5. All bins
     are returned, empty ones as 0.
     """
-    cap = exact_percentile(clean_sales, "price_per_sqft", trim_quantile, alias="_cap", max_group_rows=max_group_rows)
-    kept = clean_sales.where(F.col("borough").isNotNull()).crossJoin(F.broadcast(cap)).where(
-        (F.col("price_per_sqft") >= 1) & (F.col("price_per_sqft") <= F.col("_cap"))
+    cap = exact_percentile(clean_sales, "price_per_sqft", trim_quantile, alias="_cap", max_group_rows=max_group_rows).first()["_cap"]
+    kept = clean_sales.where(
+        F.col("borough").isNotNull() & (F.col("price_per_sqft") >= 1) & (F.col("price_per_sqft") <= F.lit(cap).cast("double"))
     ).select("borough", F.col("price_per_sqft").alias("v"))
     ranges = kept.groupBy("borough").agg(F.min("v").alias("_mn"), F.max("v").alias("_mx")).select(
         "borough",
