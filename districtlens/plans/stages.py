@@ -11,6 +11,7 @@ twice in one run replaces the earlier copy.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -32,12 +33,20 @@ class DistrictPipeline:
         spark: SparkSession,
         data_dir: str,
         city: CityConfig = DEFAULT_CITY,
-        stage_dir: str | None = None,
+        stage_root: str | None = None,
     ) -> None:
+        """`stage_root` is where this run's own folder is made (default: under `spark.checkpoint.dir`).
+
+        Stages go to a fresh `run-<id>` folder below it, so nothing written by
+        earlier runs is replaced.
+        """
         self.spark = spark
         self.data_dir = data_dir
         self.city = city
-        self.stage_dir = stage_dir or new_run_dir(spark, "stages")
+        if stage_root:
+            self.stage_dir = os.path.join(stage_root, f"run-{uuid.uuid4().hex[:12]}")
+        else:
+            self.stage_dir = new_run_dir(spark, "stages")
 
     # -- helpers
 
