@@ -40,15 +40,24 @@ def one_hot_long(df: DataFrame, key: Sequence[str], column: str, categories: Seq
     )
 
 
-def seeded_rank(df: DataFrame, key: Sequence[str], label: str, seed: int) -> DataFrame:
-    """Rank rows within their class by a seeded hash of the key (ties by key).
+def seeded_rank(df: DataFrame, key: Sequence[str], label: str, seed: int, buckets: int = 64) -> DataFrame:
+    """Rank rows within their class (0-based) by a seeded hash of the key, ties by key.
 
-    The window is partitioned by class; it is meant for bounded tables such as
-    one row per district and year.
+    A window partitioned by a binary class would have two partitions, so the
+    rank is built in two steps: rows are ranked inside (class, hash prefix)
+    buckets, whose order follows the hash, and each bucket adds the row count
+    of the buckets before it (a table of at most `buckets` rows per class).
     """
+    shift = 64 - max(1, (buckets - 1).bit_length())
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
-    w = Window.partitionBy(label).orderBy(h, *key)
-    return df.withColumn("_rank", F.row_number().over(w) - 1)
+    hashed = df.withColumn("_h", h).withColumn("_bucket", F.shiftright("_h", shift))
+    local = Window.partitionBy(label, "_bucket").orderBy("_h", *key)
+    ranked = hashed.withColumn("_local", F.row_number().over(local) - 1)
+    sizes = hashed.groupBy(label, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    joined = ranked.join(F.broadcast(offsets), [label, "_bucket"])
+    return joined.withColumn("_rank", F.col("_offset") + F.col("_local")).drop("_h", "_bucket", "_local", "_offset")
 
 
 def holdout_quotas(class_counts: dict[int, int], test_share: float) -> dict[int, int]:
@@ -115,17 +124,36 @@ def classification_metrics(df: DataFrame, actual: str, predicted: str) -> DataFr
     )
 
 
+def prefix_sum_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets: int = 64) -> DataFrame:
+    """Add the sum of `value_col` over all rows with a smaller `order_col` (distinct values assumed).
+
+    Rows are cut into equal-width ranges of `order_col`; a window inside each
+    range gives the local running sum, and a small table of range totals gives
+    each range's offset. No window spans the whole table.
+    """
+    bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / buckets
+    rng = F.when(width > 0, F.least(F.floor((F.col(order_col) - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0))
+    ranged = df.crossJoin(F.broadcast(bounds)).withColumn("_range", rng.cast("long")).drop("_lo", "_hi")
+    local = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
+    totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_t"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
+    joined = with_local.join(F.broadcast(offsets), "_range")
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")
+
+
 def roc_auc(df: DataFrame, actual: str, score: str) -> DataFrame:
     """Exact ROC area (ties count one half): rank sum over distinct scores; null when a class is absent.
 
     Rows are first reduced to one row per distinct score with its positive and
-    negative counts; only that reduced table is ordered.
+    negative counts; only that reduced table is ordered, range by range.
     """
     per_score = df.where(F.col(score).isNotNull()).groupBy(score).agg(
         F.count_if(F.col(actual) == 1).alias("_pos"), F.count_if(F.col(actual) != 1).alias("_neg")
     )
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    cum = per_score.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    cum = prefix_sum_before(per_score, score, "_neg", "_neg_below")
     agg = cum.agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_u"),
         F.sum("_pos").alias("n_pos"),
