@@ -87,8 +87,9 @@ def with_nearest_distance(
     """Every left row once, with all its columns and the distance to its nearest right point.
 
     In the broadcast case this is one narrow stage over the left partitions
-    (no shuffle). In the grid case the distances are joined back on
-    `left_key`, which must be unique.
+    (no shuffle): every left column passes through the Arrow batches, where a
+    nullable integer travels as a float, which is exact up to 2**53. In the
+    grid case the distances are joined back on `left_key`, which must be unique.
     """
     left_key = list(left_key)
     n_right = right.count()

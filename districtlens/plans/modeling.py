@@ -78,8 +78,14 @@ def _metrics_row(scored: DataFrame) -> dict:
     return {"accuracy": cls["accuracy"], "precision": cls["precision"], "recall": cls["recall"], "f1": cls["f1"], "roc_auc": auc["roc_auc"]}
 
 
-def holdout_scores(table: DataFrame, features: list[str], model: str, seed: int = 42) -> DataFrame:
-    split = m.stratified_holdout(table, KEY, LABEL, seed=seed)
+def holdout_split(table: DataFrame, seed: int = 42) -> DataFrame:
+    """The seeded hold-out split of the model table, computed once and cached for every fit."""
+    split = m.stratified_holdout(table, KEY, LABEL, seed=seed).cache()
+    split.count()
+    return split
+
+
+def holdout_scores(split: DataFrame, features: list[str], model: str, seed: int = 42) -> DataFrame:
     train = split.where(F.col("is_test") == 0).drop("is_test")
     test = split.where(F.col("is_test") == 1).drop("is_test")
     return m.fit_and_score(model, train, test, features, LABEL, seed=seed)
@@ -88,10 +94,11 @@ def holdout_scores(table: DataFrame, features: list[str], model: str, seed: int
 def holdout_runs(table: DataFrame, sets: dict[str, list[str]], models: list[str], seed: int = 42) -> dict[tuple[str, str], DataFrame]:
     """Fit every (feature set, model) on the hold-out split; return the cached test predictions."""
     jobs = [(fs, model) for fs in (ALL, NO_LEAKAGE) for model in models]
+    split = holdout_split(table, seed)
 
     def run(job):
         fs, model = job
-        scored = holdout_scores(table, sets[fs], model, seed).cache()
+        scored = holdout_scores(split, sets[fs], model, seed).cache()
         scored.count()
         return job, scored
 
@@ -117,6 +124,7 @@ def cross_validate(spark: SparkSession, features: DataFrame, models: list[str] =
     """Per model and feature set: mean and population std of the fold ROC areas, refitting per fold."""
     table, sets = prepared(features)
     folded = m.stratified_folds(table, KEY, LABEL, n_folds=n_folds, seed=seed).cache()
+    folded.count()
     jobs = [(fs, model, k) for fs in (ALL, NO_LEAKAGE) for model in models for k in range(n_folds)]
 
     def run(job):
