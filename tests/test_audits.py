@@ -39,3 +39,24 @@ def test_approx_sales_medians_rank_law(spark, sf_small):
         ranks = [i + 1 for i, v in enumerate(r.p) if v == r.median_sale_price]
         assert any(lo <= k <= hi for k in ranks), (n, r.median_sale_price)
         assert r.num_sales == n
+
+
+def test_lot_caps_exact_and_approximate(spark, sf_small):
+    from districtlens.plans import cleaning
+    from districtlens.sources.readers import read_lots
+
+    kept = cleaning.lots_before_caps(read_lots(spark, sf_small))
+    values = {c: sorted(r[0] for r in kept.select(c).collect() if r[0] is not None) for c in cleaning.LOT_CAPPED}
+    exact = {r.column_name: r for r in jobs.lot_cap_thresholds(spark, sf_small).collect()}
+    approx = {r.column_name: r for r in jobs.approx_lot_caps(spark, sf_small).collect()}
+    for c, vals in values.items():
+        n = len(vals)
+        pos = 0.99 * (n - 1)
+        k = math.floor(pos)
+        want = vals[k] + (pos - k) * (vals[min(k + 1, n - 1)] - vals[k])
+        assert abs(exact[c].threshold - want) <= 1e-9 * (1 + abs(want))
+        assert exact[c].rows_capped == sum(v > exact[c].threshold for v in vals)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == approx[c].threshold]
+        assert any(math.floor(0.989 * n) <= r <= math.ceil(0.991 * n) for r in ranks)
+        assert approx[c].rows_capped == sum(v > approx[c].threshold for v in vals)
+        assert approx[c].rows_null == exact[c].rows_null
