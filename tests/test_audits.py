@@ -60,3 +60,14 @@ def test_lot_caps_exact_and_approximate(spark, sf_small):
         assert any(math.floor(0.989 * n) <= r <= math.ceil(0.991 * n) for r in ranks)
         assert approx[c].rows_capped == sum(v > approx[c].threshold for v in vals)
         assert approx[c].rows_null == exact[c].rows_null
+
+
+def test_approx_price_trend_rank_law(spark, sf_small):
+    clean = jobs.clean_sales(spark, sf_small)
+    keys = ["borough", "sale_year"]
+    prices = clean.groupBy(*keys).agg(F.sort_array(F.collect_list("sale_price")).alias("p"))
+    for r in jobs.approx_price_trend(spark, sf_small).join(prices, keys).collect():
+        n = len(r.p)
+        ranks = [i + 1 for i, v in enumerate(r.p) if v == r.median_sale_price]
+        assert any(math.floor(0.49 * n) <= k <= math.ceil(0.51 * n) + 1 for k in ranks)
+        assert r.n_sales == n
