@@ -4,13 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from districtlens.llm import quality_rules
+from districtlens.llm import html_text, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, for a corpus built from raw HTML."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule or score."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.filter_urls(pages).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, broken rules and the verdict of the quality rules for every document."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")

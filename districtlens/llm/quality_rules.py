@@ -42,7 +42,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.0, high=12.0),
     Rule("symbols_per_word", "n_symbols", "n_words", high=0.1),
     Rule("stop_word_share", "n_stop_words", "n_words", low=0.06),
-    Rule("repeated_line_share", "n_dup_lines", "n_lines", high=0.4),
+    Rule("repeated_line_share", "n_dup_lines", "n_lines", high=0.3),
 )
 
 
