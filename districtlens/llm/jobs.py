@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from districtlens.llm import html_text, quality_rules, url_filter
+from districtlens.llm import decontamination, html_text, packing, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +38,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         "failed_rules",
     )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in benchmark passages, and of which items."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.decontaminate(documents, _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document piece in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = packing.tokenize(_table(spark, folder, "documents").select("doc_id", "text"))
+    lengths = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(lengths).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
