@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.llm import decontamination, html_text, packing, quality_rules, url_filter
+from districtlens.llm import decontamination, html_text, language_id, packing, quality_rules, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(lengths).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by a network that never saw the held-out fifth of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    predicted = language_id.identify_language(documents, labelled=documents.where(~held_out))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
