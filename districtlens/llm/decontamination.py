@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from districtlens.session import cut_lineage
+
 # Per byte: A to Z lower-cased, other ASCII but letters and digits blank, the rest as it is.
 FOLD = bytes(
     code + 32 if 65 <= code <= 90 else code if code >= 128 or chr(code).isalnum() else 32 for code in range(256)
@@ -133,7 +135,7 @@ def decontaminate(
         for part in range(parts):
             items = known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
             search = _search(map(tuple, items), window)
-            finds.append(documents.select("doc_id", search("text").alias("_found")).checkpoint())
+            finds.append(cut_lineage(documents.select("doc_id", search("text").alias("_found"))))
         merged = finds[0]
         for other in finds[1:]:
             merged = merged.unionAll(other)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from districtlens.llm import decontamination, html_text, language_id, packing, quality_rules, url_filter
+from districtlens.llm import (
+    dart_minhash,
+    decontamination,
+    html_text,
+    language_id,
+    packing,
+    quality_rules,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +77,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     predicted = language_id.identify_language(documents, labelled=documents.where(~held_out))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every document; a document unlike all others is alone in its class."""
+    return dart_minhash.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
