@@ -6,8 +6,8 @@ to one coordinate of the signature, and each coordinate keeps the dart of least
 coordinate with a chance equal to their weighted Jaccard similarity, and a signature costs a few darts per
 coordinate instead of one hash per element and coordinate.
 
-Documents that share a band of coordinates are linked to the first of them if their shingles are really as
-similar as asked, and linked documents form a class.
+Documents that share a band of coordinates are linked if their shingles are really as similar as asked, and
+linked documents form a class.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from districtlens.llm.components import connected_components
 from districtlens.llm.hashing import TextHash, mix
+from districtlens.llm.similarity import similar_classes
 from districtlens.llm.tables import join_stored, stored
 
 BANDS, ROWS = 32, 6
@@ -137,9 +137,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     the end, so a large group of copies costs no more than one of them. A text without words, or a null one,
     is a class of its own. Needs ``doc_id`` (unique longs) and ``text``.
 
-    Of the documents that share a band, each is compared with the one of smallest id. Two documents at the
-    threshold share about 8 of the 32 bands, so a link is found with a chance above 0.999 unless other
-    documents come between them in all of these bands.
+    Two documents at the threshold share about 8 of the 32 bands, and none with a chance below 0.0001.
     """
     texts = documents.select("doc_id", "text")
     sketches = stored(texts.select("doc_id", _sketch("text").alias("sketch")).select("doc_id", "sketch.*"), "sketches")
@@ -147,22 +145,13 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     distinct = stored(
         sketches.where("same IS NOT NULL").groupBy("same").agg(first).select("same", "first.*"), "distinct-texts"
     )
-    bands = distinct.select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    shared = stored(shared.where("leader < last").select("band", "leader"), "shared-bands")
-    pairs = join_stored(bands, shared, "band").where("doc_id > leader").select("doc_id", "leader").distinct()
-    pairs = stored(pairs, "candidate-pairs")
-
-    wanted = stored(pairs.select("doc_id").unionAll(pairs.select("leader")).distinct(), "candidates")
-    sets = stored(
-        join_stored(texts, wanted, "doc_id", "left_semi").select("doc_id", _shingle_sets("text").alias("own")), "shingles"
-    )
-    of_leader = sets.select(F.col("doc_id").alias("leader"), F.col("own").alias("other"))
-    shared_size = F.size(F.array_intersect("own", "other"))
-    similar = shared_size >= threshold * (F.size("own") + F.size("other") - shared_size)
-    links = pairs.join(sets, "doc_id").join(of_leader, "leader").where(similar).select("doc_id", "leader")
+    bands = distinct.select(F.col("doc_id").alias("item"), F.explode("bands").alias("band"))
+
+    def sets_of(items: DataFrame) -> DataFrame:
+        wanted = join_stored(texts.withColumnRenamed("doc_id", "item"), items, "item", "left_semi")
+        return wanted.select("item", _shingle_sets("text").alias("own"))
 
-    classes = stored(connected_components(links), "classes").withColumnRenamed("node", "first_id")
+    classes = similar_classes(bands, sets_of, threshold).toDF("first_id", "component")
     alike = distinct.select("same", F.col("doc_id").alias("first_id")).join(classes, "first_id", "left")
     alike = alike.select("same", F.coalesce("component", "first_id").alias("class_id"))
     return sketches.join(alike, "same", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

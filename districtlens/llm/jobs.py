@@ -10,6 +10,7 @@ from districtlens.llm import (
     decontamination,
     html_text,
     language_id,
+    line_dedup,
     packing,
     quality_rules,
     url_filter,
@@ -82,3 +83,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of every document; a document unlike all others is alone in its class."""
     return dart_minhash.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus, literally or almost."""
+    return line_dedup.deduplicate_lines(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from districtlens.llm.tables import join_stored, stored
+
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -209,3 +211,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 200_000) ->
     dealt = pieces.repartition(key).sortWithinPartitions(key, "doc_id", "piece")
     return dealt.mapInArrow(fill, schema)
 
+
+
+def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Tokenized pieces of all documents with their sequence and place in it.
+
+    Tokens are written once; only lengths are shuffled for the packing, and the places found are joined back.
+    """
+    pieces = stored(tokenize(documents, vocabulary, capacity), "token-pieces")
+    places = stored(pack(pieces.select("doc_id", "piece", "length"), capacity).drop("length"), "sequence-places")
+    return join_stored(pieces, places, ["doc_id", "piece"])

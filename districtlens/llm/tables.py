@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from districtlens.session import new_run_dir
 
-BROADCAST_ROWS = 500_000
+BROADCAST_VALUES = 1_500_000
 
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
@@ -20,6 +20,11 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def join_stored(large: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join with a stored table of a few plain columns; it is sent to all executors only if it is short."""
-    return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
+def join_stored(large: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join with a stored table of numbers or arrays of them.
+
+    It is sent to all executors if it holds few enough values; otherwise both sides are shuffled.
+    """
+    kinds = [F.size(name) if kind.startswith("array") else F.lit(1) for name, kind in small.dtypes]
+    values = small.agg(F.sum(sum(kinds, F.lit(0)).cast("long"))).first()[0] or 0
+    return large.join(F.broadcast(small) if values <= BROADCAST_VALUES else small, on, how)
