@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from districtlens.llm import (
+    chunk_dedup,
     dart_minhash,
     decontamination,
     html_text,
@@ -13,6 +14,7 @@ from districtlens.llm import (
     line_dedup,
     packing,
     quality_rules,
+    suffix_dedup,
     url_filter,
 )
 
@@ -88,3 +90,14 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, literally or almost."""
     return line_dedup.deduplicate_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def unrepeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier, as counts and a digest."""
+    kept = suffix_dedup.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold already."""
+    return chunk_dedup.deduplicate_chunks(_table(spark, folder, "documents").select("doc_id", "text"))
