@@ -32,17 +32,21 @@ def normalize_alias(c: Column | str, aliases: Mapping[str, str]) -> Column:
     return F.coalesce(F.try_element_at(_map_literal(aliases), key), c)
 
 
+def digit_name(c: Column | str, digits: Mapping[int, str]) -> Column:
+    """Numeric code text (`3`, `3.0`, ` 03 `) to a name; null for anything else."""
+    code = whole_number(parse_number(_as_col(c)))
+    return F.try_element_at(_map_literal(digits), code.try_cast(IntegerType()))
+
+
 def decode_digit(c: Column | str, digits: Mapping[int, str]) -> Column:
-    """Numeric code text (`3`, `3.0`, ` 03 `) to a name; a miss keeps the text."""
-    c = _as_col(c)
-    code = whole_number(parse_number(c))
-    return F.coalesce(F.try_element_at(_map_literal(digits), code.cast(IntegerType())), c)
+    """Numeric code text to a name; a miss keeps the text."""
+    return F.coalesce(digit_name(c, digits), _as_col(c))
 
 
 def label_code(c: Column | str, labels: Mapping[int, str], other: str = "Other") -> Column:
     """A whole-number code (`5`, `05`, `5.0`) to its label, otherwise `other`."""
     code = whole_number(parse_number(c))
-    return F.coalesce(F.try_element_at(_map_literal(labels), code.cast(IntegerType())), F.lit(other))
+    return F.coalesce(F.try_element_at(_map_literal(labels), code.try_cast(IntegerType())), F.lit(other))
 
 
 def code_is(c: Column | str, value: int) -> Column:

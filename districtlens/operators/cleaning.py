@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from districtlens.functions.normalize import clip_upper
 from districtlens.operators.quantiles import DEFAULT_MAX_GROUP_ROWS, percentile_table
+from districtlens.session import new_run_dir
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -82,8 +83,16 @@ class DomainError(ValueError):
 
 
 def assert_domain(df: DataFrame, value: Column, raw: Column, allowed: Sequence[str], what: str, show: int = 20) -> None:
-    """Fail, naming the offending values, if any row is outside the allowed set."""
-    bad = domain_violations(df, value, raw, allowed).orderBy(F.desc("rows"), F.asc_nulls_first("value")).limit(show).collect()
-    if bad:
-        named = ", ".join(f"{r['value']!r} ({r['rows']} rows)" for r in bad)
-        raise DomainError(f"{what}: values outside {list(allowed)}: {named}")
+    """Fail if any row is outside the allowed set.
+
+    All offending values are written as a table with their row counts; the error names its folder, how many
+    there are, and the most frequent ones.
+    """
+    path = new_run_dir(df.sparkSession, "domain-violations")
+    domain_violations(df, value, raw, allowed).write.parquet(path)
+    bad = df.sparkSession.read.parquet(path)
+    total = bad.count()
+    if total:
+        top = bad.orderBy(F.desc("rows"), F.asc_nulls_first("value")).limit(show).collect()
+        named = ", ".join(f"{r['value']!r} ({r['rows']} rows)" for r in top)
+        raise DomainError(f"{what}: {total} values outside {list(allowed)}, listed in {path}: {named}")

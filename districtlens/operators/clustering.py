@@ -27,7 +27,6 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_BLOCK = 256
-MAX_LLOYD_PASSES = 50
 
 
 def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -115,7 +114,9 @@ def fit_kmeans(
         starts = list(pool.map(one_start, range(n_init)))
     centers = min(starts, key=lambda r: (r[0], r[1]))[2]
     base = vec.drop("_features")
-    for _ in range(MAX_LLOYD_PASSES):
+    seen = set()
+    while str(centers) not in seen:  # rounding could make two partitions of equal cost alternate
+        seen.add(str(centers))
         assigned = assign_nearest(base, features, centers)
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in features]).collect()
         new_centers = [list(centers[j]) for j in range(len(centers))]

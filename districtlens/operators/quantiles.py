@@ -6,7 +6,8 @@ Spark `percentile` definition: p75 of 1, 2, 3, 10 is 4.75). Spark's built-in
 for small groups but not for a group holding a third of a 100 TB table. So:
 
 * groups up to `max_group_rows` values go straight to `percentile`;
-* larger groups are narrowed first. Each round, a mergeable
+* larger groups, and only those, are narrowed first. Their few bounds are sent
+  to the values, which are never shuffled by group. Each round, a mergeable
   `percentile_approx` sketch over a grid of probabilities brackets the target
   ranks, one counting pass checks the bracket and the rows outside it are
   dropped. A round shrinks a group by about `grid / 3`, so three rounds take
@@ -70,15 +71,16 @@ def exact_percentile(
         sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
         largest = sizes.agg(F.max("_n").alias("m")).first()["m"]
     if largest is None or largest <= max_group_rows:
-        out = vals.groupBy(*by).agg(F.percentile("_v", F.lit(q)).alias(alias))
-        if not by:
-            # A global aggregate over no rows still yields one (null) row.
-            out = vals.agg(F.percentile("_v", F.lit(q)).alias(alias))
-        return out
-    result = _narrowed_percentile(vals, sizes, q, by, max_group_rows, grid).withColumnRenamed("_q", alias)
+        # A global aggregate over no rows still yields one (null) row.
+        return vals.groupBy(*by).agg(F.percentile("_v", F.lit(q)).alias(alias))
     if not by:
-        return result.select(alias)
-    return result
+        return _narrowed_percentile(vals, sizes, q, by, max_group_rows, grid).select(F.col("_q").alias(alias))
+    # Groups above the limit number at most all rows / max_group_rows, so their keys fit a broadcast.
+    large = cut_lineage(sizes.where(F.col("_n") > max_group_rows))
+    keys = F.broadcast(large.select(*by))
+    small = vals.join(keys, by, "left_anti").groupBy(*by).agg(F.percentile("_v", F.lit(q)).alias(alias))
+    narrowed = _narrowed_percentile(vals.join(keys, by, "left_semi"), large, q, by, max_group_rows, grid)
+    return small.unionByName(narrowed.withColumnRenamed("_q", alias))
 
 
 def _narrowed_percentile(
@@ -106,7 +108,7 @@ def _narrowed_percentile(
             break
         big_keys = big.select(*by, "_r1", "_r2", "_off", "_c")
         sketch = (
-            cand.join(big_keys.select(*by), by, "left_semi") if by else cand
+            cand.join(F.broadcast(big_keys.select(*by)), by, "left_semi") if by else cand
         ).groupBy(*key).agg(F.percentile_approx("_v", F.array(*[F.lit(p) for p in probs]), accuracy).alias("_grid"))
         lo_idx = F.greatest(F.floor((F.col("_r1") - F.col("_off")) * grid / F.col("_c")) - 2, F.lit(0))
         hi_idx = F.least(F.ceil((F.col("_r2") - F.col("_off") + 1) * grid / F.col("_c")) + 2, F.lit(grid))
@@ -117,7 +119,7 @@ def _narrowed_percentile(
             F.element_at("_grid", (hi_idx + 1).cast("int")).alias("_hi"),
         )
         bracket = cut_lineage(bracket)
-        tagged = cand.join(bracket, by, "left") if by else cand.crossJoin(bracket)
+        tagged = cand.join(F.broadcast(bracket), by, "left") if by else cand.crossJoin(bracket)
         counts = tagged.where(F.col("_lo").isNotNull()).groupBy(*key).agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
             F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
@@ -142,7 +144,7 @@ def _narrowed_percentile(
             )
         )
         keep = state.select(*by, "_lo", "_hi")
-        joined = cand.join(keep, by, "left") if by else cand.crossJoin(keep)
+        joined = cand.join(F.broadcast(keep), by, "left") if by else cand.crossJoin(keep)
         cand = cut_lineage(
             joined.where(F.col("_lo").isNull() | F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(*by, "_v")
         )
@@ -151,7 +153,7 @@ def _narrowed_percentile(
     distinct_vals = cand.groupBy(*key, F.col("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.partitionBy(*key).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = distinct_vals.withColumn("_cum", F.sum("_cnt").over(w))
-    ranked = ranked.join(state, by) if by else ranked.crossJoin(state)
+    ranked = ranked.join(F.broadcast(state), by) if by else ranked.crossJoin(state)
     first_rank = F.col("_off") + F.col("_cum") - F.col("_cnt")
     last_rank = F.col("_off") + F.col("_cum") - 1
     picked = ranked.groupBy(*key).agg(

@@ -17,6 +17,7 @@ from districtlens.functions.normalize import (
     clip_lower,
     code_is,
     decode_digit,
+    digit_name,
     indicator,
     label_code,
     normalize_alias,
@@ -138,10 +139,16 @@ def lots_typed(raw: DataFrame, city: CityConfig = DEFAULT_CITY) -> DataFrame:
     )
 
 
-def lot_rules(city: CityConfig = DEFAULT_CITY):
-    """The lot filters in order, as (rule name, predicate) pairs."""
+def lot_rules(city: CityConfig = DEFAULT_CITY, keep_undated_vacant: bool = False):
+    """The lot filters in order, as (rule name, predicate) pairs.
+
+    Vacant lots mostly have no build year; `keep_undated_vacant` lets them pass that rule.
+    """
+    dated = F.col("yearbuilt") > F.lit(city.min_year_built)
+    if keep_undated_vacant:
+        dated = dated | (code_is("landuse", city.vacant_landuse) == 1)
     return [
-        ("yearbuilt_over_1800", F.col("yearbuilt") > F.lit(city.min_year_built)),
+        ("yearbuilt_over_1800", dated),
         ("lotarea_over_0", F.col("lotarea") > 0),
         (
             "null_position_or_key",
@@ -151,10 +158,10 @@ def lot_rules(city: CityConfig = DEFAULT_CITY):
     ]
 
 
-def lots_before_caps(raw: DataFrame, city: CityConfig = DEFAULT_CITY) -> DataFrame:
+def lots_before_caps(raw: DataFrame, city: CityConfig = DEFAULT_CITY, keep_undated_vacant: bool = False) -> DataFrame:
     """Kept lots with labels and ratios derived from uncapped values."""
     typed = lots_typed(raw, city)
-    for _, pred in lot_rules(city):
+    for _, pred in lot_rules(city, keep_undated_vacant):
         typed = typed.where(pred)
     return typed.select(
         "bbl",
@@ -238,7 +245,8 @@ def clean_sales(
     kept = trimmed.where(F.col("neighborhood").isNotNull() & F.col("sale_date").isNotNull())
     decoded = decode_digit("borough", city.borough_digits)
     if validate:
-        assert_domain(kept, decoded, F.col("borough"), list(city.borough_digits.values()), "property_sales.borough")
+        named = digit_name("borough", city.borough_digits)
+        assert_domain(kept, named, F.col("borough"), list(city.borough_digits.values()), "property_sales.borough")
     return kept.select(
         decoded.alias("borough"),
         *[F.col(c) for c in SALES_RAW_COLUMNS if c not in ("borough", "sale_date", "sale_price", *SALES_NUMERIC)],

@@ -457,6 +457,27 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.model_comparison(spark, _features(spark, data_dir), new_run_dir(spark, "modelling"))
 
 
+def model_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kind of error each trained model makes, on both feature sets."""
+    return modeling.confusion_matrices(spark, _features(spark, data_dir))
+
+
+# ---------------------------------------------------------------- districts, classes and vacant land
+
+
+def permit_lag_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.permit_lag_by_district(clean_permits(spark, data_dir))
+
+
+def sales_volume_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_volume_by_class(clean_sales(spark, data_dir))
+
+
+def vacant_land_supply(spark: SparkSession, data_dir: str, radius_m: float = 800.0) -> DataFrame:
+    lots = cleaning.lots_before_caps(_raw(spark, data_dir, "tax_lots"), keep_undated_vacant=True)
+    return reports.vacant_land_supply(transit.transit_proximity(lots, clean_stations(spark, data_dir), radius_m))
+
+
 # ---------------------------------------------------------------- the exploration step
 
 

@@ -1,17 +1,17 @@
 """The modelling step: model matrix, hold-out and cross-validated comparison of three classifiers.
 
-The district-year table is bounded by districts x years, so it is reduced to
-one deterministic partition (sorted by key) and cached before fitting; every
-fit then sees the same rows in the same order and a seed gives the same model.
+Rows are dealt out by a hash of their key over a set number of partitions, sorted
+and cached before fitting; every fit then sees the same rows in the same order and
+a seed gives the same model.
 Independent fits (folds, models, feature sets) run on threads as concurrent
 Spark jobs.
 """
 
 from __future__ import annotations
 
-import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +22,9 @@ from districtlens.operators.cleaning import impute_median
 from districtlens.plans.features import clear_non_finite
 from districtlens.sources.readers import write_stage
 
-log = logging.getLogger(__name__)
-
 KEY = ["borough", "community_board", "permit_year"]
 LABEL = "high_development"
+MODEL_PARTITIONS = 4
 NUMERIC_FEATURES = [
     "total_permits", "new_buildings", "major_alterations", "avg_approval_lag", "permit_growth_yoy", "permits_3yr_avg",
     "avg_lot_area", "avg_bldg_area", "avg_floors", "avg_building_age", "pct_vacant", "avg_assessed_value",
@@ -62,12 +61,17 @@ def feature_sets(matrix: DataFrame, categories: list[str], exclude: list[str] =
     return out, {ALL: all_features, NO_LEAKAGE: [c for c in all_features if c not in exclude]}
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Rows dealt out by a hash of their key and sorted, so that a seeded fit always sees the same partitions."""
+    return table.repartition(MODEL_PARTITIONS, *KEY).sortWithinPartitions(*KEY).cache()
+
+
 def prepared(features: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Model matrix in one sorted, cached partition, with its feature sets."""
+    """Model matrix, spread over partitions and cached, with its feature sets."""
     matrix = model_features(features)
     categories = m.one_hot_categories(matrix, "borough")
     table, sets = feature_sets(matrix, categories)
-    table = table.repartition(1).sortWithinPartitions(*KEY).cache()
+    table = spread(table)
     table.count()
     return table, sets
 
@@ -80,7 +84,7 @@ def _metrics_row(scored: DataFrame) -> dict:
 
 def holdout_split(table: DataFrame, seed: int = 42) -> DataFrame:
     """The seeded hold-out split of the model table, computed once and cached for every fit."""
-    split = m.stratified_holdout(table, KEY, LABEL, seed=seed).cache()
+    split = spread(m.stratified_holdout(table, KEY, LABEL, seed=seed))
     split.count()
     return split
 
@@ -120,10 +124,37 @@ def holdout_table(spark: SparkSession, features: DataFrame, models: list[str], s
     return metrics_table(spark, holdout_runs(table, sets, models, seed))
 
 
-def cross_validate(spark: SparkSession, features: DataFrame, models: list[str] = MODELS, n_folds: int = 5, seed: int = 42) -> DataFrame:
-    """Per model and feature set: mean and population std of the fold ROC areas, refitting per fold."""
+def confusion_matrices(spark: SparkSession, features: DataFrame, seed: int = 42) -> DataFrame:
+    """Hold-out counts by actual and predicted class for every model on both feature sets."""
     table, sets = prepared(features)
-    folded = m.stratified_folds(table, KEY, LABEL, n_folds=n_folds, seed=seed).cache()
+    return matrices_of(spark, holdout_runs(table, sets, MODELS, seed))
+
+
+def matrices_of(spark: SparkSession, runs: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Confusion matrix of every run, four rows each."""
+    parts = [
+        m.confusion_matrix(spark, scored, LABEL, "prediction").select(
+            F.lit(fs).alias("feature_set"), F.lit(model).alias("model"), "actual", "predicted", "n_rows"
+        )
+        for (fs, model), scored in runs.items()
+    ]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def cross_validate(
+    spark: SparkSession,
+    features: DataFrame,
+    models: list[str] = MODELS,
+    n_folds: int = 5,
+    seed: int = 42,
+    ready: tuple[DataFrame, dict[str, list[str]]] | None = None,
+) -> DataFrame:
+    """Per model and feature set: mean and population std of the fold ROC areas, refitting per fold.
+
+    `ready` is the result of `prepared(features)`, if the caller has it.
+    """
+    table, sets = ready or prepared(features)
+    folded = spread(m.stratified_folds(table, KEY, LABEL, n_folds=n_folds, seed=seed))
     folded.count()
     jobs = [(fs, model, k) for fs in (ALL, NO_LEAKAGE) for model in models for k in range(n_folds)]
 
@@ -143,9 +174,14 @@ def cross_validate(spark: SparkSession, features: DataFrame, models: list[str] =
     )
 
 
-def feature_importance(spark: SparkSession, features: DataFrame, seed: int = 42) -> DataFrame:
+def feature_importance(
+    spark: SparkSession,
+    features: DataFrame,
+    seed: int = 42,
+    ready: tuple[DataFrame, dict[str, list[str]]] | None = None,
+) -> DataFrame:
     """No Leakage features ranked by the class-weighted forest's impurity importance (rank 1 largest, ties by name)."""
-    table, sets = prepared(features)
+    table, sets = ready or prepared(features)
     pairs = m.forest_importances(table, sets[NO_LEAKAGE], LABEL, seed=seed)
     ranked = sorted(pairs, key=lambda p: (-p[1], p[0]))
     rows = [(f, v, i + 1) for i, (f, v) in enumerate(ranked)]
@@ -166,18 +202,17 @@ def score_districts(features: DataFrame, feature_set: str = NO_LEAKAGE, seed: in
 def model_comparison(spark: SparkSession, features: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
     """Every model on both feature sets: hold-out metrics joined to cross-validated scores, best first.
 
-    Writes the comparison and the feature importances under `out_dir` and logs
-    each model's hold-out confusion matrix.
+    Writes the comparison, the feature importances and the hold-out confusion
+    matrices under `out_dir`.
     """
     table, sets = prepared(features)
     runs = holdout_runs(table, sets, MODELS, seed)
     holdout = metrics_table(spark, runs)
-    cv = cross_validate(spark, features, MODELS, seed=seed)
+    cv = cross_validate(spark, features, MODELS, seed=seed, ready=(table, sets))
     comparison = holdout.join(cv, ["feature_set", "model"], "left").orderBy(F.asc("feature_set"), F.desc("roc_auc"))
     write_stage(comparison, os.path.join(out_dir, "model_comparison"))
-    write_stage(feature_importance(spark, features, seed), os.path.join(out_dir, "feature_importance"))
-    for (fs, model), scored in runs.items():
-        cm = m.confusion_matrix(spark, scored, LABEL, "prediction").collect()
-        log.info("confusion matrix %s / %s: %s", fs, model, [(r.actual, r.predicted, r.n_rows) for r in cm])
-        scored.unpersist()
+    write_stage(feature_importance(spark, features, seed, (table, sets)), os.path.join(out_dir, "feature_importance"))
+    write_stage(matrices_of(spark, runs), os.path.join(out_dir, "confusion_matrices"))
+    for cached in (*runs.values(), table):
+        cached.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "model_comparison")).orderBy(F.asc("feature_set"), F.desc("roc_auc"))

@@ -241,3 +241,44 @@ def lot_cap_thresholds(lots_before_caps: DataFrame, columns: list[str], q: float
     ]
     return counts.select(F.explode(F.array(*structs)).alias("_s")).select("_s.*")
 
+
+
+def permit_lag_by_district(clean_permits: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Median and 90th-percentile approval lag per district and year, to show where permits stall.
+
+    Filings without an issuance date count as permits but have no lag.
+    """
+    keys = ["borough", "community_board", "permit_year"]
+    rows = clean_permits.select(*keys, "approval_lag_days").dropna(subset=keys)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_permits"), F.count("approval_lag_days").alias("n_lags"))
+    for q, name in ((0.5, "median_lag_days"), (0.9, "p90_lag_days")):
+        lags = exact_percentile(rows, "approval_lag_days", q, by=keys, alias=name, max_group_rows=max_group_rows)
+        counts = counts.join(lags, keys, "left")
+    return counts
+
+
+def sales_volume_by_class(clean_sales: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Sales and median price per borough, building class category and year, to separate condo and house markets."""
+    keys = ["borough", "building_class_category", "sale_year"]
+    rows = clean_sales.select(*keys, "sale_price")
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_sales"))
+    medians = exact_percentile(
+        rows, "sale_price", 0.5, by=keys, alias="median_sale_price", max_group_rows=max_group_rows
+    )
+    return counts.join(medians, keys, "left")
+
+
+def vacant_land_supply(lots_near_transit: DataFrame) -> DataFrame:
+    """Vacant land of each district, and how many of its vacant lots are near a station.
+
+    Takes lots with their `within_800m_subway` flag; districts without vacant lots stay.
+    """
+    vacant = F.col("is_vacant") == 1
+    lots = lots_near_transit.where("borough IS NOT NULL AND cd IS NOT NULL")
+    return lots.groupBy("borough", F.col("cd").alias("community_board")).agg(
+        F.count("*").alias("n_lots"),
+        F.count_if(vacant).alias("vacant_lots"),
+        (F.count_if(vacant) / F.count("*")).alias("vacant_share"),
+        F.sum(F.when(vacant, F.col("lotarea")).otherwise(0.0)).alias("vacant_area_sqft"),
+        F.count_if(vacant & (F.col("within_800m_subway") == 1)).alias("vacant_near_transit"),
+    )

@@ -67,15 +67,17 @@ def write_json_records(df: DataFrame, path: str) -> None:
     )
 
 
-def write_csv_stage(df: DataFrame, path: str) -> None:
+def write_csv_stage(df: DataFrame, path: str, max_file_rows: int = 500_000) -> None:
     """Write a stage as headered CSV, replacing any earlier copy.
 
     Text is always quoted so empty strings and surrounding spaces survive; a
-    null is an unquoted empty field.
+    null is an unquoted empty field. Text may hold line breaks, so a file is
+    read by one task; `max_file_rows` keeps files small enough for that.
     """
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("maxRecordsPerFile", max_file_rows)
         .option("quoteAll", "false")
         .option("escape", '"')
         .option("emptyValue", '""')
@@ -109,6 +111,7 @@ def read_csv_stage(spark: SparkSession, path: str, schema: StructType) -> DataFr
     raw = (
         spark.read.schema(text_schema)
         .option("header", "true")
+        .option("multiLine", "true")
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("nullValue", "")
