@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables.
 
-Jobs over a single clean table stay lazy (one Spark job when the caller acts
-on the result). Jobs that need the feature table run the merge job through
-`DistrictPipeline`, which writes its stages once under a fresh run folder.
+Extracts, clean tables, panels and the feature table are published: each run
+writes a new version, and jobs built on the table read what was written. Jobs
+that need the feature table run the merge job through `DistrictPipeline`, which
+writes its stages once under a fresh run folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from districtlens.plans.stages import DistrictPipeline
 from districtlens.session import new_run_dir
 from districtlens.sources.readers import read_csv_stage, read_raw, write_csv_stage, write_stage
 from districtlens.sources.schemas import CLEAN_PERMITS
+from districtlens.sources.versions import published
 
 RAW = ("permit_filings", "tax_lots", "transit_stops", "property_sales")
 
@@ -34,21 +36,25 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- extracts
 
 
+@published
 def extract_permits(spark: SparkSession, data_dir: str, limit: int = 300_000) -> DataFrame:
     """Raw permit extract: NB and A1 filings from 2015 on, newest first, capped."""
     return cleaning.extract_permits(_raw(spark, data_dir, "permit_filings"), limit)
 
 
+@published
 def extract_lots(spark: SparkSession, data_dir: str, limit: int = 100_000) -> DataFrame:
     """Raw lot extract: the fourteen snapshot columns of the smallest bbl values."""
     return cleaning.extract_lots(_raw(spark, data_dir, "tax_lots"), limit)
 
 
+@published
 def extract_stations(spark: SparkSession, data_dir: str, limit: int = 600) -> DataFrame:
     """Raw station extract: stop columns of the smallest stop ids."""
     return cleaning.extract_stations(_raw(spark, data_dir, "transit_stops"), limit)
 
 
+@published
 def extract_sales(spark: SparkSession, data_dir: str, limit: int = 200_000) -> DataFrame:
     """Raw sales extract: newest sales first, capped."""
     return cleaning.extract_sales(_raw(spark, data_dir, "property_sales"), limit)
@@ -57,18 +63,22 @@ def extract_sales(spark: SparkSession, data_dir: str, limit: int = 200_000) -> D
 # ---------------------------------------------------------------- clean tables
 
 
+@published
 def clean_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_permits(_raw(spark, data_dir, "permit_filings"))
 
 
+@published
 def clean_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lots(_raw(spark, data_dir, "tax_lots"))
 
 
+@published
 def clean_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_stations(_raw(spark, data_dir, "transit_stops"))
 
 
+@published
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sales(_raw(spark, data_dir, "property_sales"))
 
@@ -84,6 +94,7 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.nearest_station(clean_lots(spark, data_dir), clean_stations(spark, data_dir))
 
 
+@published
 def transit_proximity(spark: SparkSession, data_dir: str, radius_m: float = 800.0) -> DataFrame:
     return transit.transit_proximity(clean_lots(spark, data_dir), clean_stations(spark, data_dir), radius_m=radius_m)
 
@@ -101,6 +112,7 @@ def approx_lot_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- panels and the feature table
 
 
+@published
 def permit_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.permit_panel(clean_permits(spark, data_dir))
 
@@ -110,6 +122,7 @@ def top_quartile_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.top_quartile_districts(permit_panel(spark, data_dir))
 
 
+@published
 def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.sales_panel(clean_sales(spark, data_dir))
 
@@ -126,6 +139,7 @@ def latest_borough_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return DistrictPipeline(spark, data_dir).latest_borough_sales
 
 
+@published
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge job end to end, writing every stage; returns the district-year feature table."""
     return DistrictPipeline(spark, data_dir).run()
@@ -363,6 +377,7 @@ def cleaning_flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stage hand-over
 
 
+@published
 def csv_stage_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean permit table as a headered CSV stage and read it back with its schema."""
     path = os.path.join(new_run_dir(spark, "csv-stage"), "clean_permits_csv")
@@ -443,6 +458,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.cross_validate(spark, _features(spark, data_dir))
 
 
+@published
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = DistrictPipeline(spark, data_dir)
     return pipe.written("feature_importance", modeling.feature_importance(spark, pipe.feature_table))
@@ -452,6 +468,7 @@ def score_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.score_districts(_features(spark, data_dir))
 
 
+@published
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling step end to end; the comparison and importances are written under a run folder."""
     return modeling.model_comparison(spark, _features(spark, data_dir), new_run_dir(spark, "modelling"))

@@ -10,6 +10,7 @@ from districtlens.functions.normalize import decode_digit, label_code
 from districtlens.operators.cleaning import DomainError
 from districtlens.operators.quantiles import exact_percentile
 from districtlens.plans import cleaning, reports
+from districtlens.sources import versions
 from districtlens.sources.readers import read_csv_stage, write_csv_stage
 
 
@@ -81,3 +82,12 @@ def test_undated_vacant_lots_can_stay(spark):
     kept = cleaning.lots_before_caps(raw, keep_undated_vacant=True)
     assert sorted(r.bbl for r in kept.where(F.col("is_vacant") == 1).collect()) == [1, 2]
     assert kept.count() == 2
+
+
+def test_published_tables_replace_the_current_one(spark):
+    name = "published_for_this_test"
+    assert versions.current(spark, name) is None
+    first = versions.publish(spark.range(3), name)
+    versions.publish(spark.range(5), name)
+    assert versions.current(spark, name).count() == 5
+    assert first.count() == 3
