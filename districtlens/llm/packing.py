@@ -8,6 +8,8 @@ between underfull sequences until some of them are empty.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -24,6 +26,17 @@ from districtlens.llm.tables import join_stored, stored
 VOCABULARY = "word_bpe_49k.json"
 
 
+# Letters of Latin scripts, then punctuation: two tokens' worth of text whatever stands around them.
+PLAIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F]*)([!-&(-/:-@\[-`{-~]*)")
+
+
+def byte_letters() -> dict[int, str]:
+    """Letter that byte-level vocabularies write for each byte: itself if it is visible, else one from 256 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = (byte for byte in range(256) if byte not in visible)
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, kept for words seen before.
 
@@ -31,24 +44,24 @@ class WordIds(dict):
     words skip the tokenizer's normalising steps, which cost several times the merging itself.
     """
 
-    def __init__(self, path: str, size: int = 400_000) -> None:
+    def __init__(self, path: str, size: int = 1_000_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
         self.size = size
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(".,")
-        if core.isascii() and core.isalpha() and len(word) - len(core) < 2:
-            tokens = self.tokenizer.model.tokenize(core.lower())
-            if core != word:
-                tokens += self.tokenizer.model.tokenize(word[-1])
-            ids = [token.id for token in tokens]
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain:
+            parts = (part.lower().encode().decode("latin-1").translate(self.letters) for part in plain.groups() if part)
+            ids = [token.id for part in parts for token in self.merge(part)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= self.size:
             self.clear()
-        self[word] = np.array(ids, "<u4").tobytes()
-        return self[word]
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
