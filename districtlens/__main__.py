@@ -17,9 +17,9 @@ import os
 
 from pyspark.sql import SparkSession
 
-from districtlens.plans import exploration, modeling
+from districtlens.plans import modeling
+from districtlens.plans.jobs import write_exploration_reports
 from districtlens.plans.stages import DistrictPipeline
-from districtlens.sources.readers import write_stage
 from districtlens.streaming import permit_feed
 
 
@@ -38,8 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     run_dir = pipeline.stage_dir
     features = pipeline.run()
     if args.step == "exploration":
-        clusters = exploration.district_clustering(spark, features, os.path.join(run_dir, "clustering"))
-        write_stage(clusters, os.path.join(run_dir, "district_clustering"))
+        write_exploration_reports(pipeline, os.path.join(run_dir, "exploration")).show(100, truncate=False)
     elif args.step == "modelling":
         modeling.model_comparison(spark, features, os.path.join(run_dir, "modelling")).show(truncate=False)
     print(f"feature table: {features.count()} rows under {pipeline.stage_path('feature_table')}")

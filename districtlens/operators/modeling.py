@@ -127,14 +127,15 @@ def classification_metrics(df: DataFrame, actual: str, predicted: str) -> DataFr
 def prefix_sum_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets: int = 64) -> DataFrame:
     """Add the sum of `value_col` over all rows with a smaller `order_col` (distinct values assumed).
 
-    Rows are cut into equal-width ranges of `order_col`; a window inside each
-    range gives the local running sum, and a small table of range totals gives
-    each range's offset. No window spans the whole table.
+    Rows are cut into ranges of `order_col` that hold about as many rows each,
+    however close their values lie; a window inside each range gives the local
+    running sum, and a small table of range totals gives each range's offset.
+    No window spans the whole table.
     """
-    bounds = df.agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / buckets
-    rng = F.when(width > 0, F.least(F.floor((F.col(order_col) - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0))
-    ranged = df.crossJoin(F.broadcast(bounds)).withColumn("_range", rng.cast("long")).drop("_lo", "_hi")
+    shares = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
+    bounds = df.agg(F.percentile_approx(order_col, shares, 100 * buckets).alias("_bounds"))
+    below = F.size(F.filter("_bounds", lambda bound: bound < F.col(order_col)))
+    ranged = df.crossJoin(F.broadcast(bounds)).withColumn("_range", below.cast("long")).drop("_bounds")
     local = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
     totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_t"))

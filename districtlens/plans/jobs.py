@@ -19,12 +19,12 @@ from districtlens.functions.parsing import parse_date, parse_int32, parse_intege
 from districtlens.operators import profiling
 from districtlens.operators.panel import monthly_counts
 from districtlens.operators import modeling as modeling_ops
-from districtlens.plans import cleaning, exploration, modeling, panels, reports, transit
+from districtlens.plans import cleaning, exploration, modeling, panels, parcels, reports, transit
 from districtlens.plans.stages import DistrictPipeline
 from districtlens.session import new_run_dir
 from districtlens.sources.readers import read_csv_stage, read_raw, write_csv_stage, write_stage
 from districtlens.sources.schemas import CLEAN_PERMITS
-from districtlens.sources.versions import published
+from districtlens.sources.versions import publish, published
 
 RAW = ("permit_filings", "tax_lots", "transit_stops", "property_sales")
 
@@ -495,6 +495,22 @@ def vacant_land_supply(spark: SparkSession, data_dir: str, radius_m: float = 800
     return reports.vacant_land_supply(transit.transit_proximity(lots, clean_stations(spark, data_dir), radius_m))
 
 
+def transit_access_change(spark: SparkSession, data_dir: str, radius_m: float = 800.0) -> DataFrame:
+    """What the stations of the busiest line add to transit access, as if they were new."""
+    stations = clean_stations(spark, data_dir)
+    new_stops = transit.busiest_line_stops(stations)
+    return transit.transit_access_change(clean_lots(spark, data_dir), stations, new_stops, radius_m)
+
+
+def parcel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was filed and sold on every tax lot; the counts without a lot are published as `parcel_matches`."""
+    history, matches = parcels.parcel_history(
+        _raw(spark, data_dir, "tax_lots"), clean_permits(spark, data_dir), clean_sales(spark, data_dir)
+    )
+    publish(matches, "parcel_matches")
+    return history
+
+
 # ---------------------------------------------------------------- the exploration step
 
 
@@ -503,9 +519,12 @@ def exploration_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per report with its row count and location.
     """
-    pipe = DistrictPipeline(spark, data_dir)
-    features = pipe.feature_table
-    out_dir = new_run_dir(spark, "exploration")
+    return write_exploration_reports(DistrictPipeline(spark, data_dir), new_run_dir(spark, "exploration"))
+
+
+def write_exploration_reports(pipe: DistrictPipeline, out_dir: str) -> DataFrame:
+    """Write every exploration report of a pipeline's stages under `out_dir`."""
+    spark, features = pipe.spark, pipe.feature_table
     correlations = reports.feature_correlations(features)
     numeric = profiling.numeric_columns(features, exclude=("borough", "community_board"))
     built = {

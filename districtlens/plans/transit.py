@@ -77,3 +77,34 @@ def transit_proximity(
             "within_800m_subway"
         ),
     )
+
+
+def busiest_line_stops(clean_stations: DataFrame) -> DataFrame:
+    """Stop ids of the line with most stations; of equal lines, the first by name."""
+    lines = clean_stations.groupBy("line").count().orderBy(F.desc("count"), "line").limit(1)
+    return clean_stations.join(F.broadcast(lines.select("line")), "line").select("stop_id")
+
+
+def transit_access_change(
+    clean_lots: DataFrame,
+    clean_stations: DataFrame,
+    new_stops: DataFrame,
+    radius_m: float | None = None,
+    city: CityConfig = DEFAULT_CITY,
+) -> DataFrame:
+    """Lots within reach of a station in each district before and after new stations open.
+
+    `new_stops` holds the `stop_id` of the new stations, which are part of `clean_stations`; the network
+    before is all the others.
+    """
+    lots = clean_lots.where("borough IS NOT NULL AND cd IS NOT NULL").select("bbl", "borough", "cd", "longitude", "latitude")
+    before = clean_stations.join(F.broadcast(new_stops.select("stop_id").distinct()), "stop_id", "left_anti")
+    for name, network in (("before", before), ("after", clean_stations)):
+        near = transit_proximity(lots, network, radius_m, city)
+        lots = near.withColumnRenamed("within_800m_subway", name).drop("dist_to_subway_m")
+    return lots.groupBy("borough", F.col("cd").alias("community_board")).agg(
+        F.count("*").alias("n_lots"),
+        F.sum("before").cast("long").alias("lots_before"),
+        F.sum("after").cast("long").alias("lots_after"),
+        (F.sum("after") - F.sum("before")).cast("long").alias("lots_gained"),
+    )

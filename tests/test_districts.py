@@ -9,7 +9,7 @@ from districtlens.config import BOROUGH_DIGITS, LANDUSE_LABELS
 from districtlens.functions.normalize import decode_digit, label_code
 from districtlens.operators.cleaning import DomainError
 from districtlens.operators.quantiles import exact_percentile
-from districtlens.plans import cleaning, reports
+from districtlens.plans import cleaning, parcels, reports, transit
 from districtlens.sources import versions
 from districtlens.sources.readers import read_csv_stage, write_csv_stage
 
@@ -91,3 +91,32 @@ def test_published_tables_replace_the_current_one(spark):
     versions.publish(spark.range(5), name)
     assert versions.current(spark, name).count() == 5
     assert first.count() == 3
+
+
+def test_parcels(spark):
+    lots = spark.createDataFrame([(2_000_050_007,), (2_000_050_008,)], "bbl long")
+    rows = [("Bronx", 5, 7, 1, "2020-01-02"), ("Bronx", 5, 7, 0, "2021-01-02"), ("Bronx", 5, 9, 1, "2020-01-02"), ("Junk", 5, 7, 1, None)]
+    permits = spark.createDataFrame(rows, "borough string, block long, lot long, is_new_building int, filing_date string")
+    rows = [("Bronx", "00005", "7", "2019-01-01", 5.0), ("Bronx", "5", "+7", "2019-01-01", 9.0), ("Bronx", "x", "7", "2019-01-01", 9.0)]
+    sold = spark.createDataFrame(rows, "borough string, block string, lot string, sale_date string, sale_price double")
+    history, matches = parcels.parcel_history(lots, permits, sold)
+    assert sorted(tuple(r) for r in history.collect()) == [
+        (2_000_050_007, 2, 1, "2021-01-02", 2, "2019-01-01", 9.0),
+        (2_000_050_008, 0, 0, None, 0, None, None),
+    ]
+    assert sorted(tuple(r) for r in matches.collect()) == [("permit_filings", 4, 2), ("property_sales", 3, 1)]
+
+
+def test_new_stations_add_access(spark):
+    lots = spark.createDataFrame(
+        [(1, "Bronx", 201, -73.90, 40.80), (2, "Bronx", 201, -73.95, 40.80), (3, "Bronx", 202, -73.80, 40.90)],
+        "bbl long, borough string, cd int, longitude double, latitude double",
+    )
+    stops = [("a", "A", "L1", -73.90, 40.80), ("b", "B", "L2", -73.95, 40.80), ("c", "C", "L2", -73.951, 40.80)]
+    stations = spark.createDataFrame(stops, "stop_id string, name string, line string, longitude double, latitude double")
+    opened = transit.busiest_line_stops(stations)
+    assert sorted(r.stop_id for r in opened.collect()) == ["b", "c"]
+    found = sorted(tuple(r) for r in transit.transit_access_change(lots, stations, opened).collect())
+    assert found == [("Bronx", 201, 2, 1, 2, 1), ("Bronx", 202, 1, 0, 0, 0)]
+    alone = transit.transit_access_change(lots, stations, stations)
+    assert alone.where("lots_before > 0").count() == 0
