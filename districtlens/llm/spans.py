@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from districtlens.llm.tables import stored
+from districtlens.llm.tables import join_stored, stored
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +47,7 @@ def remove_spans(documents: DataFrame, spans: DataFrame, least: int = 1) -> Data
         return pa.array(out, kind)
 
     gathered = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")), "spans")
-    found = documents.join(gathered, "doc_id", "left").withColumn("_found", cut("text", "_spans"))
+    found = join_stored(documents, gathered, "doc_id", "left").withColumn("_found", cut("text", "_spans"))
     return found.withColumns(
         {name: F.col("_found")[name] for name in ("kept", "n_removed", "n_spans")}
         | {"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")}

@@ -105,12 +105,14 @@ def _double(texts: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
         return _lists(rows, fields)
 
     wanted = stored(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "open-ranges")
-    positions = stored(texts.join(wanted, "doc_id").select("doc_id", F.inline(rank("text", "ranges"))), "positions")
-    twice = stored(positions.groupBy("rank").count().where("count > 1").select("rank"), "repeated-ranks")
-    doubled = join_stored(positions, twice, "rank").select("doc_id", "start", F.xxhash64("rank", "next_rank").alias("rank"))
-    first = doubled.groupBy("rank").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    first = stored(first.where("n > 1").select("rank", "first.*").toDF("rank", "first_doc", "first_start"), "doubled-ranks")
-    return join_stored(doubled, first, "rank").where("doc_id != first_doc OR start != first_start").select("doc_id", "start")
+    ranked = join_stored(texts, wanted, "doc_id").select("doc_id", F.inline(rank("text", "ranges")))
+    doubled = ranked.select("doc_id", "start", F.xxhash64("rank", "next_rank").alias("rank"))
+    # Counting moves ranks only; the few positions whose rank repeats are then ranked again.
+    again = stored(doubled.groupBy("rank").count().where("count > 1").select("rank"), "repeated-ranks")
+    open_positions = stored(join_stored(doubled, again, "rank"), "open-positions")
+    first = open_positions.groupBy("rank").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    first = first.select("rank", "first.*").toDF("rank", "first_doc", "first_start")
+    return open_positions.join(first, "rank").where("doc_id != first_doc OR start != first_start").select("doc_id", "start")
 
 
 def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from districtlens.session import new_run_dir
 
-BROADCAST_VALUES = 1_500_000
+BROADCAST_VALUES = 4_000_000  # 32 MB of numbers
 
 
 def stored(table: DataFrame, purpose: str) -> DataFrame:
