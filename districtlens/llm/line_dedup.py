@@ -15,13 +15,19 @@ from districtlens.llm.similarity import similar_classes
 from districtlens.llm.tables import join_stored, stored
 
 BANDS, ROWS = 10, 4
-# Nine characters from the start of a word on: enough to reach into the next word, so order counts.
-SHINGLES = r"(?s)(?<!\S)(?=(\S.{0,8}))"
+REACH = 3
 
 
 def shingles(line: Column) -> Column:
-    """Character shingles of a line, one from the start of each word."""
-    return F.regexp_extract_all(line, F.lit(SHINGLES), 1)
+    """Hashes of the character shingles of a line.
+
+    A shingle runs from the start of each word to the third letter of the next, so the order of words counts.
+    """
+
+    def hashed(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1).substr(1, REACH)))
+
+    return bind(F.split(line, " "), hashed)
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
@@ -31,7 +37,8 @@ def band_keys(lines: DataFrame) -> DataFrame:
     the minima of all coordinates are plain aggregates without another shuffle.
     """
     distinct = lines.groupBy("key").agg(F.min("line").alias("line"))
-    hashed = distinct.select("key", F.explode(shingles(F.col("line"))).alias("part")).select("key", F.xxhash64("part").alias("h"))
+    # Exploding a finished column lets Spark compile the rest of the stage into one loop.
+    hashed = distinct.select("key", shingles(F.col("line")).alias("own")).select("key", F.explode("own").alias("h"))
     least = [F.min(F.xxhash64("h", F.lit(i))).alias(f"c{i}") for i in range(BANDS * ROWS)]
     signed = hashed.groupBy("key").agg(F.count("*").alias("n"), *least)
     # Sets of which the larger has under four shingles reach 0.8 only when they are equal.
@@ -42,9 +49,9 @@ def band_keys(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
-    """Every line with a word: ``doc_id``, ``at`` (from 0), ``line`` in lower case and trimmed, and its hash."""
+    """Every line with a word: ``doc_id``, ``at`` (from 0), ``line`` in lower case without blanks around it, and its hash."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.lower(F.trim(F.regexp_replace("line", r"[\x09-\x0D\x20]+", " "))))
+    lines = lines.withColumn("line", F.lower(F.trim("line", F.lit(" \t\r"))))
     return lines.where("line != ''").withColumn("key", F.xxhash64("line"))
 
 
@@ -54,7 +61,7 @@ def _line_groups(lines: DataFrame, threshold: float) -> DataFrame:
     def sets_of(items: DataFrame) -> DataFrame:
         texts = join_stored(lines.select(F.col("key").alias("item"), "line"), items, "item", "left_semi")
         texts = texts.groupBy("item").agg(F.min("line").alias("line"))
-        return texts.select("item", F.array_distinct(F.transform(shingles(F.col("line")), lambda part: F.xxhash64(part))).alias("own"))
+        return texts.select("item", F.array_distinct(shingles(F.col("line"))).alias("own"))
 
     return similar_classes(band_keys(lines), sets_of, threshold)
 
@@ -68,15 +75,14 @@ def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = split_lines(documents)
     groups = _line_groups(lines, threshold).toDF("key", "component")
 
-    each = lines.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n"))
-    repeated = join_stored(each, groups, "key", "left").where("n > 1 OR component IS NOT NULL")
-    repeated = stored(
-        repeated.select("key", "place", F.coalesce("component", "key").alias("group")), "repeated-lines"
-    )
-    first = repeated.groupBy("group").agg(F.min("place").alias("first"))
-    kept = stored(repeated.join(first, "group").select("key", "first.*").toDF("key", "kept_doc", "kept_at"), "kept-lines")
-    again = join_stored(lines.select("doc_id", "at", "key"), kept, "key")
-    again = again.where((F.col("doc_id") != F.col("kept_doc")) | (F.col("at") != F.col("kept_at")))
+    places = stored(lines.select("doc_id", "at", "key"), "line-places")
+    counts = places.groupBy("key").agg(F.count("*").alias("n"))
+    repeated = join_stored(counts, groups, "key", "left").where("n > 1 OR component IS NOT NULL")
+    repeated = stored(repeated.select("key", F.coalesce("component", "key").alias("group")), "repeated-lines")
+    copies = join_stored(places, repeated, "key")
+    first = stored(copies.groupBy("group").agg(F.min(F.struct("doc_id", "at")).alias("first")), "first-lines")
+    kept = first.select("group", "first.*").toDF("group", "kept_doc", "kept_at")
+    again = copies.join(kept, "group").where("doc_id != kept_doc OR at != kept_at")
     return again.groupBy("doc_id").agg(F.collect_list("at").alias("gone"))
 
 
@@ -84,7 +90,7 @@ def deduplicate_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame
     """Remove every line that repeats an earlier one, literally or almost, from ``text``.
 
     Two lines are alike if the Jaccard similarity of their character shingles is ``threshold`` or more, case
-    and the width of gaps aside; likeness carries over from line to line. Adds ``n_lines`` and ``n_removed``.
+    and blanks around them aside; likeness carries over from line to line. Adds ``n_lines`` and ``n_removed``.
     Lines without a word stay, a null text stays null, and no document is dropped, even if all its lines go.
     Needs ``doc_id`` (unique longs) and ``text``; other columns stay, and any with the new names are replaced.
     """

@@ -225,12 +225,13 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 200_000) ->
     return dealt.mapInArrow(fill, schema)
 
 
-
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity: int = 2048) -> DataFrame:
     """Tokenized pieces of all documents with their sequence and place in it.
 
     Tokens are written once; only lengths are shuffled for the packing, and the places found are joined back.
     """
-    pieces = stored(tokenize(documents, vocabulary, capacity), "token-pieces")
-    places = stored(pack(pieces.select("doc_id", "piece", "length"), capacity).drop("length"), "sequence-places")
-    return join_stored(pieces, places, ["doc_id", "piece"])
+    numbered = tokenize(documents, vocabulary, capacity).withColumn("_row", F.monotonically_increasing_id())
+    pieces = stored(numbered, "token-pieces")
+    places = pack(pieces.select("doc_id", "piece", "length", "_row"), capacity).select("_row", "sequence_id", "offset")
+    placed = join_stored(pieces.drop("sequence_id", "offset"), stored(places, "sequence-places"), "_row")
+    return placed.drop("_row")

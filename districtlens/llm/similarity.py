@@ -20,7 +20,8 @@ def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
 
     Everything that shares a band is compared with two leaders of the band, so the work grows with the number
     of items and not with its square. Bands that still hold several classes choose new leaders at random and
-    compare what is not yet in the leader's class, until a round links nothing more.
+    compare what is not yet in the leader's class. A band goes on as long as the last round linked one of its
+    items.
     """
     shared = bands.groupBy("band").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
     members = stored(join_stored(bands, stored(shared.select("band"), "shared-bands"), "band"), "band-members")
@@ -52,5 +53,9 @@ def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
             break
         links = found if links is None else links.unionAll(found)
         classes = stored(connected_components(links).toDF("item", "class_id"), "classes")
+        if turn:
+            linked = stored(found.select("item").unionAll(found.select("leader")).distinct(), "linked")
+            active = join_stored(members, linked, "item", "left_semi").select("band").distinct()
+            members = stored(join_stored(members, stored(active, "active-bands"), "band", "left_semi"), "band-members")
         turn += 1
     return classes if classes is not None else members.select("item", F.col("item").alias("class_id")).limit(0)

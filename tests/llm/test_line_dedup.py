@@ -1,7 +1,6 @@
 """Fuzzy line deduplication against brute force on made-up lines."""
 
 import random
-import re
 
 from pyspark.sql import functions as F
 
@@ -9,11 +8,12 @@ from districtlens.llm.line_dedup import deduplicate_lines
 
 
 def shingles(line):
-    return {match[1] for match in re.finditer(r"(?s)(?<!\S)(?=(\S.{0,8}))", line)}
+    words = line.split(" ")
+    return {(word, after and after[:3]) for word, after in zip(words, [*words[1:], None])}
 
 
 def by_hand(texts, threshold=0.8):
-    lines = [(doc, at, " ".join(line.lower().split())) for doc, text in texts for at, line in enumerate((text or "").split("\n"))]
+    lines = [(doc, at, line.lower().strip(" \t\r")) for doc, text in texts for at, line in enumerate((text or "").split("\n"))]
     lines = [line for line in lines if line[2]]
     group = list(range(len(lines)))
     sets = [shingles(line) for _, _, line in lines]
