@@ -10,6 +10,48 @@ from pyspark.sql import functions as F
 from districtlens.llm.components import connected_components
 from districtlens.llm.tables import join_stored, stored
 
+ROUNDING = 1e-6  # keeps pairs exactly at the threshold
+
+
+def _with_class(members: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """Add ``class_id``; an item without links is a class of its own."""
+    if classes is None:
+        return members.withColumn("class_id", F.col("item"))
+    return join_stored(members, classes, "item", "left").withColumn("class_id", F.coalesce("class_id", "item"))
+
+
+def rare_element_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``leader`` < ``item`` of different classes that can be similar; no similar pair is missing.
+
+    ``sets`` has ``item``, ``class_id`` and ``own``. The elements of each set are put in one common order, those
+    found in a single class first, then from rare to frequent. Similar sets share one of their first elements, as
+    too few would be left otherwise. Where that is the first one they share, the rest of both sets after it and
+    their sizes limit how similar they can be.
+    """
+    elements = sets.select("item", "class_id", F.size("own").alias("n"), F.explode("own").alias("element"))
+    spread = elements.groupBy("element").agg(
+        F.count("*").alias("holders"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
+    )
+    across = elements.join(spread.where("low < high").select("element", "holders"), "element")
+    ordered = across.groupBy("item", "class_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("order")
+    )
+    ordered = ordered.withColumn("before", F.col("n") - F.size("order"))
+    first = F.floor((1 - threshold) * F.col("n") + ROUNDING) + 1 - F.col("before")
+    ordered = ordered.withColumn("order", F.slice("order", 1, F.greatest(first, F.lit(0)).cast("int")))
+    keys = ordered.select("item", "class_id", "n", "before", F.posexplode("order").alias("at", "key"))
+    keys = keys.select("item", "class_id", "n", (F.col("n") - F.col("before") - F.col("at")).alias("rest"), "key.element")
+    keys = stored(keys, "rare-elements")
+    a, b = keys.alias("a"), keys.alias("b")
+    least_common = threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - ROUNDING
+    possible = (
+        (F.col("a.element") == F.col("b.element"))
+        & (F.col("a.item") < F.col("b.item"))
+        & (F.col("a.class_id") != F.col("b.class_id"))
+        & (F.least("a.rest", "b.rest") >= least_common)
+    )
+    return a.join(b, possible).select(F.col("a.item").alias("leader"), F.col("b.item").alias("item"))
+
 
 def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
     """Items joined by links of Jaccard similarity ``threshold`` or more: columns ``item`` and ``class_id``.
@@ -18,10 +60,11 @@ def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     distinct elements as an array, for a table of items. Items alike to no other are left out; ``class_id`` is
     the smallest item of the class.
 
-    Everything that shares a band is compared with two leaders of the band, so the work grows with the number
-    of items and not with its square. Bands that still hold several classes choose new leaders at random and
-    compare what is not yet in the leader's class. A band goes on as long as the last round linked one of its
-    items.
+    Everything that shares a band is first compared with two leaders of the band, which joins large groups at
+    a cost that grows with the number of items and not with its square. Bands that still hold several classes
+    choose new leaders at random and compare what is not yet in the leader's class, as long as the last round
+    linked one of their items. What then shares a band but no class is settled by a join on rare elements, so
+    that every similar pair with a band in common ends in one class.
     """
     shared = bands.groupBy("band").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
     members = stored(join_stored(bands, stored(shared.select("band"), "shared-bands"), "band"), "band-members")
@@ -30,13 +73,13 @@ def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     similar = common >= threshold * (F.size("own") + F.size("other") - common)
     others = sets.select(F.col("item").alias("leader"), F.col("own").alias("other"))
 
-    links, classes, turn = None, None, 0
+    def similar_pairs(pairs: DataFrame) -> DataFrame:
+        found = pairs.distinct().join(sets, "item").join(others, "leader").where(similar).select("item", "leader")
+        return stored(found, "links")
+
+    links, classes, active, turn = None, None, members, 0
     while True:
-        if classes is None:
-            labelled = members.withColumn("class_id", F.col("item"))
-        else:
-            labelled = join_stored(members, classes, "item", "left")
-            labelled = labelled.withColumn("class_id", F.coalesce("class_id", "item"))
+        labelled = _with_class(active, classes)
         order = F.xxhash64("item", "band", F.lit(turn)) if turn else F.col("item")
         candidate = F.struct(order.alias("order"), F.col("item").alias("leader"), F.col("class_id").alias("leads"))
         leaders = labelled.groupBy("band").agg(
@@ -46,16 +89,27 @@ def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
         )
         leaders = leaders.where("low < high").select("band", F.inline("leaders")).drop("order")
         pairs = labelled.join(leaders, "band").where("class_id != leads")
-        pairs = pairs.select(F.least("item", "leader").alias("leader"), F.greatest("item", "leader").alias("item"))
-        found = pairs.distinct().join(sets, "item").join(others, "leader").where(similar).select("item", "leader")
-        found = stored(found, "links")
+        found = similar_pairs(pairs.select(F.least("item", "leader").alias("leader"), F.greatest("item", "leader").alias("item")))
         if found.isEmpty():
             break
         links = found if links is None else links.unionAll(found)
         classes = stored(connected_components(links).toDF("item", "class_id"), "classes")
         if turn:
             linked = stored(found.select("item").unionAll(found.select("leader")).distinct(), "linked")
-            active = join_stored(members, linked, "item", "left_semi").select("band").distinct()
-            members = stored(join_stored(members, stored(active, "active-bands"), "band", "left_semi"), "band-members")
+            going = join_stored(active, linked, "item", "left_semi").select("band").distinct()
+            active = stored(join_stored(active, stored(going, "active-bands"), "band", "left_semi"), "band-members")
         turn += 1
+
+    labelled = _with_class(members, classes)
+    # The first two leaders have met everything in a band of three.
+    unsettled = labelled.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
+    )
+    unsettled = stored(unsettled.where("n > 3 AND low < high").select("band"), "unsettled-bands")
+    rest = stored(join_stored(labelled, unsettled, "band", "left_semi").select("item", "class_id").distinct(), "unsettled")
+    if not rest.isEmpty():
+        found = similar_pairs(rare_element_pairs(join_stored(sets, rest, "item"), threshold))
+        if not found.isEmpty():
+            links = found if links is None else links.unionAll(found)
+            classes = stored(connected_components(links).toDF("item", "class_id"), "classes")
     return classes if classes is not None else members.select("item", F.col("item").alias("class_id")).limit(0)

@@ -78,3 +78,20 @@ def test_classes_are_those_of_brute_force(spark):
     found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicates(documents).collect()}
     assert [found[i] for i in range(len(texts))] == classes
     assert dart_minhash.near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_close_pairs_in_a_crowd_with_the_same_passage(spark):
+    """Thousands of made-up letters hold one passage; only in a few does it make up nearly the whole text."""
+    rng = random.Random(5)
+    passage = " ".join(f"p{i}" for i in range(150))
+    texts = [f"{passage} " + " ".join(f"w{rng.randrange(10**9)}" for _ in range(80)) for _ in range(3000)]
+    close = {700: 700, 1500: 700, 2300: 700}
+    for i in close:
+        texts[i] = f"{passage} " + " ".join(f"w{rng.randrange(10**9)}" for _ in range(12))
+    edited = texts[900].split()
+    edited[200] = "other"
+    texts[1900] = " ".join(edited)
+    close |= {1900: 900}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicates(documents).collect()}
+    assert found == {i: close.get(i, i) for i in range(len(texts))}
