@@ -15,19 +15,19 @@ from districtlens.llm.similarity import similar_classes
 from districtlens.llm.tables import join_stored, stored
 
 BANDS, ROWS = 10, 4
-REACH = 3
+SHINGLE = 5
 
 
 def shingles(line: Column) -> Column:
-    """Hashes of the character shingles of a line.
+    """Hashes of every run of five characters of a line; a shorter line is one run."""
 
-    A shingle runs from the start of each word to the third letter of the next, so the order of words counts.
-    """
-
-    def hashed(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1).substr(1, REACH)))
+    def hashed(characters: Column) -> Column:
+        starts = F.slice(characters, 1, F.greatest(F.size(characters) - (SHINGLE - 1), F.lit(1)))
+        return F.transform(
+            starts, lambda first, i: F.xxhash64(first, *(F.get(characters, i + k) for k in range(1, SHINGLE)))
+        )
 
-    return bind(F.split(line, " "), hashed)
+    return bind(F.split(line, ""), hashed)
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
@@ -40,9 +40,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
     # Exploding a finished column lets Spark compile the rest of the stage into one loop.
     hashed = distinct.select("key", shingles(F.col("line")).alias("own")).select("key", F.explode("own").alias("h"))
     least = [F.min(F.xxhash64("h", F.lit(i))).alias(f"c{i}") for i in range(BANDS * ROWS)]
-    signed = hashed.groupBy("key").agg(F.count("*").alias("n"), *least)
-    # Sets of which the larger has under four shingles reach 0.8 only when they are equal.
-    signed = signed.where("n >= 4")
+    signed = hashed.groupBy("key").agg(*least)
     keys = [F.xxhash64(F.lit(band), *(f"c{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)]
     stored_keys = stored(signed.select(F.col("key").alias("item"), F.array(*keys).alias("bands")), "line-bands")
     return stored_keys.select("item", F.explode("bands").alias("band"))

@@ -8,8 +8,7 @@ from districtlens.llm.line_dedup import deduplicate_lines
 
 
 def shingles(line):
-    words = line.split(" ")
-    return {(word, after and after[:3]) for word, after in zip(words, [*words[1:], None])}
+    return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
 
 
 def by_hand(texts, threshold=0.8):
@@ -48,3 +47,13 @@ def test_same_as_brute_force(spark):
     assert {doc: row.text for doc, row in found.items()} == by_hand(texts)
     assert found[93].n_removed == found[93].n_lines == 1 and found[90].n_lines == 0
     assert deduplicate_lines(documents.limit(0)).count() == 0
+
+
+def test_short_lines_and_scripts_without_blanks(spark):
+    """Made-up notices that differ by one character."""
+    lines = ["All rights reserved 2019", "all rights reserved 2018", "Read more about us", "Read more about us!", "Read on"]
+    lines += ["本网站的所有内容均受版权保护未经许可不得转载", "本网站的所有内容均受版权保护未经许可不得转载。", "今天天气很好", "-----", "-------"]
+    texts = list(enumerate(lines))
+    found = {r.doc_id: r.text for r in deduplicate_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == by_hand(texts)
+    assert {doc for doc, text in found.items() if not text} == {1, 3, 6, 9}
