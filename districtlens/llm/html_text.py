@@ -20,16 +20,28 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is no page text, whatever stands in it.
-RAW = "script|style|title|textarea|noscript|template|iframe|svg|object|math"
+# Elements that browsers read as raw text, up to the end of the page if they aren't closed.
+RAW = "script|style|title|textarea|noscript|iframe"
+# Elements with markup that isn't shown. Without an end tag they hide nothing.
+HIDDEN = "template|annotation-xml|annotation"
+# Page elements that can't stand in a drawing, so that an unclosed one ends before them.
+PAGE = (
+    "html|body|article|main|section|header|footer|nav|aside|div|p|h[1-6]|ul|ol|li|dl|dt|dd|table|thead|tbody|tfoot|tr|td|th"
+    "|blockquote|pre|figure|figcaption|form|button|label|span|b|i|em|strong|code|small|sub|sup|u|br|hr|img"
+)
+ATTRIBUTES = r"(?:[^>\"'/]++|\"[^\"]*\"|'[^']*'|/(?!>))*+"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:.*?</\1\s*>|.*\Z)|<[!?][^>]*(?:>|\Z)"
+    rf"|<(?:{HIDDEN})(?=[\s>]){ATTRIBUTES}>.*?</(?:{HIDDEN})\s*>"
+    rf"|<svg(?=[\s/>]){ATTRIBUTES}(?:/>|>(?:[^<]++|<(?!/svg\b|/?(?:{PAGE})[\s/>]))*+(?:</svg\s*>)?)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "small span strike strong sub sup time tt u var wbr "
+    "math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle "
+    "mpadded mphantom mtable mtr mtd".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 OPTIONAL_END = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3 h4 h5 h6".split())

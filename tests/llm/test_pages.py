@@ -29,6 +29,25 @@ def test_pages_without_article_element():
     assert html_text.main_text(f"<ul>{links}</ul><div>{body}</div>", tree).startswith("A long paragraph")
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<svg class="search" viewBox="0 0 9 9"/>', ""),
+        ('<svg class="search"><title/><path d="M0 0"/><text>Label</text></svg>', ""),
+        ('<svg class="search"><path d="M0 0">', ""),
+        ("<math/>", ""),
+        ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math>", "x=2"),
+        ('<object data="film.swf">', ""),
+        ("<template>", ""),
+        ("<template><p>Hidden</p></template>", ""),
+    ],
+)
+def test_text_after_embedded_elements(part, text):
+    page = f"<article><p>The river rises here. {part}</p><p>It ends in the sea.</p><svg></svg><p>So it goes.</p></article>"
+    wanted = " ".join(f"The river rises here. {text} It ends in the sea. So it goes.".split())
+    assert html_text.main_text(page, html_text.train_block_tree()) == wanted
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule, verdict",
     [
