@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from districtlens.llm import (
@@ -14,8 +14,10 @@ from districtlens.llm import (
     line_dedup,
     packing,
     quality_rules,
+    simhash,
     suffix_dedup,
     url_filter,
+    whitening,
 )
 
 
@@ -101,3 +103,39 @@ def unrepeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that earlier documents hold already."""
     return chunk_dedup.deduplicate_chunks(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding along the main components, uncorrelated and with variance one.
+
+    Entries are rounded down to multiples of 1/64 and moved by a million, which makes them whole and positive.
+    """
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+
+    def finite(entry: Column) -> Column:
+        return F.coalesce(F.abs(entry) < float("inf"), F.lit(False))
+
+    rounded = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 64) + 1_000_000)
+    whole = embeddings.where(F.forall("embedding", finite)).select("vec_id", rounded.alias("x"))
+    return whitening.whiten(whole).select(
+        "vec_id",
+        F.posexplode("whitened").alias("at", "whitened"),
+        "n",
+        "deviation",
+        "explained",
+        "identity_error",
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        "whitened",
+        F.get("explained", "at").alias("explained"),
+        "identity_error",
+    )

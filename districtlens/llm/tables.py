@@ -28,3 +28,15 @@ def join_stored(large: DataFrame, small: DataFrame, on: str | list[str], how: st
     kinds = [F.size(name) if kind.startswith("array") else F.lit(1) for name, kind in small.dtypes]
     values = small.agg(F.sum(sum(kinds, F.lit(0)).cast("long"))).first()[0] or 0
     return large.join(F.broadcast(small) if values <= BROADCAST_VALUES else small, on, how)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: list[str], size: str) -> DataFrame:
+    """Join ``rows`` with the stored table of their ``groups``, however many of them one group holds.
+
+    ``groups`` has a row per value of the columns ``on`` and counts its rows in ``size``. Groups with over a
+    thousandth of all rows, fewer than a thousand, are sent to all executors, so that none lands in one task.
+    """
+    share = (groups.agg(F.sum(size)).first()[0] or 0) / 1000
+    large = F.broadcast(groups.where(F.col(size) > share))
+    others = rows.join(large.select(*on), on, "left_anti").join(groups.where(F.col(size) <= share), on)
+    return rows.join(large, on).unionByName(others)
