@@ -13,6 +13,7 @@ from districtlens.llm import (
     language_id,
     line_dedup,
     packing,
+    phrases,
     quality_rules,
     simhash,
     suffix_dedup,
@@ -139,3 +140,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get("explained", "at").alias("explained"),
         "identity_error",
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand strongest collocations of every language among phrases of two to five words."""
+    return phrases.collocations(_table(spark, folder, "documents").select("text", "lang"))
