@@ -6,6 +6,8 @@ whole-stage codegen and never throw under ANSI mode: bad text becomes null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, TimestampNTZType
@@ -58,16 +60,21 @@ def parse_int32(c: Column | str) -> Column:
     return parse_integer(c, IntegerType())
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(c: Column | str, formats: Sequence[str] = ()) -> Column:
     """Text to a timestamp (no zone) at midnight of the given date.
 
     The text is trimmed of spaces and tabs; `yyyy-MM-dd`, optionally followed
-    by a space or `T` and a time of day, gives that date. Anything else
-    (`MM/dd/yyyy`, `unknown`, `0000-00-00`, empty) is null.
+    by a space or `T` and a time of day, gives that date. Where it doesn't, the
+    further `formats` are tried in order: datetime patterns of a fixed width
+    such as `MM/dd/yyyy`, which the whole text must match. Anything else
+    (`unknown`, `0000-00-00`, empty) is null.
     """
     s = strip_blanks(c)
     day = F.substring(s, 1, 10).try_cast(DateType())
-    return F.when(s.rlike(ISO_DATE_PREFIX), day.cast(TimestampNTZType()))
+    dates = [F.when(s.rlike(ISO_DATE_PREFIX), day)]
+    for pattern in formats:
+        dates.append(F.when(F.length(s) == len(pattern), F.try_to_timestamp(s, F.lit(pattern)).cast(DateType())))
+    return F.coalesce(*dates).cast(TimestampNTZType())
 
 
 def null_non_finite(c: Column | str) -> Column:

@@ -33,6 +33,11 @@ def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.na.drop(how="any", subset=list(columns))
 
 
+def first_failed(rules: Sequence[tuple[str, Column]]) -> Column:
+    """Name of the first rule that a row doesn't meet, null if it meets all; an unknown result counts as not met."""
+    return F.coalesce(*(F.when(~F.coalesce(met, F.lit(False)), F.lit(name)) for name, met in rules))
+
+
 def within_box(lat: Column, lon: Column, lat_range: tuple[float, float], lon_range: tuple[float, float]) -> Column:
     """Inclusive bounding-box test; nulls fail."""
     return lat.between(*lat_range) & lon.between(*lon_range)

@@ -1,4 +1,4 @@
-"""Model matrix, stratified splits, class weights, evaluation and MLlib classifiers.
+"""Model matrix, stratified splits, class weights, evaluation and random forests.
 
 Splits are seeded by a hash of each row's key, so they do not depend on how
 the table is partitioned or ordered. Metrics are aggregations (conditional
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -101,10 +101,10 @@ def with_class_weights(df: DataFrame, label: str, weight_col: str = "_weight") -
     return df.join(F.broadcast(w), label)
 
 
-def classification_metrics(df: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """Accuracy and class-1 precision, recall and F1 (0 on a zero denominator), with the row count."""
+def classification_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """Accuracy and class-1 precision, recall and F1 (0 on a zero denominator), with the row count, for each group."""
     a, p = F.col(actual), F.col(predicted)
-    counts = df.agg(
+    counts = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(a == p).alias("eq"),
         F.count_if((a == 1) & (p == 1)).alias("tp"),
@@ -116,6 +116,7 @@ def classification_metrics(df: DataFrame, actual: str, predicted: str) -> DataFr
         return F.when(den > 0, num / den).otherwise(F.lit(0.0))
 
     return counts.select(
+        *by,
         ratio(F.col("eq"), F.col("n")).alias("accuracy"),
         ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
@@ -124,8 +125,10 @@ def classification_metrics(df: DataFrame, actual: str, predicted: str) -> DataFr
     )
 
 
-def prefix_sum_before(df: DataFrame, order_col: str, value_col: str, out: str, buckets: int = 64) -> DataFrame:
-    """Add the sum of `value_col` over all rows with a smaller `order_col` (distinct values assumed).
+def prefix_sum_before(
+    df: DataFrame, order_col: str, value_col: str, out: str, buckets: int = 64, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of `value_col` over all rows of a group with a smaller `order_col` (distinct values assumed).
 
     Rows are cut into ranges of `order_col` that hold about as many rows each,
     however close their values lie; a window inside each range gives the local
@@ -136,31 +139,32 @@ def prefix_sum_before(df: DataFrame, order_col: str, value_col: str, out: str, b
     bounds = df.agg(F.percentile_approx(order_col, shares, 100 * buckets).alias("_bounds"))
     below = F.size(F.filter("_bounds", lambda bound: bound < F.col(order_col)))
     ranged = df.crossJoin(F.broadcast(bounds)).withColumn("_range", below.cast("long")).drop("_bounds")
-    local = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(*by, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     with_local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local), F.lit(0)))
-    totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_t"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, "_range").agg(F.sum(value_col).alias("_t"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
-    joined = with_local.join(F.broadcast(offsets), "_range")
+    joined = with_local.join(F.broadcast(offsets), [*by, "_range"])
     return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_range", "_local", "_offset")
 
 
-def roc_auc(df: DataFrame, actual: str, score: str) -> DataFrame:
-    """Exact ROC area (ties count one half): rank sum over distinct scores; null when a class is absent.
+def roc_auc(df: DataFrame, actual: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Exact ROC area of each group (ties count one half): rank sum over distinct scores; null when a class is absent.
 
     Rows are first reduced to one row per distinct score with its positive and
     negative counts; only that reduced table is ordered, range by range.
     """
-    per_score = df.where(F.col(score).isNotNull()).groupBy(score).agg(
+    per_score = df.where(F.col(score).isNotNull()).groupBy(*by, score).agg(
         F.count_if(F.col(actual) == 1).alias("_pos"), F.count_if(F.col(actual) != 1).alias("_neg")
     )
-    cum = prefix_sum_before(per_score, score, "_neg", "_neg_below")
-    agg = cum.agg(
+    cum = prefix_sum_before(per_score, score, "_neg", "_neg_below", by=by)
+    agg = cum.groupBy(*by).agg(
         F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_u"),
         F.sum("_pos").alias("n_pos"),
         F.sum("_neg").alias("n_neg"),
     )
     return agg.select(
+        *by,
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_u") / (F.col("n_pos") * F.col("n_neg"))).alias("roc_auc"),
         F.coalesce(F.col("n_pos"), F.lit(0)).cast(LongType()).alias("n_pos"),
         F.coalesce(F.col("n_neg"), F.lit(0)).cast(LongType()).alias("n_neg"),
@@ -178,85 +182,33 @@ def confusion_matrix(spark: SparkSession, df: DataFrame, actual: str, predicted:
     )
 
 
-# ---------------------------------------------------------------- models
-
+# ---------------------------------------------------------------- random forest
 
-def standardize_with(train: DataFrame, others: list[DataFrame], features: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
-    """Scale features with the training rows' means and population deviations (constant -> 0)."""
-    stats = train.agg(*[F.avg(c).alias(f"_m_{c}") for c in features], *[F.stddev_pop(c).alias(f"_s_{c}") for c in features])
 
-    def apply(df: DataFrame) -> DataFrame:
-        j = df.crossJoin(F.broadcast(stats))
-        scaled = [
-            F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}")).otherwise(F.lit(0.0)).alias(c)
-            for c in features
-        ]
-        return j.select(*[c for c in df.columns if c not in features], *scaled)
+def _assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep").transform(df)
 
-    return apply(train), [apply(o) for o in others]
 
+def fit_forest(train: DataFrame, features: Sequence[str], label: str, seed: int = 42) -> RandomForestClassificationModel:
+    """Class-weighted forest of 300 bootstrap trees: square-root feature share per split, Gini, at least 3 rows a leaf.
 
-def fit_and_score(
-    model_name: str,
-    train: DataFrame,
-    test: DataFrame,
-    features: Sequence[str],
-    label: str,
-    seed: int = 42,
-) -> DataFrame:
-    """Fit one of the three models on `train` and return `test` with `probability` and `prediction`.
-
-    * Logistic Regression: features scaled on the training rows, class-weighted
-      log-loss with an L2 penalty of inverse strength C = 1 (MLlib's
-      `regParam` = 1 / sum of weights), up to 1,000 iterations.
-    * Random Forest: 300 bootstrap trees, square-root feature share per split,
-      Gini, depth up to MLlib's limit of 30, at least 3 rows per leaf, class-weighted.
-    * Gradient Boosting: 300 rounds of depth-3 trees, rate 0.05, 80% of rows and
-      of features per round, unweighted.
+    Trees grow to MLlib's limit of 30 levels.
     """
-    features = list(features)
-    if model_name == "Logistic Regression":
-        train, (test,) = standardize_with(train, [test], features)
-    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")
-    tr = assembler.transform(train)
-    te = assembler.transform(test)
-    if model_name == "Logistic Regression":
-        tr = with_class_weights(tr, label)
-        total_w = tr.agg(F.sum("_weight")).first()[0]
-        est = LogisticRegression(
-            featuresCol="_features", labelCol=label, weightCol="_weight", maxIter=1000, regParam=1.0 / total_w,
-            elasticNetParam=0.0, standardization=False, tol=1e-8,
-        )
-    elif model_name == "Random Forest":
-        tr = with_class_weights(tr, label)
-        est = RandomForestClassifier(
-            featuresCol="_features", labelCol=label, weightCol="_weight", numTrees=300, maxDepth=30,
-            minInstancesPerNode=3, featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed,
-        )
-    elif model_name == "Gradient Boosting":
-        est = GBTClassifier(
-            featuresCol="_features", labelCol=label, maxIter=300, stepSize=0.05, maxDepth=3, subsamplingRate=0.8,
-            featureSubsetStrategy="0.8", lossType="logistic", seed=seed,
-        )
-    else:
-        raise ValueError(f"unknown model {model_name!r}")
-    model = est.fit(tr.withColumn(label, F.col(label).cast(DoubleType())))
-    scored = model.transform(te)
-    return scored.select(
-        *[c for c in test.columns if c not in features],
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast(IntegerType()).alias("prediction"),
-    )
+    weighted = with_class_weights(_assembled(train, features), label)
+    return RandomForestClassifier(
+        featuresCol="_features", labelCol=label, weightCol="_weight", numTrees=300, maxDepth=30,
+        minInstancesPerNode=3, featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed,
+    ).fit(weighted.withColumn(label, F.col(label).cast(DoubleType())))
+
+
+def forest_scores(model: RandomForestClassificationModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`df` without its features, with the `probability` of class 1."""
+    scored = model.transform(_assembled(df, features))
+    return scored.select(*[c for c in df.columns if c not in features], vector_to_array("probability")[1].alias("probability"))
 
 
 def forest_importances(df: DataFrame, features: Sequence[str], label: str, seed: int = 42) -> list[tuple[str, float]]:
     """Impurity importances of the class-weighted forest fitted on all rows, normalised to sum to 1."""
-    features = list(features)
-    tr = with_class_weights(VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep").transform(df), label)
-    model = RandomForestClassifier(
-        featuresCol="_features", labelCol=label, weightCol="_weight", numTrees=300, maxDepth=30,
-        minInstancesPerNode=3, featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, seed=seed,
-    ).fit(tr.withColumn(label, F.col(label).cast(DoubleType())))
-    imp = model.featureImportances.toArray()
+    imp = fit_forest(df, features, label, seed).featureImportances.toArray()
     total = float(sum(imp))
     return [(f, (float(v) / total) if total > 0 else 0.0) for f, v in zip(features, imp)]

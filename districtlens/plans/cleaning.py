@@ -8,6 +8,8 @@ are the deduplication of permits and the global quantile passes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
@@ -54,12 +56,12 @@ SALES_NUMERIC = ["land_square_feet", "gross_square_feet", "year_built", "sale_pr
 # ---------------------------------------------------------------- extracts
 
 
-def permit_extract_rows(raw: DataFrame, city: CityConfig = DEFAULT_CITY) -> DataFrame:
+def permit_extract_rows(raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_formats: Sequence[str] = ()) -> DataFrame:
     """Filings of the requested types filed on or after the cut-off; raw text kept.
 
     The type test is exact, so it is pushed into the Parquet scan.
     """
-    filed = parse_date("filing_date")
+    filed = parse_date("filing_date", date_formats)
     return raw.where(
         F.col("permit_type").isin(*city.permit_types) & (filed >= F.lit(city.permit_cutoff).cast("timestamp_ntz"))
     )
@@ -91,10 +93,10 @@ def extract_sales(raw: DataFrame, limit: int = 200_000) -> DataFrame:
 # ---------------------------------------------------------------- permits
 
 
-def permits_with_borough(raw: DataFrame, city: CityConfig = DEFAULT_CITY) -> DataFrame:
+def permits_with_borough(raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_formats: Sequence[str] = ()) -> DataFrame:
     """Extract rows (no cap) with a non-null borough, typed and derived, before deduplication."""
-    rows = permit_extract_rows(raw, city).where(F.col("borough").isNotNull())
-    filing = parse_date("filing_date")
+    rows = permit_extract_rows(raw, city, date_formats).where(F.col("borough").isNotNull())
+    filing = parse_date("filing_date", date_formats)
     issuance = parse_date("issuance_date")
     lag = F.datediff(issuance, filing).cast(LongType())
     return rows.select(
@@ -116,15 +118,16 @@ def permits_with_borough(raw: DataFrame, city: CityConfig = DEFAULT_CITY) -> Dat
     )
 
 
-def clean_permits(raw: DataFrame, city: CityConfig = DEFAULT_CITY) -> DataFrame:
+def clean_permits(raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_formats: Sequence[str] = ()) -> DataFrame:
     """Clean permit filings.
 
     Parse dates, drop rows without borough, normalise boroughs, derive year,
     month, approval lag and new-building flag, and keep one row per
     (bin, filing_date, permit_type) -- the lowest record id. Redelivered copies
     of a record are identical, so the same aggregation removes them.
+    `date_formats` are further formats of the filing date.
     """
-    typed = permits_with_borough(raw, city)
+    typed = permits_with_borough(raw, city, date_formats)
     return dedup_keep_first(typed, ["bin", "filing_date", "permit_type"], "record_id")
 
 

@@ -9,6 +9,7 @@ writes its stages once under a fresh run folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from districtlens.functions.parsing import parse_date, parse_int32, parse_intege
 from districtlens.operators import profiling
 from districtlens.operators.panel import monthly_counts
 from districtlens.operators import modeling as modeling_ops
-from districtlens.plans import cleaning, exploration, modeling, panels, parcels, reports, transit
+from districtlens.plans import cleaning, exploration, modeling, panels, parcels, quarantine, reports, transit
 from districtlens.plans.stages import DistrictPipeline
 from districtlens.session import new_run_dir
 from districtlens.sources.readers import read_csv_stage, read_raw, write_csv_stage, write_stage
@@ -354,6 +355,19 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return permits.unionByName(lots).unionByName(stops).unionByName(sales)
 
 
+@published
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row that cleaning drops, with the rule that dropped it, to be repaired and loaded again."""
+    return quarantine.rejected_records(*(_raw(spark, data_dir, name) for name in RAW))
+
+
+def permit_date_recovery(spark: SparkSession, data_dir: str, formats: Sequence[str] = ("MM/dd/yyyy",)) -> DataFrame:
+    """What further date formats add to each district's yearly permits, and which labels they change."""
+    raw = _raw(spark, data_dir, "permit_filings")
+    default, recovered = (panels.permit_counts(cleaning.clean_permits(raw, date_formats=more)) for more in ((), formats))
+    return panels.panel_comparison(default, recovered)
+
+
 def cleaning_flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and shares of the derived flags."""
     pipe = DistrictPipeline(spark, data_dir)
@@ -443,19 +457,19 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.holdout_table(spark, _features(spark, data_dir), ["Logistic Regression"])
+    return modeling.holdout_table(_features(spark, data_dir), ["Logistic Regression"])
 
 
 def forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.holdout_table(spark, _features(spark, data_dir), ["Random Forest"])
+    return modeling.holdout_table(_features(spark, data_dir), ["Random Forest"])
 
 
 def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.holdout_table(spark, _features(spark, data_dir), ["Gradient Boosting"])
+    return modeling.holdout_table(_features(spark, data_dir), ["Gradient Boosting"])
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return modeling.cross_validate(spark, _features(spark, data_dir))
+    return modeling.cross_validate(_features(spark, data_dir))
 
 
 @published
@@ -464,19 +478,29 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.written("feature_importance", modeling.feature_importance(spark, pipe.feature_table))
 
 
+def next_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which districts will be in the top quartile next year, with the latest known year forecast as a check."""
+    return modeling.next_year_forecast(_features(spark, data_dir))
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the development model loses without each feature."""
+    return modeling.feature_ablation(_features(spark, data_dir))
+
+
 def score_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.score_districts(_features(spark, data_dir))
 
 
-@published
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling step end to end; the comparison and importances are written under a run folder."""
-    return modeling.model_comparison(spark, _features(spark, data_dir), new_run_dir(spark, "modelling"))
+    """The modelling step end to end, best model first; its tables are written under a run folder and published."""
+    compared = modeling.model_comparison(spark, _features(spark, data_dir), new_run_dir(spark, "modelling"))
+    return modeling.best_first(publish(compared, "model_comparison"))
 
 
 def model_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kind of error each trained model makes, on both feature sets."""
-    return modeling.confusion_matrices(spark, _features(spark, data_dir))
+    return modeling.confusion_matrices(_features(spark, data_dir))
 
 
 # ---------------------------------------------------------------- districts, classes and vacant land

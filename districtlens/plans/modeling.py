@@ -3,8 +3,8 @@
 Rows are dealt out by a hash of their key over a set number of partitions, sorted
 and cached before fitting; every fit then sees the same rows in the same order and
 a seed gives the same model.
-Independent fits (folds, models, feature sets) run on threads as concurrent
-Spark jobs.
+All logistic and boosted fits share their Spark jobs; forests run on threads as
+concurrent jobs.
 """
 
 from __future__ import annotations
@@ -15,16 +15,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType
 
 from districtlens.operators import modeling as m
 from districtlens.operators.cleaning import impute_median
+from districtlens.operators.joint_fits import Fit, boosted_trees, held_out_scores, logistic_regressions, prepare
 from districtlens.plans.features import clear_non_finite
+from districtlens.session import cut_lineage
 from districtlens.sources.readers import write_stage
 
 KEY = ["borough", "community_board", "permit_year"]
 LABEL = "high_development"
-MODEL_PARTITIONS = 4
+MODEL_PARTITIONS = 2
 NUMERIC_FEATURES = [
     "total_permits", "new_buildings", "major_alterations", "avg_approval_lag", "permit_growth_yoy", "permits_3yr_avg",
     "avg_lot_area", "avg_bldg_area", "avg_floors", "avg_building_age", "pct_vacant", "avg_assessed_value",
@@ -35,10 +37,12 @@ LEAKY = ["total_permits", "new_buildings", "major_alterations", "permits_3yr_avg
 MODELS = ["Logistic Regression", "Random Forest", "Gradient Boosting"]
 ALL = "All Features"
 NO_LEAKAGE = "No Leakage Features"
-METRIC_SCHEMA = StructType(
-    [StructField("feature_set", StringType()), StructField("model", StringType())]
-    + [StructField(c, DoubleType()) for c in ("accuracy", "precision", "recall", "f1", "roc_auc")]
-)
+HOLDOUT = "hold-out"
+METRICS = ["feature_set", "model", "accuracy", "precision", "recall", "f1", "roc_auc"]
+JOINT = {
+    "Logistic Regression": lambda task, seed: logistic_regressions(task),
+    "Gradient Boosting": lambda task, seed: boosted_trees(task, seed=seed),
+}
 
 
 def model_features(features: DataFrame) -> DataFrame:
@@ -76,102 +80,97 @@ def prepared(features: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
     return table, sets
 
 
-def _metrics_row(scored: DataFrame) -> dict:
-    cls = m.classification_metrics(scored, LABEL, "prediction").first()
-    auc = m.roc_auc(scored, LABEL, "probability").first()
-    return {"accuracy": cls["accuracy"], "precision": cls["precision"], "recall": cls["recall"], "f1": cls["f1"], "roc_auc": auc["roc_auc"]}
-
-
-def holdout_split(table: DataFrame, seed: int = 42) -> DataFrame:
-    """The seeded hold-out split of the model table, computed once and cached for every fit."""
-    split = spread(m.stratified_holdout(table, KEY, LABEL, seed=seed))
+def with_splits(table: DataFrame, n_folds: int = 5, seed: int = 42) -> DataFrame:
+    """Add the seeded hold-out mark `is_test` and the cross-validation `fold`, computed once for every fit."""
+    split = m.stratified_folds(m.stratified_holdout(table, KEY, LABEL, seed=seed), KEY, LABEL, n_folds, seed)
+    split = spread(split)
     split.count()
     return split
 
 
-def holdout_scores(split: DataFrame, features: list[str], model: str, seed: int = 42) -> DataFrame:
-    train = split.where(F.col("is_test") == 0).drop("is_test")
-    test = split.where(F.col("is_test") == 1).drop("is_test")
-    return m.fit_and_score(model, train, test, features, LABEL, seed=seed)
+def holdout_fits(sets: dict[str, list[str]]) -> dict[tuple[str, str], Fit]:
+    """A fit on the training rows of the hold-out split for each feature set."""
+    return {(name, HOLDOUT): Fit(tuple(features), F.col("is_test") == 0) for name, features in sets.items()}
 
 
-def holdout_runs(table: DataFrame, sets: dict[str, list[str]], models: list[str], seed: int = 42) -> dict[tuple[str, str], DataFrame]:
-    """Fit every (feature set, model) on the hold-out split; return the cached test predictions."""
-    jobs = [(fs, model) for fs in (ALL, NO_LEAKAGE) for model in models]
-    split = holdout_split(table, seed)
+def fold_fits(sets: dict[str, list[str]], n_folds: int = 5) -> dict[tuple[str, str], Fit]:
+    """A fit for each feature set and fold, on the rows of the other folds."""
+    return {(name, f"fold {k}"): Fit(tuple(features), F.col("fold") != k) for name, features in sets.items() for k in range(n_folds)}
 
-    def run(job):
-        fs, model = job
-        scored = holdout_scores(split, sets[fs], model, seed).cache()
-        scored.count()
-        return job, scored
 
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        return dict(pool.map(run, jobs))
+def held_out_rows(split: DataFrame, fits: dict[tuple[str, str], Fit], models: list[str], seed: int = 42) -> DataFrame:
+    """Class-1 probability and prediction of every model for the rows that each fit did not learn from.
 
-
-def metrics_table(spark: SparkSession, runs: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    rows = []
-    for (fs, model), scored in runs.items():
-        r = _metrics_row(scored)
-        rows.append((fs, model, r["accuracy"], r["precision"], r["recall"], r["f1"], r["roc_auc"]))
-    return spark.createDataFrame(rows, METRIC_SCHEMA)
+    `fits` are named by feature set and part of the data. Forests are fitted one by one on threads, while the
+    other two models are fitted for all parts at once.
+    """
+    spark = split.sparkSession
+    names = spark.createDataFrame([(k, *name) for k, name in enumerate(fits)], "fit int, feature_set string, part string")
+
+    def forest(job: tuple[int, Fit]) -> DataFrame:
+        k, fit = job
+        model = m.fit_forest(split.where(fit.train), fit.features, LABEL, seed)
+        scores = m.forest_scores(model, split.where(~fit.train).select(LABEL, *fit.features), fit.features)
+        return scores.select(F.lit(k).alias("fit"), F.lit("Random Forest").alias("model"), LABEL, "probability")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        forests = pool.map(forest, enumerate(fits.values())) if "Random Forest" in models else []
+        joint = [name for name in models if name in JOINT]
+        task = prepare(split, KEY, LABEL, list(fits.values())) if joint else None
+        parts = [
+            held_out_scores(task, JOINT[name](task, seed)).select("fit", F.lit(name).alias("model"), LABEL, "probability")
+            for name in joint
+        ]
+        parts += forests
+    scored = reduce(DataFrame.unionAll, parts).join(F.broadcast(names), "fit").drop("fit")
+    return cut_lineage(scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0)))
+
+
+def part_metrics(scored: DataFrame) -> DataFrame:
+    """Metrics of every model, feature set and part of the data."""
+    by = ["feature_set", "model", "part"]
+    areas = m.roc_auc(scored, LABEL, "probability", by).select(*by, "roc_auc")
+    return m.classification_metrics(scored, LABEL, "prediction", by).drop("n_rows").join(areas, by, "left")
+
+
+def holdout_metrics(scored: DataFrame) -> DataFrame:
+    return part_metrics(scored.where(F.col("part") == HOLDOUT)).select(*METRICS)
+
+
+def fold_metrics(scored: DataFrame) -> DataFrame:
+    """Mean and population standard deviation of the ROC areas over the folds."""
+    return part_metrics(scored.where(F.col("part") != HOLDOUT)).groupBy("feature_set", "model").agg(
+        F.avg("roc_auc").alias("cv_roc_auc_mean"), F.stddev_pop("roc_auc").alias("cv_roc_auc_std")
+    )
 
 
-def holdout_table(spark: SparkSession, features: DataFrame, models: list[str], seed: int = 42) -> DataFrame:
+def holdout_table(features: DataFrame, models: list[str], seed: int = 42) -> DataFrame:
     """Hold-out metrics of the given models on both feature sets."""
     table, sets = prepared(features)
-    return metrics_table(spark, holdout_runs(table, sets, models, seed))
-
+    return holdout_metrics(held_out_rows(with_splits(table, seed=seed), holdout_fits(sets), models, seed))
 
-def confusion_matrices(spark: SparkSession, features: DataFrame, seed: int = 42) -> DataFrame:
-    """Hold-out counts by actual and predicted class for every model on both feature sets."""
-    table, sets = prepared(features)
-    return matrices_of(spark, holdout_runs(table, sets, MODELS, seed))
 
+def matrices_of(scored: DataFrame) -> DataFrame:
+    """Confusion matrix of every model and feature set on the hold-out rows, four rows each."""
+    by = ["feature_set", "model"]
+    rows = scored.where(F.col("part") == HOLDOUT)
+    cells = rows.select(*by).distinct().select(
+        "*", F.explode(F.array(F.lit(0), F.lit(1))).alias("actual")
+    ).select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("predicted"))
+    counts = rows.groupBy(*by, F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted")).agg(F.count("*").alias("n_rows"))
+    return cells.join(counts, [*by, "actual", "predicted"], "left").fillna(0, ["n_rows"])
 
-def matrices_of(spark: SparkSession, runs: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    """Confusion matrix of every run, four rows each."""
-    parts = [
-        m.confusion_matrix(spark, scored, LABEL, "prediction").select(
-            F.lit(fs).alias("feature_set"), F.lit(model).alias("model"), "actual", "predicted", "n_rows"
-        )
-        for (fs, model), scored in runs.items()
-    ]
-    return reduce(DataFrame.unionAll, parts)
 
+def confusion_matrices(features: DataFrame, seed: int = 42) -> DataFrame:
+    """Hold-out counts by actual and predicted class for every model on both feature sets."""
+    table, sets = prepared(features)
+    return matrices_of(held_out_rows(with_splits(table, seed=seed), holdout_fits(sets), MODELS, seed))
 
-def cross_validate(
-    spark: SparkSession,
-    features: DataFrame,
-    models: list[str] = MODELS,
-    n_folds: int = 5,
-    seed: int = 42,
-    ready: tuple[DataFrame, dict[str, list[str]]] | None = None,
-) -> DataFrame:
-    """Per model and feature set: mean and population std of the fold ROC areas, refitting per fold.
 
-    `ready` is the result of `prepared(features)`, if the caller has it.
-    """
-    table, sets = ready or prepared(features)
-    folded = spread(m.stratified_folds(table, KEY, LABEL, n_folds=n_folds, seed=seed))
-    folded.count()
-    jobs = [(fs, model, k) for fs in (ALL, NO_LEAKAGE) for model in models for k in range(n_folds)]
-
-    def run(job):
-        fs, model, k = job
-        train = folded.where(F.col("fold") != k).drop("fold")
-        test = folded.where(F.col("fold") == k).drop("fold")
-        scored = m.fit_and_score(model, train, test, sets[fs], LABEL, seed=seed)
-        return (fs, model, m.roc_auc(scored, LABEL, "probability").first()["roc_auc"])
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        scores = list(pool.map(run, jobs))
-    schema = StructType([StructField("feature_set", StringType()), StructField("model", StringType()), StructField("auc", DoubleType())])
-    per_fold = spark.createDataFrame(scores, schema)
-    return per_fold.groupBy("feature_set", "model").agg(
-        F.avg("auc").alias("cv_roc_auc_mean"), F.stddev_pop("auc").alias("cv_roc_auc_std")
-    )
+def cross_validate(features: DataFrame, models: list[str] = MODELS, n_folds: int = 5, seed: int = 42) -> DataFrame:
+    """Per model and feature set: mean and population std of the fold ROC areas, refitting per fold."""
+    table, sets = prepared(features)
+    return fold_metrics(held_out_rows(with_splits(table, n_folds, seed), fold_fits(sets, n_folds), models, seed))
 
 
 def feature_importance(
@@ -193,12 +192,81 @@ def feature_importance(
 def score_districts(features: DataFrame, feature_set: str = NO_LEAKAGE, seed: int = 42) -> DataFrame:
     """Every district-year scored by a forest fitted on all rows: class-1 probability and predicted class."""
     table, sets = prepared(features)
-    scored = m.fit_and_score("Random Forest", table, table, sets[feature_set], LABEL, seed=seed)
+    names = sets[feature_set]
+    scored = m.forest_scores(m.fit_forest(table, names, LABEL, seed), table.select(*KEY, LABEL, *names), names)
     return scored.select(
         *KEY, LABEL, "probability", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast(IntegerType()).alias("prediction")
     )
 
 
+def feature_groups(names: list[str]) -> dict[str, list[str]]:
+    """Each feature as a group of its own, and all borough indicators as one."""
+    groups: dict[str, list[str]] = {}
+    for name in names:
+        indicator = name.startswith("borough_") and name not in NUMERIC_FEATURES
+        groups.setdefault("borough" if indicator else name.removesuffix("_f"), []).append(name)
+    return groups
+
+
+def feature_ablation(features: DataFrame, groups: dict[str, list[str]] | None = None, seed: int = 42) -> DataFrame:
+    """ROC area of the logistic regression on the hold-out rows without each group of features, and the loss.
+
+    All models are fitted together. `groups` names lists of No Leakage features; the row `none` leaves nothing out.
+    """
+    table, sets = prepared(features)
+    names = sets[NO_LEAKAGE]
+    left_out = {"none": []} | (feature_groups(names) if groups is None else groups)
+    unknown = sorted({name for group in left_out.values() for name in group} - set(names))
+    if unknown:
+        raise ValueError(f"not among the features: {unknown}")
+    fits = {(name, HOLDOUT): Fit(tuple(f for f in names if f not in group), F.col("is_test") == 0) for name, group in left_out.items()}
+    scored = held_out_rows(with_splits(table, seed=seed), fits, ["Logistic Regression"], seed)
+    areas = m.roc_auc(scored, LABEL, "probability", ["feature_set"]).select(F.col("feature_set").alias("left_out"), "roc_auc")
+    whole = areas.where("left_out = 'none'").select(F.col("roc_auc").alias("whole"))
+    return areas.crossJoin(F.broadcast(whole)).select("left_out", "roc_auc", (F.col("whole") - F.col("roc_auc")).alias("auc_loss"))
+
+
+def lagged_examples(table: DataFrame) -> DataFrame:
+    """Every district-year with the label of the year after it: `forecast_year` and `actual`, null if not known."""
+    district = ["borough", "community_board"]
+    labels = table.select(*district, F.col("permit_year").alias("forecast_year"), F.col(LABEL).alias("actual"))
+    rows = table.drop(LABEL).withColumn("forecast_year", F.col("permit_year") + 1)
+    return rows.join(labels, [*district, "forecast_year"], "left")
+
+
+def next_year_forecast(features: DataFrame, seed: int = 42) -> DataFrame:
+    """Chance of each district to be in the top quartile in the latest known year and in the next one.
+
+    Each year's forest learns only from examples whose label lies before it. Without both classes among them the
+    forecast is null.
+    """
+    table, sets = prepared(features)
+    names = sets[ALL]
+    examples = spread(lagged_examples(table))
+    latest = examples.agg(F.max("permit_year")).first()[0] or 0
+    parts = []
+    for year in (latest, latest + 1):
+        train = examples.where((F.col("forecast_year") < year) & F.col("actual").isNotNull())
+        rows = examples.where(F.col("forecast_year") == year)
+        if train.select("actual").distinct().count() == 2:
+            scored = m.forest_scores(m.fit_forest(train, names, "actual", seed), rows, names)
+        else:
+            scored = rows.withColumn("probability", F.lit(None).cast(DoubleType()))
+        parts.append(scored.select("borough", "community_board", "forecast_year", "probability", "actual"))
+    return parts[0].unionAll(parts[1]).select(
+        "borough",
+        F.col("community_board").cast("string").alias("community_board"),
+        "forecast_year",
+        "probability",
+        F.when(F.col("probability").isNotNull(), (F.col("probability") > 0.5).cast(IntegerType())).alias("prediction"),
+        "actual",
+    )
+
+
+def best_first(comparison: DataFrame) -> DataFrame:
+    return comparison.orderBy(F.asc("feature_set"), F.desc("roc_auc"))
+
+
 def model_comparison(spark: SparkSession, features: DataFrame, out_dir: str, seed: int = 42) -> DataFrame:
     """Every model on both feature sets: hold-out metrics joined to cross-validated scores, best first.
 
@@ -206,13 +274,9 @@ def model_comparison(spark: SparkSession, features: DataFrame, out_dir: str, see
     matrices under `out_dir`.
     """
     table, sets = prepared(features)
-    runs = holdout_runs(table, sets, MODELS, seed)
-    holdout = metrics_table(spark, runs)
-    cv = cross_validate(spark, features, MODELS, seed=seed, ready=(table, sets))
-    comparison = holdout.join(cv, ["feature_set", "model"], "left").orderBy(F.asc("feature_set"), F.desc("roc_auc"))
+    scored = held_out_rows(with_splits(table, seed=seed), holdout_fits(sets) | fold_fits(sets), MODELS, seed)
+    comparison = holdout_metrics(scored).join(fold_metrics(scored), ["feature_set", "model"], "left")
     write_stage(comparison, os.path.join(out_dir, "model_comparison"))
     write_stage(feature_importance(spark, features, seed, (table, sets)), os.path.join(out_dir, "feature_importance"))
-    write_stage(matrices_of(spark, runs), os.path.join(out_dir, "confusion_matrices"))
-    for cached in (*runs.values(), table):
-        cached.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, "model_comparison")).orderBy(F.asc("feature_set"), F.desc("roc_auc"))
+    write_stage(matrices_of(scored), os.path.join(out_dir, "confusion_matrices"))
+    return best_first(spark.read.parquet(os.path.join(out_dir, "model_comparison")))

@@ -52,6 +52,21 @@ def top_quartile_districts(panel: DataFrame, q: float = 0.75) -> DataFrame:
     return labelled.select(*DISTRICT_YEAR, "total_permits", "high_development")
 
 
+def panel_comparison(default: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Permits and top-quartile labels of two panels side by side, for every district-year in either.
+
+    A panel without the district-year has 0 permits and no label.
+    """
+    sides = [
+        top_quartile_districts(panel).select(
+            *DISTRICT_YEAR, F.col("total_permits").alias(f"permits_{name}"), F.col("high_development").alias(f"high_{name}")
+        )
+        for name, panel in (("default", default), ("recovered", recovered))
+    ]
+    counts = [F.coalesce(f"permits_{name}", F.lit(0)).cast("long").alias(f"permits_{name}") for name in ("default", "recovered")]
+    return sides[0].join(sides[1], DISTRICT_YEAR, "full").select(*DISTRICT_YEAR, *counts, "high_default", "high_recovered")
+
+
 def sales_panel(clean_sales: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Per borough, neighborhood (exact text) and year: exact medians, sale count, change over previous row.
 

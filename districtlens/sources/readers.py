@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from districtlens.config import CSV_NULL_TOKENS
 from districtlens.sources.schemas import RAW_SCHEMAS
 
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a table stored as `<name>.parquet` under `data_dir`."""
@@ -51,7 +53,7 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     return (
         spark.read.schema(schema)
         .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .option("timestampNTZFormat", JSON_TIME_FORMAT)
         .option("dropFieldIfAllNull", "false")
         .json(path)
     )
