@@ -118,16 +118,24 @@ def permits_with_borough(raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_f
     )
 
 
-def clean_permits(raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_formats: Sequence[str] = ()) -> DataFrame:
+def clean_permits(
+    raw: DataFrame,
+    city: CityConfig = DEFAULT_CITY,
+    date_formats: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Clean permit filings.
 
     Parse dates, drop rows without borough, normalise boroughs, derive year,
     month, approval lag and new-building flag, and keep one row per
     (bin, filing_date, permit_type) -- the lowest record id. Redelivered copies
     of a record are identical, so the same aggregation removes them.
-    `date_formats` are further formats of the filing date.
+    `date_formats` are further formats of the filing date. With `columns`, only
+    these and the key are read from the feed and carried through the shuffle.
     """
     typed = permits_with_borough(raw, city, date_formats)
+    if columns is not None:
+        typed = typed.select(*dict.fromkeys(["record_id", "bin", "filing_date", "permit_type", *columns]))
     return dedup_keep_first(typed, ["bin", "filing_date", "permit_type"], "record_id")
 
 

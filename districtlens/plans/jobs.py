@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw tables.
 
 Extracts, clean tables, panels and the feature table are published: each run
-writes a new version, and jobs built on the table read what was written. Jobs
-that need the feature table run the merge job through `DistrictPipeline`, which
-writes its stages once under a fresh run folder.
+writes a new version. Reports over clean rows write nothing: they take the
+cleaning plan itself, so that Spark reads only the columns they need. Jobs that
+need the feature table run the merge job through `DistrictPipeline`, which writes
+its stages once under a fresh run folder.
 """
 
 from __future__ import annotations
@@ -84,15 +85,33 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sales(_raw(spark, data_dir, "property_sales"))
 
 
+def _permits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean permits with the given columns and those of the key, not written anywhere."""
+    return cleaning.clean_permits(_raw(spark, data_dir, "permit_filings"), columns=columns)
+
+
+def _lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lots for reports that use none of the capped measures."""
+    return cleaning.lots_before_caps(_raw(spark, data_dir, "tax_lots"))
+
+
+def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_stations(_raw(spark, data_dir, "transit_stops"))
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_sales(_raw(spark, data_dir, "property_sales"))
+
+
 # ---------------------------------------------------------------- spatial
 
 
 def state_plane_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transit.state_plane_points(clean_lots(spark, data_dir), clean_stations(spark, data_dir))
+    return transit.state_plane_points(_lots(spark, data_dir), _stations(spark, data_dir))
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transit.nearest_station(clean_lots(spark, data_dir), clean_stations(spark, data_dir))
+    return transit.nearest_station(_lots(spark, data_dir), _stations(spark, data_dir))
 
 
 @published
@@ -115,7 +134,9 @@ def approx_lot_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @published
 def permit_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panels.permit_panel(clean_permits(spark, data_dir))
+    return panels.permit_panel(
+        _permits(spark, data_dir, "borough", "community_board", "permit_year", "is_new_building", "approval_lag_days")
+    )
 
 
 def top_quartile_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +146,7 @@ def top_quartile_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @published
 def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panels.sales_panel(clean_sales(spark, data_dir))
+    return panels.sales_panel(_sales(spark, data_dir))
 
 
 def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,42 +175,42 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_permit_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_counts(clean_permits(spark, data_dir), "filing_date", "permit_type", "permits")
+    return monthly_counts(_permits(spark, data_dir), "filing_date", "permit_type", "permits")
 
 
 def permits_by_borough_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.permits_by_borough_year(clean_permits(spark, data_dir))
+    return reports.permits_by_borough_year(_permits(spark, data_dir, "borough", "permit_year"))
 
 
 def permits_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.permits_by_type_year(clean_permits(spark, data_dir))
+    return reports.permits_by_type_year(_permits(spark, data_dir, "permit_year"))
 
 
 # ---------------------------------------------------------------- lots and prices
 
 
 def land_use_top(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.land_use_top(clean_lots(spark, data_dir))
+    return reports.land_use_top(_lots(spark, data_dir))
 
 
 def vacancy_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.vacancy_by_borough(clean_lots(spark, data_dir))
+    return reports.vacancy_by_borough(_lots(spark, data_dir))
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_trend(clean_sales(spark, data_dir))
+    return reports.price_trend(_sales(spark, data_dir))
 
 
 def approx_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_price_trend(clean_sales(spark, data_dir))
+    return reports.approx_price_trend(_sales(spark, data_dir))
 
 
 def approx_sales_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_sales_medians(clean_sales(spark, data_dir))
+    return reports.approx_sales_medians(_sales(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.price_histogram(spark, clean_sales(spark, data_dir))
+    return reports.price_histogram(spark, _sales(spark, data_dir))
 
 
 # ---------------------------------------------------------------- feature-table reports
@@ -507,29 +528,31 @@ def model_confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def permit_lag_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.permit_lag_by_district(clean_permits(spark, data_dir))
+    return reports.permit_lag_by_district(
+        _permits(spark, data_dir, "borough", "community_board", "permit_year", "approval_lag_days")
+    )
 
 
 def sales_volume_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.sales_volume_by_class(clean_sales(spark, data_dir))
+    return reports.sales_volume_by_class(_sales(spark, data_dir))
 
 
 def vacant_land_supply(spark: SparkSession, data_dir: str, radius_m: float = 800.0) -> DataFrame:
     lots = cleaning.lots_before_caps(_raw(spark, data_dir, "tax_lots"), keep_undated_vacant=True)
-    return reports.vacant_land_supply(transit.transit_proximity(lots, clean_stations(spark, data_dir), radius_m))
+    return reports.vacant_land_supply(transit.transit_proximity(lots, _stations(spark, data_dir), radius_m))
 
 
 def transit_access_change(spark: SparkSession, data_dir: str, radius_m: float = 800.0) -> DataFrame:
     """What the stations of the busiest line add to transit access, as if they were new."""
-    stations = clean_stations(spark, data_dir)
+    stations = _stations(spark, data_dir)
     new_stops = transit.busiest_line_stops(stations)
-    return transit.transit_access_change(clean_lots(spark, data_dir), stations, new_stops, radius_m)
+    return transit.transit_access_change(_lots(spark, data_dir), stations, new_stops, radius_m)
 
 
 def parcel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was filed and sold on every tax lot; the counts without a lot are published as `parcel_matches`."""
     history, matches = parcels.parcel_history(
-        _raw(spark, data_dir, "tax_lots"), clean_permits(spark, data_dir), clean_sales(spark, data_dir)
+        _raw(spark, data_dir, "tax_lots"), cleaning.clean_permits(_raw(spark, data_dir, "permit_filings")), _sales(spark, data_dir)
     )
     publish(matches, "parcel_matches")
     return history

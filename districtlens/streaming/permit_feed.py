@@ -2,13 +2,14 @@
 
 The feed is read as a file stream in landing order. Each micro-batch is
 cleaned with the batch rules (`permits_with_borough`), reduced to the lowest
-record id per (bin, filing_date, permit_type), and only keys not already kept
-are appended. Progress is checkpointed, and every write goes to a partition
+record id per (bin, filing_date, permit_type), and appended where the key is new
+or the kept filing has a higher record id. Such a filing is then retracted, so
+the table is the same in whatever order the records land. Progress is checkpointed, and every write goes to a partition
 named by the micro-batch id in overwrite mode, so a batch replayed after a
 failure replaces its own output instead of duplicating it.
 
-Besides the clean table, each batch appends its newly kept filings' counts per
-month and per district-year as delta rows; `monthly_counts` and
+Besides the clean table, each batch appends what it adds to and takes from the
+counts per month and per district-year as delta rows; `monthly_counts` and
 `panel_counts` fold the deltas, so late filings update their month or year
 however long after filing they land.
 """
@@ -52,6 +53,10 @@ class FeedPaths:
     def clean(self) -> str:
         return os.path.join(self.root, "clean_permits")
 
+    @property
+    def retracted(self) -> str:
+        return os.path.join(self.root, "retracted_permits")
+
     @property
     def monthly_deltas(self) -> str:
         return os.path.join(self.root, "monthly_deltas")
@@ -69,45 +74,56 @@ def read_feed(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet
     return reader.parquet(landing_dir)
 
 
-def _existing_keys(spark: SparkSession, paths: FeedPaths, batch_id: int, years: list[int]) -> DataFrame | None:
-    if not path_exists(spark, paths.clean) or not years:
-        return None
+def _kept(spark: SparkSession, paths: FeedPaths, before: int | None = None) -> DataFrame:
+    """Filings kept so far, or by the batches `before` one; retracted ones are left out."""
     stored = spark.read.schema(STORED_CLEAN).parquet(paths.clean)
+    gone = spark.read.parquet(paths.retracted) if path_exists(spark, paths.retracted) else None
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+        gone = gone.where(F.col("batch_id") < before) if gone else None
+    return stored.join(gone.select("record_id"), "record_id", "left_anti") if gone else stored
+
+
+def _replaced(spark: SparkSession, cleaned: DataFrame, batch_id: int, paths: FeedPaths) -> DataFrame:
+    """Kept filings with a key that the batch holds too, under `old`, beside those of the batch."""
+    batch = cleaned.select(F.struct(*CLEAN_COLUMNS).alias("new"))
+    if not path_exists(spark, paths.clean):
+        return batch.withColumn("old", F.lit(None).cast(CLEAN_PERMITS))
     # Partition pruning: only the filing years present in this batch are read.
-    return stored.where(F.col("batch_id") < batch_id).where(F.col("permit_year").isin(years)).select(*KEY)
+    years = [r[0] for r in cleaned.select("permit_year").distinct().collect() if r[0] is not None]
+    kept = _kept(spark, paths, batch_id).where(F.col("permit_year").isin(years)).select(F.struct(*CLEAN_COLUMNS).alias("old"))
+    same_key = [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in KEY]
+    return batch.join(kept, same_key, "left")
 
 
 def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, paths: FeedPaths, city: CityConfig = DEFAULT_CITY
 ) -> None:
-    """Clean one micro-batch and append the filings whose key was not kept before."""
+    """Clean one micro-batch and keep its filings whose key is new or was held by a higher record id."""
     cleaned = dedup_keep_first(permits_with_borough(batch, city), KEY, "record_id").cache()
-    years = [r[0] for r in cleaned.select("permit_year").distinct().collect() if r[0] is not None]
-    existing = _existing_keys(spark, paths, batch_id, years)
-    fresh = cleaned
-    if existing is not None:
-        cond = [cleaned[k].eqNullSafe(existing[k]) for k in KEY]
-        fresh = cleaned.join(existing, cond, "left_anti")
-    fresh = fresh.select(*CLEAN_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
-    # Materialise the new rows before writing into the table they were checked against. A batch
-    # that keeps nothing writes nothing (an empty write would leave a bare file at the table root).
-    if fresh.count() == 0:
-        fresh.unpersist()
-        cleaned.unpersist()
-        return
-    _write_partition(fresh, paths.clean, ["permit_year", "batch_id"])
-    monthly = fresh.where(F.col("filing_date").isNotNull()).groupBy(F.last_day(F.to_date("filing_date")).alias("month_end")).agg(
-        F.count("permit_type").alias("permits")
-    )
-    _write_partition(monthly.withColumn("batch_id", F.lit(batch_id).cast("long")), paths.monthly_deltas, ["batch_id"])
-    panel = fresh.where(F.col("borough").isNotNull() & F.col("community_board").isNotNull() & F.col("permit_year").isNotNull())
-    deltas = panel.groupBy("borough", "community_board", "permit_year").agg(
-        F.count("permit_type").alias("total_permits"),
-        F.sum("is_new_building").cast("long").alias("new_buildings"),
-        F.count_if(F.col("is_new_building") == 0).alias("major_alterations"),
-    )
-    _write_partition(deltas.withColumn("batch_id", F.lit(batch_id).cast("long")), paths.panel_deltas, ["batch_id"])
-    fresh.unpersist()
+    first = F.col("old").isNull() | (F.col("new.record_id") < F.col("old.record_id"))
+    # Settle the changes before writing into the table they were checked against.
+    changes = _replaced(spark, cleaned, batch_id, paths).where(first).cache()
+    fresh = changes.select("new.*", F.lit(1).alias("change"))
+    gone = changes.where(F.col("old").isNotNull()).select("old.*", F.lit(-1).alias("change"))
+    stamp = F.lit(batch_id).cast("long").alias("batch_id")
+    # A batch that keeps nothing writes nothing (an empty write would leave a bare file at the table root).
+    if not fresh.isEmpty():
+        _write_partition(fresh.select(*CLEAN_COLUMNS, stamp), paths.clean, ["permit_year", "batch_id"])
+        if not gone.isEmpty():
+            _write_partition(gone.select("record_id", stamp), paths.retracted, ["batch_id"])
+        both = fresh.unionByName(gone)
+        month = F.last_day(F.to_date("filing_date")).alias("month_end")
+        monthly = both.where(F.col("filing_date").isNotNull()).groupBy(month).agg(F.sum("change").alias("permits"))
+        _write_partition(monthly.select("*", stamp), paths.monthly_deltas, ["batch_id"])
+        panel = both.where(F.col("borough").isNotNull() & F.col("community_board").isNotNull() & F.col("permit_year").isNotNull())
+        deltas = panel.groupBy("borough", "community_board", "permit_year").agg(
+            F.sum("change").alias("total_permits"),
+            F.sum(F.col("change") * F.col("is_new_building")).alias("new_buildings"),
+            F.sum(F.col("change") * (1 - F.col("is_new_building"))).alias("major_alterations"),
+        )
+        _write_partition(deltas.select("*", stamp), paths.panel_deltas, ["batch_id"])
+    changes.unpersist()
     cleaned.unpersist()
 
 
@@ -141,7 +157,7 @@ def clean_table(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     """The clean permit table kept current by the feed."""
     if not path_exists(spark, paths.clean):
         return spark.createDataFrame([], CLEAN_PERMITS)
-    return spark.read.schema(STORED_CLEAN).parquet(paths.clean).select(*CLEAN_COLUMNS)
+    return _kept(spark, paths).select(*CLEAN_COLUMNS)
 
 
 def monthly_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
@@ -163,4 +179,4 @@ def panel_counts(spark: SparkSession, paths: FeedPaths) -> DataFrame:
     deltas = spark.read.parquet(paths.panel_deltas)
     return deltas.groupBy("borough", "community_board", "permit_year").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("total_permits", "new_buildings", "major_alterations")]
-    )
+    ).where("total_permits > 0")

@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from districtlens.operators.panel import monthly_counts
 from districtlens.plans.cleaning import clean_permits
+from districtlens.plans.panels import permit_counts
 from districtlens.sources.readers import read_permits
 from districtlens.streaming import merge, permit_feed
 
@@ -50,6 +52,24 @@ def test_feed_in_many_batches_with_restart(spark, sf_small):
     ).count()
 
 
+def test_records_in_any_order_give_the_same_tables(spark, sf_small, tmp_path):
+    """Later years land first, so most repeated filings replace one with a higher record id; one batch is replayed."""
+    raw = read_permits(spark, sf_small)
+    # Made-up copies under higher ids in another district, which are to be retracted once the originals land.
+    moved = raw.where("record_id % 3 = 0").withColumns({"record_id": F.col("record_id") + 10**9, "community_board": F.lit("101")})
+    paths = permit_feed.FeedPaths(str(tmp_path))
+    batches = [moved, *(raw.where(F.year("landed_at") % 3 == k) for k in (2, 1, 0))]
+    for batch_id, batch in enumerate(batches):
+        permit_feed.process_batch(spark, batch, batch_id, paths)
+    permit_feed.process_batch(spark, batches[3], 3, paths)
+    want = clean_permits(raw.unionByName(moved))
+    assert _same(permit_feed.clean_table(spark, paths), want)
+    counts = permit_counts(want).drop("avg_approval_lag")
+    assert _same(permit_feed.panel_counts(spark, paths), counts)
+    months = monthly_counts(want, "filing_date", "permit_type", "permits")
+    assert _same(permit_feed.monthly_counts(spark, paths), months.select("month_end", "permits"))
+
+
 def test_merge_order_and_replay(spark, sf_small):
     raw = read_permits(spark, sf_small).withColumn("_y", F.year("landed_at"))
     years = sorted(r[0] for r in raw.select("_y").distinct().collect())
