@@ -1,49 +1,83 @@
-"""Fuzzy line deduplication with DataFrame functions only.
+"""Fuzzy line deduplication.
 
 Lines that say almost the same, such as licence notices, menus or forwarded paragraphs with a changed name,
 are found by MinHash over character shingles, checked by exact Jaccard similarity and joined into groups by a
 distributed union-find. Of each group one line stays in the corpus, the first.
+
+Signatures are computed with NumPy for whole Arrow batches of lines: making a row of every shingle, as built-in
+functions need it, takes more than ten times as long.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from districtlens.llm.expressions import bind
+from districtlens.llm.hashing import mix
 from districtlens.llm.similarity import similar_classes
 from districtlens.llm.tables import join_stored, stored
 
 BANDS, ROWS = 10, 4
 SHINGLE = 5
+FACTORS = np.random.default_rng(3).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(line: Column) -> Column:
-    """Hashes of every run of five characters of a line; a shorter line is one run."""
-
-    def hashed(characters: Column) -> Column:
-        starts = F.slice(characters, 1, F.greatest(F.size(characters) - (SHINGLE - 1), F.lit(1)))
-        return F.transform(
-            starts, lambda first, i: F.xxhash64(first, *(F.get(characters, i + k) for k in range(1, SHINGLE)))
-        )
-
-    return bind(F.split(line, ""), hashed)
-
-
-def band_keys(lines: DataFrame) -> DataFrame:
-    """One row per line hash ``item`` and band of its MinHash signature.
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of five characters of all lines, and where those of each line start.
 
-    Lines are first reduced to one row each and dealt out by ``key``; their shingles then stay with them, so
-    the minima of all coordinates are plain aggregates without another shuffle.
+    A shorter line is one run.
     """
-    distinct = lines.groupBy("key").agg(F.min("line").alias("line"))
-    # Exploding a finished column lets Spark compile the rest of the stage into one loop.
-    hashed = distinct.select("key", shingles(F.col("line")).alias("own")).select("key", F.explode("own").alias("h"))
-    least = [F.min(F.xxhash64("h", F.lit(i))).alias(f"c{i}") for i in range(BANDS * ROWS)]
-    signed = hashed.groupBy("key").agg(*least)
-    keys = [F.xxhash64(F.lit(band), *(f"c{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)]
-    stored_keys = stored(signed.select(F.col("key").alias("item"), F.array(*keys).alias("bands")), "line-bands")
-    return stored_keys.select("item", F.explode("bands").alias("band"))
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    gap = "\0" * (SHINGLE - 1)
+    codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    key = np.zeros(len(codes) - SHINGLE + 1, np.uint64)
+    for at in range(SHINGLE):
+        key = key * np.uint64(0x9E3779B97F4A7C15) + codes[at : at + len(key)] + np.uint64(1)
+    counts = np.maximum(sizes - SHINGLE + 1, 1)
+    starts = np.cumsum(counts) - counts
+    first = np.cumsum(sizes + SHINGLE - 1) - (sizes + SHINGLE - 1)
+    return mix(key[np.repeat(first - starts, counts) + np.arange(counts.sum())]), starts
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _bands(lines: pa.Array) -> pa.Array:
+    """One key per line and band of its MinHash signature."""
+    hashes, starts = shingle_hashes(lines.to_pylist())
+    keys = np.empty((len(starts), BANDS), np.uint64)
+    for band in range(BANDS):
+        key = np.full(len(starts), band, np.uint64)
+        for factor in FACTORS[band * ROWS : (band + 1) * ROWS]:
+            key = mix(key + np.minimum.reduceat(hashes * factor, starts))
+        keys[:, band] = key
+    return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).ravel())
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _shingles(lines: pa.Array) -> pa.Array:
+    hashes, starts = shingle_hashes(lines.to_pylist())
+    return pa.array([np.unique(own).view(np.int64) for own in np.split(hashes, starts[1:])], pa.list_(pa.int64()))
+
+
+def _alike(threshold: float):
+    """Function that tells whether the shingles of two lines have a Jaccard similarity of ``threshold`` or more."""
+
+    def shingles(line: str) -> set[str]:
+        return {line[at : at + SHINGLE] for at in range(max(len(line) - SHINGLE + 1, 1))}
+
+    @F.arrow_udf(BooleanType())
+    def alike(lines: pa.Array, others: pa.Array) -> pa.Array:
+        out = []
+        for line, other in zip(lines.to_pylist(), others.to_pylist(), strict=True):
+            one, two = shingles(line), shingles(other)
+            common = len(one & two)
+            out.append(common >= threshold * (len(one) + len(two) - common))
+        return pa.array(out, pa.bool_())
+
+    return alike
 
 
 def split_lines(documents: DataFrame) -> DataFrame:
@@ -55,13 +89,14 @@ def split_lines(documents: DataFrame) -> DataFrame:
 
 def _line_groups(lines: DataFrame, threshold: float) -> DataFrame:
     """Hash and group of every line that is like a different one."""
+    signed = stored(lines.select(F.col("key").alias("item"), _bands("line").alias("bands")), "line-bands")
 
-    def sets_of(items: DataFrame) -> DataFrame:
+    def texts_of(items: DataFrame) -> DataFrame:
         texts = join_stored(lines.select(F.col("key").alias("item"), "line"), items, "item", "left_semi")
-        texts = texts.groupBy("item").agg(F.min("line").alias("line"))
-        return texts.select("item", F.array_distinct(shingles(F.col("line"))).alias("own"))
+        return texts.groupBy("item").agg(F.min("line").alias("own"))
 
-    return similar_classes(band_keys(lines), sets_of, threshold)
+    bands = signed.select("item", F.explode("bands").alias("band"))
+    return similar_classes(bands, texts_of, threshold, _alike(threshold), _shingles, repeated=True)
 
 
 def repeated_lines(documents: DataFrame, threshold: float = 0.8) -> DataFrame:

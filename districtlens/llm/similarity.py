@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from districtlens.llm.components import connected_components
@@ -53,12 +53,30 @@ def rare_element_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return a.join(b, possible).select(F.col("a.item").alias("leader"), F.col("b.item").alias("item"))
 
 
-def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+def jaccard_at_least(threshold: float) -> Callable[[Column, Column], Column]:
+    """Whether two arrays of distinct elements have that similarity."""
+
+    def similar(own: Column, other: Column) -> Column:
+        common = F.size(F.array_intersect(own, other))
+        return common >= threshold * (F.size(own) + F.size(other) - common)
+
+    return similar
+
+
+def similar_classes(
+    bands: DataFrame,
+    sets_of: Callable[[DataFrame], DataFrame],
+    threshold: float,
+    similar: Callable[[Column, Column], Column] | None = None,
+    elements: Callable[[str], Column] = F.col,
+    repeated: bool = False,
+) -> DataFrame:
     """Items joined by links of Jaccard similarity ``threshold`` or more: columns ``item`` and ``class_id``.
 
     ``bands`` has a row per ``item`` (a long) and ``band`` key; ``sets_of`` returns ``item`` and ``own``, the
-    distinct elements as an array, for a table of items. Items alike to no other are left out; ``class_id`` is
-    the smallest item of the class.
+    distinct elements as an array, for a table of items. ``own`` can also be something shorter that stands for
+    them, if ``similar`` compares two of these and ``elements`` makes the array. Rows of ``bands`` can be
+    ``repeated``. Items alike to no other are left out; ``class_id`` is the smallest item of the class.
 
     Everything that shares a band is first compared with two leaders of the band, which joins large groups at
     a cost that grows with the number of items and not with its square. Bands that still hold several classes
@@ -67,14 +85,14 @@ def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     that every similar pair with a band in common ends in one class.
     """
     shared = bands.groupBy("band").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    members = stored(join_stored(bands, stored(shared.select("band"), "shared-bands"), "band"), "band-members")
+    members = join_stored(bands, stored(shared.select("band"), "shared-bands"), "band")
+    members = stored(members.distinct() if repeated else members, "band-members")
     sets = stored(sets_of(stored(members.select("item").distinct(), "candidates")), "candidate-sets")
-    common = F.size(F.array_intersect("own", "other"))
-    similar = common >= threshold * (F.size("own") + F.size("other") - common)
+    alike = (similar or jaccard_at_least(threshold))(F.col("own"), F.col("other"))
     others = sets.select(F.col("item").alias("leader"), F.col("own").alias("other"))
 
     def similar_pairs(pairs: DataFrame) -> DataFrame:
-        found = pairs.distinct().join(sets, "item").join(others, "leader").where(similar).select("item", "leader")
+        found = pairs.distinct().join(sets, "item").join(others, "leader").where(alike).select("item", "leader")
         return stored(found, "links")
 
     links, classes, active, turn = None, None, members, 0
@@ -108,7 +126,8 @@ def similar_classes(bands: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     unsettled = stored(unsettled.where("n > 3 AND low < high").select("band"), "unsettled-bands")
     rest = stored(join_stored(labelled, unsettled, "band", "left_semi").select("item", "class_id").distinct(), "unsettled")
     if not rest.isEmpty():
-        found = similar_pairs(rare_element_pairs(join_stored(sets, rest, "item"), threshold))
+        unsettled_sets = join_stored(sets, rest, "item").withColumn("own", elements("own"))
+        found = similar_pairs(rare_element_pairs(unsettled_sets, threshold))
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             classes = stored(connected_components(links).toDF("item", "class_id"), "classes")

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from districtlens.llm import line_dedup
 from districtlens.llm.line_dedup import deduplicate_lines
 
 
@@ -57,3 +58,21 @@ def test_short_lines_and_scripts_without_blanks(spark):
     found = {r.doc_id: r.text for r in deduplicate_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert found == by_hand(texts)
     assert {doc for doc, text in found.items() if not text} == {1, 3, 6, 9}
+
+
+def test_signatures_find_similar_lines():
+    """At least 97 of 100 made-up pairs just above the threshold share a band."""
+    rng = random.Random(4)
+    found = pairs = 0
+    while pairs < 300:
+        line = "".join(rng.choices("abcdefghij é", k=rng.randrange(30, 300)))
+        edited = list(line)
+        for _ in range(len(line) // 50 + 1):
+            edited[rng.randrange(len(line))] = "X"
+        edited = "".join(edited)
+        one, two = shingles(line), shingles(edited)
+        if 0.8 <= len(one & two) / len(one | two) < 0.9:
+            pairs += 1
+            keys = line_dedup._bands.func(line_dedup.pa.array([line, "x", edited])).to_pylist()
+            found += bool(set(keys[0]) & set(keys[2]))
+    assert found >= 0.97 * pairs
