@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 
-def one_hot_categories(df: DataFrame, column: str) -> list[str]:
-    """Sorted distinct non-null values of a low-cardinality column (a small collect)."""
-    return sorted(r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect())
+def one_hot_categories(df: DataFrame, column: str, limit: int = 1000) -> list[str]:
+    """Sorted distinct non-null values of a column; an error if there are more than `limit`, as each makes a column."""
+    found = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(f"{column} has more than {limit} values; normalise it before making a column of each")
+    return sorted(row[0] for row in found)
 
 
 def one_hot_columns(column: str, categories: Sequence[str], prefix: str | None = None) -> list:

@@ -149,6 +149,21 @@ def extreme_correlations(corr_with_target: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def transpose_table(df: DataFrame, key: str, name: str = "column_name", limit: int = 1000) -> DataFrame:
+    """Turn a small table of statistics: each column becomes a row called `name`, each value of `key` a column.
+
+    Numbers become doubles; if any column isn't a number, all values become text. Transposing the result by
+    `name`, called `key` again, gives the table back. Null or repeated keys, and more than `limit` of them, are errors.
+    """
+    kinds = {f.name: f.dataType for f in df.schema.fields if f.name != key}
+    common = "double" if all(isinstance(kind, NumericType) for kind in kinds.values()) else "string"
+    keys = [row[0] for row in df.select(F.col(key).cast("string")).limit(limit + 1).collect()]
+    if None in keys or len(set(keys)) < len(keys) or len(keys) > limit:
+        raise ValueError(f"{key} must be filled, unique and at most {limit} rows long to become column names")
+    cast = df.select(F.col(key).cast("string").alias(key), *(F.col(c).cast(common).alias(c) for c in kinds))
+    return cast.unpivot(key, list(kinds), name, "value").groupBy(name).pivot(key, sorted(keys)).agg(F.first("value"))
+
+
 def table_summary(df: DataFrame, label: str, year: str, group: str) -> DataFrame:
     """One-row summary: size, column types, class balance, year range, distinct groups, null cells."""
     fields = df.schema.fields

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from districtlens.operators import clustering
+from districtlens.operators.profiling import transpose_table
 from districtlens.sources.readers import write_stage
 
 KEY = ["borough", "community_board", "permit_year"]
@@ -95,6 +96,8 @@ def district_clustering(
     clusters = spark.read.parquet(os.path.join(out_dir, "cluster_assignments"))
     labelled = with_clusters(features, clusters)
     write_stage(cluster_profiles(labelled), os.path.join(out_dir, "cluster_profiles"))
+    means = labelled.groupBy("cluster").agg(*(F.bround(F.avg(c), 2).alias(c) for c in [*CLUSTER_FEATURES, LABEL]))
+    write_stage(transpose_table(means, "cluster", "feature"), os.path.join(out_dir, "cluster_profile_table"))
     write_stage(cluster_crosstab(labelled), os.path.join(out_dir, "cluster_crosstab"))
     write_stage(cluster_target_rate(labelled), os.path.join(out_dir, "cluster_target_rate"))
     scores = pca_districts(features)

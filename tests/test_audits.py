@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from districtlens.operators import modeling, profiling
 from districtlens.plans import jobs
 
 
@@ -71,3 +73,20 @@ def test_approx_price_trend_rank_law(spark, sf_small):
         ranks = [i + 1 for i, v in enumerate(r.p) if v == r.median_sale_price]
         assert any(math.floor(0.49 * n) <= k <= math.ceil(0.51 * n) + 1 for k in ranks)
         assert r.n_sales == n
+
+
+def test_transposed_table_turns_back(spark):
+    table = spark.createDataFrame([("a", 1, 2.5), ("b", None, 4.0), ("c", 3, None)], "name string, x int, y double")
+    turned = profiling.transpose_table(table, "name")
+    assert {r.column_name: (r.a, r.b, r.c) for r in turned.collect()} == {"x": (1.0, None, 3.0), "y": (2.5, 4.0, None)}
+    back = profiling.transpose_table(turned, "column_name", "name").select("name", F.col("x").cast("int"), "y")
+    assert sorted(map(str, back.collect())) == sorted(map(str, table.collect()))
+    words = profiling.transpose_table(table.withColumn("z", F.lit("w")), "name").where("column_name = 'z'").first()
+    assert (words.a, words.c) == ("w", "w")
+    with pytest.raises(ValueError, match="unique"):
+        profiling.transpose_table(table.unionAll(table), "name")
+
+
+def test_one_hot_needs_few_values(spark):
+    with pytest.raises(ValueError, match="more than 5 values"):
+        modeling.one_hot_categories(spark.range(9).selectExpr("cast(id AS string) AS word"), "word", limit=5)
