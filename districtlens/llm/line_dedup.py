@@ -21,7 +21,7 @@ from districtlens.llm.hashing import mix
 from districtlens.llm.similarity import similar_classes
 from districtlens.llm.tables import join_stored, stored
 
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 18, 6  # lines at a similarity of 0.8 share a band with a chance of 0.996, at 0.4 of 0.07
 SHINGLE = 5
 FACTORS = np.random.default_rng(3).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
