@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -22,33 +24,50 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray, least: int = 1) -> tuple[n
     return starts[long], ends[long]
 
 
+CUT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
+ARROW_CUT = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+
+
+def cut_text(text: bytes, starts: np.ndarray, ends: np.ndarray, least: int = 1) -> dict[str, bytes | int]:
+    """What is left of a text without the spans, as a value of the type ``CUT``."""
+    starts, ends = merge_spans(starts, ends, least)
+    edges = [0, *np.column_stack([starts, ends]).ravel().tolist(), len(text)]
+    kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+    return {"kept": kept, "n_removed": int((ends - starts).sum()), "n_spans": len(starts)}
+
+
+def cut_documents(documents: DataFrame, lists: DataFrame, cut: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``kept``, ``n_removed``, ``n_spans`` and ``n_bytes`` to every document.
+
+    ``lists`` is a stored table of ``doc_id`` and one array. ``cut`` makes a ``CUT`` of a text and its array,
+    which is null for documents without one. Columns of ``documents`` can have any names.
+    """
+    own = documents.drop("kept", "n_removed", "n_spans", "n_bytes")
+    rows = own.select("doc_id", F.struct(*[F.col(f"`{name}`") for name in own.columns]).alias("document"))
+    (values,) = (name for name in lists.columns if name != "doc_id")
+    joined = join_stored(rows, lists.withColumnRenamed(values, "values"), "doc_id", "left")
+    found = joined.select("document", cut(F.col("document.text"), F.col("values")).alias("cut"))
+    size = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long")
+    return found.select("document.*", "cut.*", size.alias("n_bytes"))
+
+
 def remove_spans(documents: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
     """Cut spans out of the UTF-8 bytes of every text: ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``spans`` has a row per span with ``doc_id``, ``start`` and ``end``; touching spans count as one, and one
     under ``least`` bytes stays in the text. Documents without spans are kept whole; a null text is empty.
     """
-    kind = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
-    @F.arrow_udf(
-        StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
-    )
+    @F.arrow_udf(CUT)
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, own in zip(texts.cast(pa.binary()), spans, strict=True):
-            kept, removed, count = text.as_py() or b"", 0, 0
+            data = text.as_py() or b""
             if own.is_valid:
-                start, end = (own.values.field(name).to_numpy() for name in ("start", "end"))
-                start, end = merge_spans(start, end, least)
-                count, removed = len(start), int((end - start).sum())
-                edges = [0, *np.column_stack([start, end]).ravel().tolist(), len(kept)]
-                kept = b"".join(kept[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            out.append({"kept": kept, "n_removed": removed, "n_spans": count})
-        return pa.array(out, kind)
-
-    gathered = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")), "spans")
-    found = join_stored(documents, gathered, "doc_id", "left").withColumn("_found", cut("text", "_spans"))
-    return found.withColumns(
-        {name: F.col("_found")[name] for name in ("kept", "n_removed", "n_spans")}
-        | {"n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")}
-    ).drop("_found", "_spans")
+                out.append(cut_text(data, *(own.values.field(name).to_numpy() for name in ("start", "end")), least))
+            else:
+                out.append({"kept": data, "n_removed": 0, "n_spans": 0})
+        return pa.array(out, ARROW_CUT)
+
+    gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return cut_documents(documents, stored(gathered, "spans"), cut)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from districtlens.llm import chunk_dedup, spans, suffix_dedup
@@ -74,6 +75,34 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert chunk_dedup.deduplicate_chunks(documents.limit(0)).count() == 0
 
 
+def chunks_by_hand(texts, least=100):
+    """Text left and number of spans when runs of chunks seen before go."""
+    seen, out = set(), []
+    for text in texts:
+        data, last, runs = (text or "").encode(), 0, []
+        for end in chunk_dedup.chunk_ends(data).tolist():
+            if data[last:end] in seen:
+                runs = [*runs[:-1], (runs[-1][0], end)] if runs and runs[-1][1] == last else [*runs, (last, end)]
+            seen.add(data[last:end])
+            last = end
+        runs = [run for run in runs if run[1] - run[0] >= least]
+        edges = [0, *[edge for run in runs for edge in run], len(data)]
+        out.append((b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode(), len(runs)))
+    return out
+
+
+@pytest.mark.parametrize("most_bits", [64, 1 << 28])
+def test_chunks_seen_before_go_whatever_the_size_of_the_bitmap(spark, most_bits):
+    texts = sample(seed=8)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumns(
+        {"values": F.lit("x"), "document": F.lit(1), "spans": F.lit(2), "a.b": F.lit(3)}
+    )
+    found = chunk_dedup.deduplicate_chunks(documents.repartition(3), most_bits=most_bits)
+    assert [(r.text, r.n_spans) for r in found.orderBy("doc_id").collect()] == chunks_by_hand(texts)
+    assert found.columns == [*documents.columns, "n_removed", "n_spans", "n_bytes"]
+    assert found.where("values = 'x' AND document = 1 AND spans = 2 AND `a.b` = 3").count() == len(texts)
+
+
 def test_touching_spans_are_one():
     starts, ends = spans.merge_spans(np.array([30, 0, 10, 50]), np.array([40, 10, 20, 51]), least=2)
     assert starts.tolist() == [0, 30] and ends.tolist() == [20, 40]
