@@ -93,8 +93,13 @@ def extract_sales(raw: DataFrame, limit: int = 200_000) -> DataFrame:
 # ---------------------------------------------------------------- permits
 
 
-def permits_with_borough(raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Extract rows (no cap) with a non-null borough, typed and derived, before deduplication."""
+def permits_with_borough(
+    raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_formats: Sequence[str] = (), extra: Sequence[str] = ()
+) -> DataFrame:
+    """Extract rows (no cap) with a non-null borough, typed and derived, before deduplication.
+
+    `extra` names further raw columns to carry along.
+    """
     rows = permit_extract_rows(raw, city, date_formats).where(F.col("borough").isNotNull())
     filing = parse_date("filing_date", date_formats)
     issuance = parse_date("issuance_date")
@@ -115,6 +120,7 @@ def permits_with_borough(raw: DataFrame, city: CityConfig = DEFAULT_CITY, date_f
         F.month(filing).alias("permit_month"),
         clip_lower(lag, 0).alias("approval_lag_days"),
         indicator(F.col("permit_type") == F.lit(city.new_building_type)).alias("is_new_building"),
+        *extra,
     )
 
 

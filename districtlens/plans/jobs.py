@@ -21,7 +21,7 @@ from districtlens.functions.parsing import parse_date, parse_int32, parse_intege
 from districtlens.operators import profiling
 from districtlens.operators.panel import monthly_counts
 from districtlens.operators import modeling as modeling_ops
-from districtlens.plans import cleaning, exploration, modeling, panels, parcels, quarantine, reports, transit
+from districtlens.plans import cleaning, exploration, hotspots, modeling, panels, parcels, quarantine, reports, revisions, transit
 from districtlens.plans.stages import DistrictPipeline
 from districtlens.session import new_run_dir
 from districtlens.sources.readers import read_csv_stage, read_raw, write_csv_stage, write_stage
@@ -386,7 +386,17 @@ def permit_date_recovery(spark: SparkSession, data_dir: str, formats: Sequence[s
     """What further date formats add to each district's yearly permits, and which labels they change."""
     raw = _raw(spark, data_dir, "permit_filings")
     default, recovered = (panels.permit_counts(cleaning.clean_permits(raw, date_formats=more)) for more in ((), formats))
-    return panels.panel_comparison(default, recovered)
+    return panels.panel_comparison(default, recovered, "recovered")
+
+
+def late_filing_revisions(spark: SparkSession, data_dir: str, months: Sequence[int] = (0, 3, 6, 12, 24)) -> DataFrame:
+    """How late filings change each district's yearly permits and label, to tell when a label can be trusted."""
+    return revisions.late_filing_revisions(_raw(spark, data_dir, "permit_filings"), months)
+
+
+def permit_panel_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What filings without a borough, district or building add to the permit panel once repaired."""
+    return revisions.permit_panel_repair(_raw(spark, data_dir, "permit_filings"), _raw(spark, data_dir, "tax_lots"))
 
 
 def cleaning_flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -558,6 +568,20 @@ def parcel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history
 
 
+def permit_hotspots(spark: SparkSession, data_dir: str, cell_m: float = 800.0) -> DataFrame:
+    """Where filings cluster on a grid; the counts without a lot are published as `hotspot_matches`."""
+    permits = publish(_permits(spark, data_dir, "borough", "block", "lot", "permit_year"), "placed_permits")
+    scores, matches = hotspots.permit_hotspots(permits, _lots(spark, data_dir), cell_m)
+    publish(matches, "hotspot_matches")
+    return scores
+
+
+def neighborhood_merge_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How spellings of a neighborhood that are counted apart distort borough prices."""
+    merged = publish(panels.sales_panel(panels.merged_spellings(_sales(spark, data_dir))), "merged_sales_panel")
+    return panels.neighborhood_merge_effect(sales_panel(spark, data_dir), merged)
+
+
 # ---------------------------------------------------------------- the exploration step
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from districtlens.functions.parsing import strip_blanks
 from districtlens.operators.panel import label_top_quantile, latest_non_null, pct_change, rolling_mean
 from districtlens.operators.quantiles import DEFAULT_MAX_GROUP_ROWS, exact_percentile
 
@@ -52,19 +53,19 @@ def top_quartile_districts(panel: DataFrame, q: float = 0.75) -> DataFrame:
     return labelled.select(*DISTRICT_YEAR, "total_permits", "high_development")
 
 
-def panel_comparison(default: DataFrame, recovered: DataFrame) -> DataFrame:
+def panel_comparison(default: DataFrame, changed: DataFrame, name: str) -> DataFrame:
     """Permits and top-quartile labels of two panels side by side, for every district-year in either.
 
-    A panel without the district-year has 0 permits and no label.
+    A panel without the district-year has 0 permits and no label. `name` says what was done to the second one.
     """
     sides = [
         top_quartile_districts(panel).select(
-            *DISTRICT_YEAR, F.col("total_permits").alias(f"permits_{name}"), F.col("high_development").alias(f"high_{name}")
+            *DISTRICT_YEAR, F.col("total_permits").alias(f"permits_{side}"), F.col("high_development").alias(f"high_{side}")
         )
-        for name, panel in (("default", default), ("recovered", recovered))
+        for side, panel in (("default", default), (name, changed))
     ]
-    counts = [F.coalesce(f"permits_{name}", F.lit(0)).cast("long").alias(f"permits_{name}") for name in ("default", "recovered")]
-    return sides[0].join(sides[1], DISTRICT_YEAR, "full").select(*DISTRICT_YEAR, *counts, "high_default", "high_recovered")
+    counts = [F.coalesce(f"permits_{side}", F.lit(0)).cast("long").alias(f"permits_{side}") for side in ("default", name)]
+    return sides[0].join(sides[1], DISTRICT_YEAR, "full").select(*DISTRICT_YEAR, *counts, "high_default", f"high_{name}")
 
 
 def sales_panel(clean_sales: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
@@ -140,3 +141,24 @@ def latest_borough_sales(borough_year: DataFrame) -> DataFrame:
     """Each borough's latest non-null value of each sales measure (years may differ per column)."""
     return latest_non_null(borough_year, ["borough"], "sale_year", BOROUGH_SALES_MEASURES)
 
+
+def merged_spellings(clean_sales: DataFrame) -> DataFrame:
+    """Sales with one spelling per neighborhood: upper case, single blanks, none around it."""
+    single = F.regexp_replace(strip_blanks("neighborhood"), "[ \\t]+", " ")
+    return clean_sales.withColumn("neighborhood", F.upper(single))
+
+
+def neighborhood_merge_effect(panel: DataFrame, merged_panel: DataFrame) -> DataFrame:
+    """Borough prices and appreciation from a sales panel as it is and from one of `merged_spellings`."""
+    keys = ["borough", "sale_year"]
+    sides = []
+    for name, count, side in (("default", "n_spellings", panel), ("merged", "n_neighborhoods", merged_panel)):
+        sales = borough_sales_year(side).select(
+            *keys,
+            F.col("borough_median_price").alias(f"median_{name}"),
+            F.col("borough_price_appreciation").alias(f"appreciation_{name}"),
+        )
+        sides.append(sales.join(side.groupBy(*keys).agg(F.count("*").alias(count)), keys))
+    return sides[0].join(sides[1], keys).select(
+        *keys, "n_spellings", "n_neighborhoods", "median_default", "median_merged", "appreciation_default", "appreciation_merged"
+    )
