@@ -31,7 +31,7 @@ PAGE = (
 )
 ATTRIBUTES = r"(?:[^>\"'/]++|\"[^\"]*\"|'[^']*'|/(?!>))*+"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:.*?</\1\s*>|.*\Z)|<[!?][^>]*(?:>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])(?:.*?</\1(?=[\s/>])[^>]*>|.*\Z)|<[!?][^>]*(?:>|\Z)"
     rf"|<(?:{HIDDEN})(?=[\s>]){ATTRIBUTES}>.*?</(?:{HIDDEN})\s*>"
     rf"|<svg(?=[\s/>]){ATTRIBUTES}(?:/>|>(?:[^<]++|<(?!/svg\b|/?(?:{PAGE})[\s/>]))*+(?:</svg\s*>)?)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))",
@@ -48,16 +48,28 @@ OPTIONAL_END = frozenset("p li dt dd tr td th thead tbody tfoot option h1 h2 h3
 CONTENT = frozenset(("article", "main"))
 OTHER = frozenset("nav aside footer form button select dialog menu".split())
 HINT = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HINT_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored banner promo sidebar menu nav navbar navigation breadcrumb "
-    "breadcrumbs comment comments disqus reply replies cookie cookies consent notice popup modal newsletter subscribe "
-    "subscription share sharing social related widget login signup footer complementary contentinfo search".split()
+# Words in class names and the like that say what an element holds. The first count anywhere in a name, the second
+# where the name ends in them ("post-comments", not "comment-culture"), as do the third, which only make it likely.
+ALWAYS_OTHER = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored promo disqus cookie cookies consent newsletter "
+    "complementary contentinfo".split()
+)
+NAMED_OTHER = frozenset(
+    "banner sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments reply replies notice popup modal "
+    "subscribe subscription footer".split()
+)
+LIKELY_OTHER = frozenset("share sharing social related widget login signup search".split())
+# Words for the shape of an element, which say nothing about what it holds.
+SHAPES = frozenset(
+    "area bar block body bottom box button buttons card column container content group inner item items left link links "
+    "list outer overlay panel right row section slot text title top wrap wrapper".split()
 )
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "content", "marked")
 
 # Blocks labelled by hand, in the order of FEATURES, and 1 for article text. "content" is 1 inside an article
-# element, 0 outside one, and 0.5 on pages that have none.
+# element, 0 outside one, and 0.5 on pages that have none. "marked" is 1 in an element for something else and 0.5 in
+# one whose name makes that likely.
 LABELLED_BLOCKS = (
     (9, 0.0, 12, 0.0, 60, 0.0, 1.0, 0, 1),
     (60, 0.0, 9, 0.0, 45, 0.0, 1.0, 0, 1),
@@ -110,6 +122,35 @@ LABELLED_BLOCKS = (
     (80, 0.0, 40, 0.0, 60, 0.0, 0.5, 1, 0),
     (10, 0.0, 60, 0.0, 12, 0.0, 0.5, 1, 0),
     (2, 1.0, 3, 0.5, 2, 1.0, 0.5, 1, 0),
+    (3, 1.0, 60, 0.0, 3, 1.0, 1.0, 0.5, 0),
+    (1, 1.0, 3, 1.0, 1, 1.0, 0.5, 0.5, 0),
+    (4, 0.0, 30, 0.0, 2, 1.0, 1.0, 0.5, 0),
+    (13, 0.0, 50, 0.0, 40, 0.0, 1.0, 0.5, 0),
+    (8, 1.0, 7, 1.0, 9, 1.0, 1.0, 0.5, 0),
+    (2, 0.0, 50, 0.0, 6, 0.9, 0.5, 0.5, 0),
+    (45, 0.0, 12, 0.0, 38, 0.0, 1.0, 0.5, 1),
+    (30, 0.05, 60, 0.0, 4, 0.0, 1.0, 0.5, 1),
+    (60, 0.0, 20, 0.1, 50, 0.0, 0.5, 0.5, 1),
+    (28, 0.0, 3, 0.0, 5, 0.0, 0.5, 0.5, 1),
+    (9, 1.0, 11, 1.0, 8, 1.0, 1.0, 0, 1),
+    (12, 1.0, 1, 0.0, 9, 1.0, 1.0, 0, 1),
+    (8, 1.0, 10, 1.0, 0, 0.0, 1.0, 0, 1),
+    (1, 0.0, 25, 0.0, 11, 1.0, 1.0, 0, 1),
+    (2, 0.0, 40, 0.0, 7, 1.0, 1.0, 0, 1),
+    (6, 0.0, 55, 0.0, 12, 1.0, 1.0, 0, 1),
+    (70, 0.0, 8, 0.0, 1, 1.0, 1.0, 0, 1),
+    (20, 0.0, 35, 0.0, 2, 1.0, 0.5, 0, 1),
+    (45, 0.05, 30, 0.0, 3, 1.0, 0.5, 0, 1),
+    (1, 0.0, 1, 0.0, 22, 0.0, 1.0, 0, 1),
+    (2, 0.0, 1, 0.0, 30, 0.0, 0.5, 0, 1),
+    (2, 0.0, 2, 0.0, 15, 0.1, 0.5, 0, 1),
+    (2, 1.0, 3, 1.0, 25, 0.0, 0.5, 0, 0),
+    (1, 1.0, 2, 1.0, 4, 0.0, 0.5, 0, 0),
+    (2, 1.0, 30, 0.0, 3, 1.0, 1.0, 0, 0),
+    (3, 1.0, 2, 1.0, 40, 0.0, 1.0, 0, 0),
+    (1, 1.0, 2, 1.0, 2, 1.0, 1.0, 0, 0),
+    (14, 1.0, 9, 1.0, 16, 1.0, 1.0, 0, 1),
+    (10, 0.9, 13, 1.0, 35, 0.0, 1.0, 0, 1),
 )
 
 
@@ -118,17 +159,25 @@ class Block(NamedTuple):
     words: int
     links: float
     inside: bool
-    marked: bool
+    marked: float
 
 
-def _marked(tag: str, attributes: str, inside: bool) -> bool:
-    """Does an element say that it holds something other than article text?"""
+def _marked(tag: str, attributes: str, inside: bool) -> float:
+    """How surely an element says that it holds something other than article text: 0, 0.5 or 1."""
     if tag in OTHER or tag == "header" and not inside:
-        return True
+        return 1.0
     if tag in CONTENT or tag in ("html", "body") or "=" not in attributes:
-        return False
-    values = " ".join(double or single or bare for double, single, bare in HINT.findall(attributes))
-    return not HINT_WORDS.isdisjoint(re.split(r"[^a-z]+", values.lower()))
+        return 0.0
+    grade = 0.0
+    for double, single, bare in HINT.findall(attributes):
+        for name in (double or single or bare).lower().split():
+            words = re.findall("[a-z]+", name)
+            subject = next((word for word in reversed(words) if word not in SHAPES), "")
+            if subject in NAMED_OTHER or not ALWAYS_OTHER.isdisjoint(words):
+                return 1.0
+            if subject in LIKELY_OTHER:
+                grade = 0.5
+    return grade
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -137,7 +186,7 @@ def text_blocks(page: str) -> list[Block]:
     Inline elements don't end a block. Unclosed elements end with the element around them.
     """
     blocks: list[Block] = []
-    open_elements = [("", False, False)]  # tag, inside an article, marked as something else
+    open_elements = [("", False, 0.0)]  # tag, inside an article, marked as something else
     pieces: list[str] = []
     linked: list[str] = []
     in_link = False
@@ -172,7 +221,7 @@ def text_blocks(page: str) -> list[Block]:
         if tag in INLINE:
             if tag in VOID or tag == "a":
                 continue
-            opens_marked = not closing and not marked and _marked(tag, found[4], inside)
+            opens_marked = not closing and _marked(tag, found[4], inside) > marked
             if not opens_marked and not (closing and open_elements[-1][0] == tag):
                 continue
         close_block()
@@ -186,7 +235,7 @@ def text_blocks(page: str) -> list[Block]:
             if tag in OPTIONAL_END and open_elements[-1][0] == tag:
                 open_elements.pop()
                 _, inside, marked = open_elements[-1]
-            open_elements.append((tag, inside or tag in CONTENT, marked or _marked(tag, found[4], inside)))
+            open_elements.append((tag, inside or tag in CONTENT, max(marked, _marked(tag, found[4], inside))))
     add(page[end:])
     close_block()
     return blocks

@@ -48,6 +48,32 @@ def test_text_after_embedded_elements(part, text):
     assert html_text.main_text(page, html_text.train_block_tree()) == wanted
 
 
+PARAGRAPH = "The river rises in the hills above the town and runs past the old mill, where bread was baked for a hundred years."
+
+
+@pytest.mark.parametrize(
+    "part, kept",
+    [
+        (f"<title-bar>Rivers</title-bar><style-guide>Notes</style-guide><p>{PARAGRAPH}</p>", f"Rivers Notes {PARAGRAPH}"),
+        (f"<script>let a = 1</script ><p>{PARAGRAPH}</p>", PARAGRAPH),
+        (f'<div class="social-story"><h2>Mills</h2><p>{PARAGRAPH}</p></div>', f"Mills {PARAGRAPH}"),
+        (f'<div class="related"><p>{PARAGRAPH}</p></div>', PARAGRAPH),
+        (f'<p id="share-price">{PARAGRAPH}</p>', PARAGRAPH),
+        (f'<div class="post-comments-list"><p>{PARAGRAPH}</p></div>', ""),
+        (f'<div class="sponsored-post"><p>{PARAGRAPH}</p></div>', ""),
+        ('<div class="share-buttons"><a href="/x">Share</a></div><div class="social"><a href="/y">Follow us</a></div>', ""),
+        (
+            "<h2>Sources</h2><ol><li><a href='/1'>A short history of mills and bakers along the river</a></li>"
+            "<li><a href='/2'>Bread in the hill towns, a survey of old recipes</a></li></ol>",
+            "Sources A short history of mills and bakers along the river Bread in the hill towns, a survey of old recipes",
+        ),
+    ],
+)
+def test_names_and_links_are_weighed_with_the_text(part, kept):
+    page = f"<article><p>{PARAGRAPH}</p>{part}<p>{PARAGRAPH}</p></article>"
+    assert html_text.main_text(page, html_text.train_block_tree()) == " ".join(f"{PARAGRAPH} {kept} {PARAGRAPH}".split())
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule, verdict",
     [
