@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from districtlens.llm.expressions import spare_name
+from districtlens.llm.tables import stored
 from districtlens.session import cut_lineage
 
 # Per byte: A to Z lower-cased, other ASCII but letters and digits blank, the rest as it is.
@@ -122,38 +124,41 @@ def decontaminate(
     wordless items are never found.
 
     An automaton holds up to ``max_bytes`` of benchmark text. A larger benchmark is searched part by part,
-    each part's finds written to the checkpoint folder before the next is loaded, and merged by document;
-    that needs ``doc_id`` to be unique.
+    each part's finds written to the checkpoint folder before the next is loaded. They are merged by the numbers
+    that the documents' rows get when written there first, so ids can be null or repeated.
     """
     known = benchmark.select(F.col("item_id").cast("string"), "text").dropna()
     size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // max_bytes
+    hits = spare_name(documents, "hits")
     if parts == 1:
-        found = documents.withColumn("_found", _search(map(tuple, known.collect()), window)("text"))
+        found = documents.withColumn(hits, _search(map(tuple, known.collect()), window)("text"))
     else:
+        row = spare_name(documents, "row")
+        numbered = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
         finds = []
         for part in range(parts):
             items = known.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
             search = _search(map(tuple, items), window)
-            finds.append(cut_lineage(documents.select("doc_id", search("text").alias("_found"))))
+            finds.append(cut_lineage(numbered.select(row, search("text").alias("found"))))
         merged = finds[0]
         for other in finds[1:]:
             merged = merged.unionAll(other)
         together = F.struct(
-            F.max("_found.n_words").alias("n_words"),
-            F.flatten(F.collect_list("_found.passages")).alias("passages"),
-            F.array_distinct(F.flatten(F.collect_list("_found.items"))).alias("items"),
+            F.max("found.n_words").alias("n_words"),
+            F.flatten(F.collect_list("found.passages")).alias("passages"),
+            F.array_distinct(F.flatten(F.collect_list("found.items"))).alias("items"),
         )
-        found = documents.join(merged.groupBy("doc_id").agg(together.alias("_found")), "doc_id")
+        found = numbered.join(merged.groupBy(row).agg(together.alias(hits)), row).drop(row)
     return (
         found.withColumns(
             {
-                "n_words": F.col("_found.n_words"),
-                "n_hit": _covered_words(F.col("_found.passages")),
-                "items": F.array_sort("_found.items"),
-                "passages": F.col("_found.passages"),
+                "n_words": F.col(hits)["n_words"],
+                "n_hit": _covered_words(F.col(hits)["passages"]),
+                "items": F.array_sort(F.col(hits)["items"]),
+                "passages": F.col(hits)["passages"],
             }
         )
         .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
-        .drop("_found")
+        .drop(hits)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -28,3 +28,11 @@ def lower_ascii(text: Column) -> Column:
 def words_of(text: Column) -> Column:
     """Runs of characters between ASCII white space; an empty array for a null text."""
     return F.coalesce(F.filter(F.split(text, WHITE_SPACE), lambda word: word != ""), F.array().cast("array<string>"))
+
+
+def spare_name(table: DataFrame, purpose: str) -> str:
+    """Name for a temporary column that no column of the table has, whatever its case."""
+    taken, name = {column.lower() for column in table.columns}, purpose
+    while name in taken:
+        name += "_"
+    return name

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from districtlens.llm.expressions import spare_name
+
 WINDOW = 64
 UNKNOWN = "und"
 
@@ -216,10 +218,11 @@ def identify_language(documents: DataFrame, labelled: DataFrame, per_language: i
         return pa.array(out, kind)
 
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    predicted = documents.withColumn("_found", predict("text"))
+    found = spare_name(documents, "found")
+    predicted = documents.withColumn(found, predict("text"))
     return predicted.withColumns(
         {
-            "lang_pred": F.when(readable, F.col("_found.lang")).otherwise(UNKNOWN),
-            "score": F.when(readable, F.col("_found.score")).otherwise(0.0),
+            "lang_pred": F.when(readable, F.col(found)["lang"]).otherwise(UNKNOWN),
+            "score": F.when(readable, F.col(found)["score"]).otherwise(0.0),
         }
-    ).drop("_found")
+    ).drop(found)

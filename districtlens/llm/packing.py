@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from districtlens.llm.expressions import spare_name
 from districtlens.llm.tables import join_stored, stored
 
 VOCABULARY = "word_bpe_49k.json"
@@ -88,18 +89,19 @@ def tokenize(documents: DataFrame, vocabulary: str | None = None, capacity: int
         return pa.array((ids.encode(text.as_py() or "") + bytes(4) for text in texts), pa.binary())
 
     size = 4 * capacity
-    last = F.floor((F.octet_length("_ids") - 1) / size).cast("int")
-    pieces = documents.withColumn("_ids", encode("text")).drop("text", "piece", "start", "length", "ids")
+    all_ids = spare_name(documents, "all_ids")
+    last = F.floor((F.octet_length(all_ids) - 1) / size).cast("int")
+    pieces = documents.withColumn(all_ids, encode("text")).drop("text", "piece", "start", "length", "ids")
     return (
         pieces.withColumn("piece", F.explode(F.sequence(F.lit(0), last)))
-        .withColumn("ids", F.col("_ids").substr(F.col("piece") * size + 1, F.lit(size)))
+        .withColumn("ids", F.col(all_ids).substr(F.col("piece") * size + 1, F.lit(size)))
         .withColumns(
             {
                 "start": F.col("piece").cast("long") * capacity,
                 "length": F.floor(F.octet_length("ids") / 4).cast("long"),
             }
         )
-        .drop("_ids")
+        .drop(all_ids)
     )
 
 
@@ -230,8 +232,10 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
 
     Tokens are written once; only lengths are shuffled for the packing, and the places found are joined back.
     """
-    numbered = tokenize(documents, vocabulary, capacity).withColumn("_row", F.monotonically_increasing_id())
+    tokenized = tokenize(documents, vocabulary, capacity)
+    row = spare_name(tokenized, "row")
+    numbered = tokenized.withColumn(row, F.monotonically_increasing_id())
     pieces = stored(numbered, "token-pieces")
-    places = pack(pieces.select("doc_id", "piece", "length", "_row"), capacity).select("_row", "sequence_id", "offset")
-    placed = join_stored(pieces.drop("sequence_id", "offset"), stored(places, "sequence-places"), "_row")
-    return placed.drop("_row")
+    places = pack(pieces.select("doc_id", "piece", "length", row), capacity).select(row, "sequence_id", "offset")
+    placed = join_stored(pieces.drop("sequence_id", "offset"), stored(places, "sequence-places"), row)
+    return placed.drop(row)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.llm.expressions import bind, words_of
+from districtlens.llm.expressions import bind, spare_name, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
@@ -114,14 +114,15 @@ def text_measures(documents: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.size(lines).alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"))
 
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    by_words, by_lines = spare_name(documents, "by_words"), spare_name(documents, "by_lines")
     counted = documents.withColumns(
         {
-            "_of_words": bind(words_of(body), of_words),
-            "_of_lines": bind(lines, of_lines),
+            by_words: bind(words_of(body), of_words),
+            by_lines: bind(lines, of_lines),
             "n_symbols": (F.length(body) - F.length(F.regexp_replace(body, f"[{SYMBOLS}]+", ""))).cast("long"),
         }
     )
-    parts = {"_of_words": ("n_words", "word_chars", "n_repeat_words", "n_stop_words"), "_of_lines": ("n_lines", "n_dup_lines")}
+    parts = {by_words: ("n_words", "word_chars", "n_repeat_words", "n_stop_words"), by_lines: ("n_lines", "n_dup_lines")}
     return counted.withColumns(
         {name: F.col(part)[name].cast("long") for part, names in parts.items() for name in names}
     ).drop(*parts)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from districtlens.llm.expressions import lower_ascii
+from districtlens.llm.expressions import lower_ascii, spare_name
 
 ALLOW, BLOCK = "allow", "block"
 BUCKETS = 1 << 13
@@ -184,8 +184,9 @@ def filter_urls(
         for rule in longest_first
     ]
     chosen = F.coalesce(*fitting, F.lit(None).cast("struct<col1:string,col2:string>"))
-    judged = split.withColumns({"_rule": chosen, "score": score("host", "path")})
+    fit = spare_name(split, "fit")
+    judged = split.withColumns({fit: chosen, "score": score("host", "path")})
     by_model = F.when(F.col("score") >= threshold, BLOCK).otherwise(ALLOW)
     return judged.withColumns(
-        {"rule": F.col("_rule.col1"), "verdict": F.coalesce(F.col("_rule.col2"), by_model)}
-    ).drop("_rule")
+        {"rule": F.col(fit)["col1"], "verdict": F.coalesce(F.col(fit)["col2"], by_model)}
+    ).drop(fit)
