@@ -23,6 +23,7 @@ from districtlens.llm.tables import join_stored, stored
 
 BANDS, ROWS = 18, 6  # lines at a similarity of 0.8 share a band with a chance of 0.996, at 0.4 of 0.07
 SHINGLE = 5
+BLOCK = 200  # lines whose shingles fit the processor's cache together
 FACTORS = np.random.default_rng(3).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -43,23 +44,30 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return mix(key[np.repeat(first - starts, counts) + np.arange(counts.sum())]), starts
 
 
+def _band_keys(lines: list[str]) -> np.ndarray:
+    hashes, starts = shingle_hashes(lines)
+    product, least = np.empty_like(hashes), np.empty((BANDS * ROWS, len(starts)), np.uint64)
+    for row, factor in enumerate(FACTORS):
+        np.minimum.reduceat(np.multiply(hashes, factor, out=product), starts, out=least[row])
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(starts), axis=1)
+    for row in range(ROWS):
+        keys = mix(keys + least[row::ROWS])
+    return keys.T
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def _bands(lines: pa.Array) -> pa.Array:
     """One key per line and band of its MinHash signature."""
-    hashes, starts = shingle_hashes(lines.to_pylist())
-    keys = np.empty((len(starts), BANDS), np.uint64)
-    for band in range(BANDS):
-        key = np.full(len(starts), band, np.uint64)
-        for factor in FACTORS[band * ROWS : (band + 1) * ROWS]:
-            key = mix(key + np.minimum.reduceat(hashes * factor, starts))
-        keys[:, band] = key
+    texts = lines.to_pylist()
+    keys = np.empty((len(texts), BANDS), np.uint64)
+    for at in range(0, len(texts), BLOCK):
+        keys[at : at + BLOCK] = _band_keys(texts[at : at + BLOCK])
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * BANDS, keys.view(np.int64).ravel())
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _shingles(lines: pa.Array) -> pa.Array:
+def _shingles(lines: pa.Array) -> list[np.ndarray]:
     hashes, starts = shingle_hashes(lines.to_pylist())
-    return pa.array([np.unique(own).view(np.int64) for own in np.split(hashes, starts[1:])], pa.list_(pa.int64()))
+    return [np.unique(own) for own in np.split(hashes, starts[1:])]
 
 
 def _alike(threshold: float):
@@ -89,13 +97,11 @@ def split_lines(documents: DataFrame) -> DataFrame:
 
 def _line_groups(lines: DataFrame, threshold: float) -> DataFrame:
     """Hash and group of every line that is like a different one."""
-    signed = stored(lines.select(F.col("key").alias("item"), _bands("line").alias("bands")), "line-bands")
-
     def texts_of(items: DataFrame) -> DataFrame:
         texts = join_stored(lines.select(F.col("key").alias("item"), "line"), items, "item", "left_semi")
         return texts.groupBy("item").agg(F.min("line").alias("own"))
 
-    bands = signed.select("item", F.explode("bands").alias("band"))
+    bands = lines.select(F.col("key").alias("item"), F.explode(_bands("line")).alias("band"))
     return similar_classes(bands, texts_of, threshold, _alike(threshold), _shingles, repeated=True)
 
 

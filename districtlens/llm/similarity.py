@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from districtlens.llm.components import connected_components
 from districtlens.llm.tables import join_stored, stored
 
 ROUNDING = 1e-6  # keeps pairs exactly at the threshold
+MARKS = 4096  # bits of a bitmap
 
 
 def _with_class(members: DataFrame, classes: DataFrame | None) -> DataFrame:
@@ -20,37 +23,85 @@ def _with_class(members: DataFrame, classes: DataFrame | None) -> DataFrame:
     return join_stored(members, classes, "item", "left").withColumn("class_id", F.coalesce("class_id", "item"))
 
 
-def rare_element_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``leader`` < ``item`` of different classes that can be similar; no similar pair is missing.
+def _arrays(own: pa.Array) -> list[np.ndarray]:
+    return [elements.values.to_numpy() for elements in own]
 
-    ``sets`` has ``item``, ``class_id`` and ``own``. The elements of each set are put in one common order, those
-    found in a single class first, then from rare to frequent. Similar sets share one of their first elements, as
-    too few would be left otherwise. Where that is the first one they share, the rest of both sets after it and
-    their sizes limit how similar they can be.
+
+def _marks(sets: list[np.ndarray]) -> np.ndarray:
+    """A bitmap per set with the bit of each of its elements."""
+    bits = np.zeros((len(sets), MARKS), bool)
+    rows = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    bits[rows, np.concatenate(sets).view(np.uint64) % np.uint64(MARKS)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def similar_pairs_of(sets: list[np.ndarray], classes: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
+    """Pairs of different ``classes`` whose sets of distinct elements have that Jaccard similarity.
+
+    A bit that only one of two bitmaps has stands for an element that the other set lacks. This limits what they
+    have in common, so that few pairs are left to compare element by element.
     """
-    elements = sets.select("item", "class_id", F.size("own").alias("n"), F.explode("own").alias("element"))
-    spread = elements.groupBy("element").agg(
-        F.count("*").alias("holders"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
-    )
-    across = elements.join(spread.where("low < high").select("element", "holders"), "element")
-    ordered = across.groupBy("item", "class_id", "n").agg(
-        F.array_sort(F.collect_list(F.struct("holders", "element"))).alias("order")
-    )
-    ordered = ordered.withColumn("before", F.col("n") - F.size("order"))
-    first = F.floor((1 - threshold) * F.col("n") + ROUNDING) + 1 - F.col("before")
-    ordered = ordered.withColumn("order", F.slice("order", 1, F.greatest(first, F.lit(0)).cast("int")))
-    keys = ordered.select("item", "class_id", "n", "before", F.posexplode("order").alias("at", "key"))
-    keys = keys.select("item", "class_id", "n", (F.col("n") - F.col("before") - F.col("at")).alias("rest"), "key.element")
-    keys = stored(keys, "rare-elements")
-    a, b = keys.alias("a"), keys.alias("b")
-    least_common = threshold / (1 + threshold) * (F.col("a.n") + F.col("b.n")) - ROUNDING
-    possible = (
-        (F.col("a.element") == F.col("b.element"))
-        & (F.col("a.item") < F.col("b.item"))
-        & (F.col("a.class_id") != F.col("b.class_id"))
-        & (F.least("a.rest", "b.rest") >= least_common)
+    sizes, marks = np.array([len(own) for own in sets]), _marks(sets)
+    marked = np.bitwise_count(marks).sum(axis=1, dtype=np.int64)
+    for at in range(len(sets) - 1):
+        others = at + 1 + np.flatnonzero(classes[at + 1 :] != classes[at])
+        both = np.bitwise_count(marks[others] & marks[at]).sum(axis=1, dtype=np.int64)
+        most = np.minimum(sizes[at] - marked[at], sizes[others] - marked[others]) + both
+        possible = most >= threshold * (sizes[at] + sizes[others] - most) - ROUNDING
+        for other in others[possible].tolist():
+            common = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
+            if common >= threshold * (sizes[at] + sizes[other] - common):
+                yield at, other
+
+
+def pairs_within(
+    members: DataFrame, threshold: float, elements: Callable[[pa.Array], list[np.ndarray]], most: int = 1024
+) -> DataFrame:
+    """Similar pairs, ``item`` and ``leader``, of different classes in the same band; none is missing.
+
+    ``members`` has ``band``, ``n`` (its size), ``item``, ``class_id`` and ``own``. A band of over ``most`` items is
+    dealt out to parts, and every two parts meet in a task of their own.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        items, classes = (group[name].to_numpy() for name in ("item", "class_id"))
+        sets = elements(group["own"].combine_chunks())
+        pairs = np.array(list(similar_pairs_of(sets, classes, threshold)), np.int64).reshape(-1, 2)
+        return pa.table({"item": items[pairs[:, 0]], "leader": items[pairs[:, 1]]})
+
+    parts = F.ceil(F.col("n") / most)
+    part = F.pmod(F.xxhash64("item", "band"), parts)
+    meeting = F.transform(
+        F.sequence(F.lit(0).cast("long"), parts - 1),
+        lambda other: F.struct(F.least(part, other).alias("one"), F.greatest(part, other).alias("two")),
     )
-    return a.join(b, possible).select(F.col("a.item").alias("leader"), F.col("b.item").alias("item"))
+    dealt = members.select("band", "item", "class_id", "own", F.inline(meeting))
+    return dealt.groupBy("band", "one", "two").applyInArrow(compare, "item long, leader long").distinct()
+
+
+def _beside_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by band and item, those next to a different item of their band."""
+    bands, items, linked = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, bool)
+    for batch in batches:
+        # The last row of a batch waits for the one after it.
+        bands = np.append(bands[-1:], batch.column("band").to_numpy())
+        items = np.append(items[-1:], batch.column("item").to_numpy())
+        links = (bands[1:] == bands[:-1]) & (items[1:] != items[:-1])
+        linked = np.append(linked[-1:], links)
+        found = linked[:-1] | links
+        yield pa.RecordBatch.from_arrays([pa.array(bands[:-1][found]), pa.array(items[:-1][found])], ["band", "item"])
+    if linked[-1]:
+        yield pa.RecordBatch.from_arrays([pa.array(bands[-1:]), pa.array(items[-1:])], ["band", "item"])
+
+
+def shared_bands(bands: DataFrame) -> DataFrame:
+    """Rows of ``bands`` whose band holds different items; of a repeated row at least one stays.
+
+    Most bands hold a single item. They are moved once, to sort them, and never written down: in the order of
+    items, every item of a shared band has a different one next to it.
+    """
+    ordered = bands.select("band", "item").repartition("band").sortWithinPartitions("band", "item")
+    return ordered.mapInArrow(_beside_others, "band long, item long")
 
 
 def jaccard_at_least(threshold: float) -> Callable[[Column, Column], Column]:
@@ -68,24 +119,23 @@ def similar_classes(
     sets_of: Callable[[DataFrame], DataFrame],
     threshold: float,
     similar: Callable[[Column, Column], Column] | None = None,
-    elements: Callable[[str], Column] = F.col,
+    elements: Callable[[pa.Array], list[np.ndarray]] = _arrays,
     repeated: bool = False,
 ) -> DataFrame:
     """Items joined by links of Jaccard similarity ``threshold`` or more: columns ``item`` and ``class_id``.
 
     ``bands`` has a row per ``item`` (a long) and ``band`` key; ``sets_of`` returns ``item`` and ``own``, the
     distinct elements as an array, for a table of items. ``own`` can also be something shorter that stands for
-    them, if ``similar`` compares two of these and ``elements`` makes the array. Rows of ``bands`` can be
+    them, if ``similar`` compares two of these and ``elements`` makes the arrays. Rows of ``bands`` can be
     ``repeated``. Items alike to no other are left out; ``class_id`` is the smallest item of the class.
 
     Everything that shares a band is first compared with two leaders of the band, which joins large groups at
     a cost that grows with the number of items and not with its square. Bands that still hold several classes
     choose new leaders at random and compare what is not yet in the leader's class, as long as the last round
-    linked one of their items. What then shares a band but no class is settled by a join on rare elements, so
-    that every similar pair with a band in common ends in one class.
+    linked one of their items. What then shares a band but no class is compared within the band, so that every
+    similar pair with a band in common ends in one class.
     """
-    shared = bands.groupBy("band").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    members = join_stored(bands, stored(shared.select("band"), "shared-bands"), "band")
+    members = shared_bands(bands)
     members = stored(members.distinct() if repeated else members, "band-members")
     sets = stored(sets_of(stored(members.select("item").distinct(), "candidates")), "candidate-sets")
     alike = (similar or jaccard_at_least(threshold))(F.col("own"), F.col("other"))
@@ -123,11 +173,10 @@ def similar_classes(
     unsettled = labelled.groupBy("band").agg(
         F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
     )
-    unsettled = stored(unsettled.where("n > 3 AND low < high").select("band"), "unsettled-bands")
-    rest = stored(join_stored(labelled, unsettled, "band", "left_semi").select("item", "class_id").distinct(), "unsettled")
+    unsettled = stored(unsettled.where("n > 3 AND low < high").select("band", "n"), "unsettled-bands")
+    rest = stored(join_stored(labelled, unsettled, "band"), "unsettled")
     if not rest.isEmpty():
-        unsettled_sets = join_stored(sets, rest, "item").withColumn("own", elements("own"))
-        found = similar_pairs(rare_element_pairs(unsettled_sets, threshold))
+        found = stored(pairs_within(rest.join(sets, "item"), threshold, elements), "links")
         if not found.isEmpty():
             links = found if links is None else links.unionAll(found)
             classes = stored(connected_components(links).toDF("item", "class_id"), "classes")
