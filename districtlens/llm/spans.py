@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from districtlens.llm.tables import join_stored, stored
+from districtlens.llm.tables import join_stored
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray, least: int = 1) -> tuple[np.ndarray, np.ndarray]:
@@ -49,25 +49,3 @@ def cut_documents(documents: DataFrame, lists: DataFrame, cut: Callable[[Column,
     found = joined.select("document", cut(F.col("document.text"), F.col("values")).alias("cut"))
     size = F.coalesce(F.octet_length("document.text"), F.lit(0)).cast("long")
     return found.select("document.*", "cut.*", size.alias("n_bytes"))
-
-
-def remove_spans(documents: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
-    """Cut spans out of the UTF-8 bytes of every text: ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
-
-    ``spans`` has a row per span with ``doc_id``, ``start`` and ``end``; touching spans count as one, and one
-    under ``least`` bytes stays in the text. Documents without spans are kept whole; a null text is empty.
-    """
-
-    @F.arrow_udf(CUT)
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, own in zip(texts.cast(pa.binary()), spans, strict=True):
-            data = text.as_py() or b""
-            if own.is_valid:
-                out.append(cut_text(data, *(own.values.field(name).to_numpy() for name in ("start", "end")), least))
-            else:
-                out.append({"kept": data, "n_removed": 0, "n_spans": 0})
-        return pa.array(out, ARROW_CUT)
-
-    gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return cut_documents(documents, stored(gathered, "spans"), cut)

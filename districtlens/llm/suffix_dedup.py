@@ -1,29 +1,36 @@
-"""Exact removal of repeated byte strings by distributed prefix doubling.
+"""Exact removal of repeated byte strings, by hashes of ever shorter parts of what repeats.
 
-Two positions of the corpus start the same ``length`` bytes if they start the same half, and the positions half
-a length further on do too. Positions are therefore ranked by short prefixes, pairs of ranks give the ranks of
-prefixes twice as long, and positions whose rank is unique are settled and leave.
+Each window of ``length`` bytes has an anchor, the position in it whose next ``GRAM`` bytes hash lowest; equal
+windows have equal anchors. About one position in forty is an anchor. Where the whole neighbourhood of an anchor
+occurs more than once, all windows around it are settled together: the first neighbourhood of its kind stays.
 
-Most positions leave before they are ever written down. Each window of ``length`` bytes has an anchor, the
-position in it whose next ``GRAM`` bytes hash lowest; equal windows have equal anchors. Only anchors are
-shuffled, about one position in forty, and whole neighbourhoods that repeat around an anchor are settled at once.
-What is left are the edges of repeated passages, and their positions go through the doubling.
+What is left are first neighbourhoods that share an anchor with different ones, mostly the edges of repeated
+passages. They are split into pieces of ``PIECE`` neighbouring windows. All windows of a piece share a core, and
+only pieces whose core occurs again can hold a repeated window. Single windows are compared in those alone.
+
+Each step first counts hashes and nothing else. A bitmap of the repeated ones then decides what is written down
+or moved. What it lets through without need turns out to be the first of its kind, and so it stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StructField, StructType
 
-from districtlens.llm.hashing import TextHash
-from districtlens.llm.spans import remove_spans
+from districtlens.llm.chunk_dedup import LikelyRepeats
+from districtlens.llm.hashing import TextHash, mix
+from districtlens.llm.spans import ARROW_CUT, CUT, cut_documents, cut_text
 from districtlens.llm.tables import join_stored, stored
 
 GRAM = 20
+PIECE = 8
 PLACE_BITS = np.uint64(31)
+MOST_BITS = 1 << 28
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
@@ -53,74 +60,176 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     return grams[at].view(np.int64), context.view(np.int64), at, low, high
 
 
-def _lists(columns: list[tuple[np.ndarray, ...]], names: tuple[str, ...]) -> pa.Array:
-    """A list of structs per row, from one array per field and row."""
+def _lists(columns: list[tuple], names: tuple[str, ...]) -> pa.Array:
+    """A list of structs per row, from one array per field and row; fields can be lists of bytes."""
     offsets = np.concatenate([[0], np.cumsum([len(row[0]) for row in columns])]).astype(np.int32)
-    values = [pa.array(np.concatenate([row[i] for row in columns] or [np.zeros(0, np.int64)])) for i in range(len(names))]
+    values = []
+    for at in range(len(names)):
+        parts = [row[at] for row in columns]
+        if parts and isinstance(parts[0], list):
+            values.append(pa.array([part for own in parts for part in own], pa.binary()))
+        else:
+            values.append(pa.array(np.concatenate(parts or [np.zeros(0, np.int64)])))
     return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(values, names=list(names)))
 
 
-def _rows_type(names: tuple[str, ...]) -> ArrayType:
-    return ArrayType(StructType([StructField(name, LongType()) for name in names]))
+def _rows_type(**fields: DataType) -> ArrayType:
+    return ArrayType(StructType([StructField(name, kind) for name, kind in fields.items()]))
+
+
+def _repeated(digests: DataFrame, purpose: str, most_bits: int) -> LikelyRepeats:
+    """Bitmap of the values of ``digest`` that occur more than once."""
+    counts = digests.groupBy("digest").agg(F.count("*").alias("n"))
+    return LikelyRepeats(stored(counts.where("n > 1").select("digest"), purpose), most_bits)
+
 
+def _places(doc_ids: np.ndarray | int, starts: np.ndarray) -> np.ndarray:
+    """Hashes of places in the corpus."""
+    return mix(mix(np.atleast_1d(doc_ids).astype(np.int64).view(np.uint64)) + starts.astype(np.uint64)).view(np.int64)
 
-def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
-    """Spans (``doc_id``, ``start``, ``end``) covered by windows that also start earlier."""
-    fields = ("gram", "context", "at", "low", "high")
 
-    @F.arrow_udf(_rows_type(fields))
+@F.arrow_udf(LongType())
+def _place(doc_ids: pa.Array, starts: pa.Array) -> pa.Array:
+    return pa.array(_places(doc_ids.to_numpy(zero_copy_only=False), starts.to_numpy(zero_copy_only=False)))
+
+
+def _first_neighbourhoods(texts: DataFrame, grams: LikelyRepeats, length: int) -> DataFrame:
+    """``gram``, ``doc_id`` and ``low`` of the first of all equal neighbourhoods whose anchor passes ``grams``."""
+
+    @F.arrow_udf(_rows_type(gram=LongType(), context=LongType(), low=LongType()))
     def find(column: pa.Array) -> pa.Array:
-        return _lists([anchors(text.as_py() or b"", length) for text in column.cast(pa.binary())], fields)
+        rows = []
+        for text in column.cast(pa.binary()):
+            gram, context, _, low, _ = anchors(text.as_py() or b"", length)
+            passed = grams.among(gram)
+            rows.append((gram[passed], context[passed], low[passed]))
+        return _lists(rows, ("gram", "context", "low"))
 
     found = texts.select("doc_id", F.inline(find("text")))
-    again = found.groupBy("gram").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).cast("long").alias("mixed"))
-    again = stored(again.where("n > 1").select("gram", "mixed"), "repeated-anchors")
-    open_anchors = stored(join_stored(found, again, "gram"), "open-anchors")
-
-    place = F.struct("doc_id", "at", "low", "high", "mixed")
-    firsts = open_anchors.groupBy("gram", "context").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    firsts = stored(firsts.select("gram", "context", "n", "first.*"), "first-contexts")
-    settled = firsts.where("n > 1").select("gram", "context", F.col("doc_id").alias("first_doc"), F.col("at").alias("first_at"))
-    later = open_anchors.join(settled, ["gram", "context"]).where("doc_id != first_doc OR at != first_at")
-    later = later.select("doc_id", F.col("low").alias("start"), (F.col("high") + length).alias("end"))
-    edges = _double(texts, firsts.where("mixed = 1").select("doc_id", "low", "high"), length)
-    return later.unionAll(edges.select("doc_id", "start", (F.col("start") + length).alias("end")))
-
-
-def _double(texts: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
-    """Positions in ``ranges`` whose next ``length`` bytes also start at an earlier position of them."""
-    fields = ("start", "rank", "next_rank")
-    half = length // 2
-
-    @F.arrow_udf(_rows_type(fields))
-    def rank(column: pa.Array, own: pa.Array) -> pa.Array:
+    first = found.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "low")).alias("first"))
+    return first.select("gram", "first.*")
+
+
+def _open_slices(texts: DataFrame, firsts: DataFrame, length: int, most_bits: int) -> DataFrame:
+    """Text of the first neighbourhoods that share their anchor with different ones.
+
+    Has ``doc_id``, ``low`` (where the slice starts), ``at`` (the anchor's place in it) and ``slice``.
+    """
+    mixed = _repeated(firsts.select(F.col("gram").alias("digest")), "mixed-anchors", most_bits)
+    places = LikelyRepeats(stored(firsts.select(_place("doc_id", "low").alias("digest")), "first-places"), most_bits)
+
+    @F.arrow_udf(_rows_type(low=LongType(), at=LongType(), slice=BinaryType()))
+    def take(doc_ids: pa.Array, column: pa.Array) -> pa.Array:
         rows = []
-        for text, ranges in zip(column.cast(pa.binary()), own, strict=True):
-            low, high = (ranges.values.field(name).to_numpy() for name in ("low", "high"))
-            count = high - low + 1
-            start = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            hashes = TextHash(text.as_py())
-            first, second = hashes.parts(start, start + half), hashes.parts(start + half, start + length)
-            rows.append((start, first.view(np.int64), second.view(np.int64)))
-        return _lists(rows, fields)
-
-    wanted = stored(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "open-ranges")
-    ranked = join_stored(texts, wanted, "doc_id").select("doc_id", F.inline(rank("text", "ranges")))
-    doubled = ranked.select("doc_id", "start", F.xxhash64("rank", "next_rank").alias("rank"))
-    # Counting moves ranks only; the few positions whose rank repeats are then ranked again.
-    again = stored(doubled.groupBy("rank").count().where("count > 1").select("rank"), "repeated-ranks")
-    open_positions = stored(join_stored(doubled, again, "rank"), "open-positions")
-    first = open_positions.groupBy("rank").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    first = first.select("rank", "first.*").toDF("rank", "first_doc", "first_start")
-    return open_positions.join(first, "rank").where("doc_id != first_doc OR start != first_start").select("doc_id", "start")
-
-
-def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
+        for doc_id, text in zip(doc_ids.to_pylist(), column.cast(pa.binary()), strict=True):
+            data = text.as_py() or b""
+            gram, _, at, low, high = anchors(data, length)
+            open_ = mixed.among(gram) & places.among(_places(doc_id, low))
+            low, end = low[open_], high[open_] + length
+            rows.append((low, at[open_] - low, [data[a:b] for a, b in zip(low.tolist(), end.tolist(), strict=True)]))
+        return _lists(rows, ("low", "at", "slice"))
+
+    return texts.select("doc_id", F.inline(take("doc_id", "text")))
+
+
+def _pieces(slices: pa.Array, at: pa.Array, length: int) -> tuple[TextHash, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of all slices in a row, and for every window in them: its slice, start, place in its slice and core.
+
+    A window's piece goes by its distance from the anchor, so that equal windows are in equal pieces.
+    """
+    texts = slices.to_pylist()
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    hashes, begins, counts = TextHash(b"".join(texts)), np.cumsum(sizes) - sizes, sizes - length + 1
+    row = np.repeat(np.arange(len(texts)), counts)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    anchor = at.to_numpy(zero_copy_only=False)[row]
+    piece = (anchor - inside) // PIECE
+    start = begins[row] + anchor - piece * PIECE
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (piece[1:] != piece[:-1])
+    core = mix(hashes.parts(start[new], start[new] + length - PIECE + 1) + piece[new].astype(np.uint64)).view(np.int64)
+    return hashes, row, begins[row] + inside, inside, core[np.cumsum(new) - 1]
+
+
+def _repeated_edges(slices: DataFrame, length: int, most_bits: int) -> DataFrame:
+    """``doc_id`` and ``start`` of every window in the stored ``slices`` that also starts earlier in them."""
+
+    def per_slice(row: np.ndarray, size: int, *columns: np.ndarray) -> pa.Array:
+        offsets = pa.array(np.searchsorted(row, np.arange(size + 1)).astype(np.int32))
+        values = [pa.array(column) for column in columns]
+        return pa.ListArray.from_arrays(
+            offsets, values[0] if len(values) == 1 else pa.StructArray.from_arrays(values, names=["digest", "inside"])
+        )
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def all_cores(texts: pa.Array, at: pa.Array) -> pa.Array:
+        _, row, _, _, core = _pieces(texts, at, length)
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (core[1:] != core[:-1])
+        return per_slice(row[new], len(texts), core[new])
+
+    def windows(texts: pa.Array, at: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, row, start, inside, core = _pieces(texts, at, length)
+        passed = cores.among(core)
+        start = start[passed]
+        return row[passed], hashes.parts(start, start + length).view(np.int64), inside[passed]
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def all_windows(texts: pa.Array, at: pa.Array) -> pa.Array:
+        row, digest, _ = windows(texts, at)
+        return per_slice(row, len(texts), digest)
+
+    @F.arrow_udf(_rows_type(digest=LongType(), inside=LongType()))
+    def likely_windows(texts: pa.Array, at: pa.Array) -> pa.Array:
+        row, digest, inside = windows(texts, at)
+        passed = again.among(digest)
+        return per_slice(row[passed], len(texts), digest[passed], inside[passed])
+
+    def digests(find: Callable) -> DataFrame:
+        return slices.select(F.explode(find("slice", "at")).alias("digest"))
+
+    cores = _repeated(digests(all_cores), "repeated-cores", most_bits)
+    again = _repeated(digests(all_windows), "repeated-windows", most_bits)
+    found = slices.select("doc_id", "low", F.inline(likely_windows("slice", "at")))
+    found = found.select("digest", "doc_id", (F.col("low") + F.col("inside")).alias("start"))
+    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
+    return join_stored(found.drop("digest"), stored(first, "first-windows"), ["doc_id", "start"], "left_anti")
+
+
+def remove_repeats(documents: DataFrame, length: int = 100, most_bits: int = MOST_BITS) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier means in a document of smaller ``doc_id``, or further up in the same one; strings never cross
     documents and are judged on the input. Adds ``kept`` (the remaining bytes, which may begin or end inside a
     character), ``n_bytes``, ``n_removed`` and ``n_spans``. A null text is empty. Needs ``doc_id`` (unique
     longs) and ``text`` of under 2**31 bytes; other columns stay, and any with the new names are replaced.
+    ``most_bits``, a power of two, limits each bitmap; it changes how much is moved, never the result.
     """
-    return remove_spans(documents, repeated_windows(documents.select("doc_id", "text"), length))
+    texts = documents.select("doc_id", "text")
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def all_grams(column: pa.Array) -> pa.Array:
+        return pa.array([anchors(text.as_py() or b"", length)[0] for text in column.cast(pa.binary())], pa.list_(pa.int64()))
+
+    grams = _repeated(texts.select(F.explode(all_grams("text")).alias("digest")), "repeated-anchors", most_bits)
+    firsts = stored(_first_neighbourhoods(texts, grams, length), "first-neighbourhoods")
+    edges = _repeated_edges(stored(_open_slices(texts, firsts, length, most_bits), "open-slices"), length, most_bits)
+
+    @F.arrow_udf(CUT)
+    def cut(column: pa.Array, known: pa.Array) -> pa.Array:
+        out = []
+        for text, own in zip(column.cast(pa.binary()), known, strict=True):
+            data = text.as_py() or b""
+            gram, _, _, low, high = anchors(data, length)
+            again, edge = grams.among(gram), low[:0]
+            if own.is_valid:
+                start, first = (own.values.field(name).to_numpy(zero_copy_only=False) for name in ("start", "first"))
+                again &= ~np.isin(low, start[first])
+                edge = start[~first]
+            out.append(cut_text(data, np.append(low[again], edge), np.append(high[again], edge) + length))
+        return pa.array(out, ARROW_CUT)
+
+    known = firsts.select("doc_id", F.col("low").alias("start"), F.lit(True).alias("first"))
+    known = known.unionAll(edges.select("doc_id", "start", F.lit(False)))
+    known = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "first")).alias("known"))
+    return cut_documents(documents, stored(known, "known-windows"), cut)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,23 @@ def test_repeats_are_those_of_brute_force(spark):
     assert suffix_dedup.remove_repeats(documents.limit(0)).count() == 0
 
 
+def test_small_bitmaps_change_no_removal(spark):
+    texts = sample(seed=5)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = suffix_dedup.remove_repeats(documents, most_bits=64).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found] == by_hand(texts)
+
+
+def test_windows_at_the_edges_of_a_shared_passage_are_compared_in_few_pieces():
+    rng = random.Random(2)
+    say = lambda n: "".join(rng.choices("abcdefgh ", k=n)).encode()
+    shared = say(60)
+    slices = [say(60) + shared + say(60) for _ in range(20)]
+    core = suffix_dedup._pieces(pa.array(slices), pa.array([80] * 20), 100)[4]
+    # The passage is shorter than a core, so none of the 11 pieces of a slice is like one of another slice.
+    assert len(core) == 20 * 81 and len(np.unique(core)) == 20 * 11
+
+
 def test_chunks_cover_texts_and_survive_insertions():
     rng = random.Random(1)
     text = "".join(rng.choices("abcdeé ", k=20_000)).encode()
