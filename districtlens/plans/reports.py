@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 from districtlens.config import TRANSIT_BANDS
 from districtlens.operators.profiling import extreme_correlations, pairwise_correlations
 from districtlens.operators.quantiles import DEFAULT_MAX_GROUP_ROWS, exact_percentile, percentile_table
+from districtlens.session import stored
 
 CORRELATION_FEATURES = [
     "total_permits", "new_buildings", "major_alterations", "permit_growth_yoy", "permits_3yr_avg", "avg_lot_area",
@@ -146,10 +147,12 @@ def price_histogram(
 
     Keeps prices per square foot from 1 to the exact global `trim_quantile`.
     The last bin includes the maximum; a constant borough spans +-0.5. All bins
-    are returned, empty ones as 0.
+    are returned, empty ones as 0. The cleaned prices are written once, as the
+    quantile, the ranges and the counts each read them.
     """
-    cap = exact_percentile(clean_sales, "price_per_sqft", trim_quantile, alias="_cap", max_group_rows=max_group_rows).first()["_cap"]
-    kept = clean_sales.where(
+    prices = stored(clean_sales.select("borough", "price_per_sqft"), "sale-prices")
+    cap = exact_percentile(prices, "price_per_sqft", trim_quantile, alias="_cap", max_group_rows=max_group_rows).first()["_cap"]
+    kept = prices.where(
         F.col("borough").isNotNull() & (F.col("price_per_sqft") >= 1) & (F.col("price_per_sqft") <= F.lit(cap).cast("double"))
     ).select("borough", F.col("price_per_sqft").alias("v"))
     ranges = kept.groupBy("borough").agg(F.min("v").alias("_mn"), F.max("v").alias("_mx")).select(

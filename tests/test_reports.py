@@ -86,3 +86,16 @@ def test_price_trend_and_histogram(spark):
     assert rows_of(reports.price_trend(sales)) == [(BRONX, 2020, 20.0, 3), (QUEENS, 2020, 7.0, 2)]
     found = rows_of(reports.price_histogram(spark, sales, bins=2, trim_quantile=1.0))
     assert found == [(BRONX, 1, 1.0, 3.0, 1), (BRONX, 2, 3.0, 5.0, 2), (QUEENS, 1, 1.5, 2.0, 0), (QUEENS, 2, 2.0, 2.5, 1)]
+
+
+def test_price_histogram_computes_the_cleaned_prices_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def price(value):
+        computed.add(1)
+        return float(value)
+
+    sales = spark.range(1, 101).select(F.lit(BRONX).alias("borough"), price("id").alias("price_per_sqft"))
+    found = reports.price_histogram(spark, sales, bins=2, trim_quantile=1.0).collect()
+    assert sorted(row.n_sales for row in found) == [50, 50] and computed.value == 100
