@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from districtlens.config import LambertConic
 from districtlens.functions.geometry import project_lambert
 from districtlens.plans.cleaning import clean_lots, clean_sales, clean_stations
+from districtlens.operators.spatial import with_nearest_distance
 from districtlens.plans.transit import nearest_station, state_plane_points, transit_proximity
 from districtlens.sources.readers import read_lots, read_sales, read_stops
 from tests.oracle import assert_same
@@ -73,3 +74,10 @@ def test_nearest_ties_and_no_stations(spark):
     assert got == [("A", True), ("B", True)]
     none = nearest_station(lots, stops.where("false")).collect()
     assert len(none) == 1 and none[0].stop_id is None and none[0].dist_ft is None
+
+
+def test_only_coordinates_are_sent_to_measure_distances(spark):
+    lots = spark.createDataFrame([(1, 3.0, 4.0, 2**60 + 1), (2, None, 1.0, None)], "bbl long, x_ft double, y_ft double, big long")
+    stops = spark.createDataFrame([(0.0, 0.0), (9.0, 9.0)], "x_ft double, y_ft double")
+    found = with_nearest_distance(lots, stops, ["bbl"]).orderBy("bbl").collect()
+    assert [tuple(row) for row in found] == [(1, 3.0, 4.0, 2**60 + 1, 5.0), (2, None, 1.0, None, None)]
