@@ -58,3 +58,17 @@ def test_approx_within_rank_error(spark):
     rank = values.index(got) + 1
     n = len(values)
     assert int(0.989 * n) <= rank <= -(-991 * n // 1000)
+
+
+def test_large_groups_do_not_compute_their_values_in_every_pass(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def measured(value):
+        computed.add(1)
+        return float(value)
+
+    df = spark.range(3000).select(measured("id").alias("v"))
+    found = exact_percentile(df, "v", 0.25, alias="p", max_group_rows=50, grid=20).first()["p"]
+    # Once to count them, and twice to write them down: for the test for nulls and for the value.
+    assert found == 749.75 and computed.value <= 3 * 3000
