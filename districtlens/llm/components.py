@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from districtlens.session import cut_lineage
 
+FEWEST_PARTS, PART_ROWS = 8, 500_000
 
-def _hang(links: DataFrame, larger: bool) -> DataFrame:
+
+def _hang(links: DataFrame, larger: bool, parts: int) -> DataFrame:
     """Hang the neighbours of every node under the smallest one around it.
 
     With ``larger`` only the neighbours above the node move, otherwise the node and those below it. The
     smallest neighbour is an aggregate that combines before the shuffle, so that no task gathers all
-    neighbours of a node.
+    neighbours of a node. At most ``parts`` tasks write to a shuffle, as each of them makes files of its own.
     """
     if larger:
         around = links.unionAll(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
@@ -28,7 +30,7 @@ def _hang(links: DataFrame, larger: bool) -> DataFrame:
         moved = moved.select(F.col("other").alias("high"), F.col("least").alias("low")).unionAll(
             least.select(F.col("node").alias("high"), F.col("least").alias("low"))
         )
-    return moved.where("high > low").distinct()
+    return moved.where("high > low").coalesce(parts).distinct().coalesce(parts)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,12 +43,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(name) for name in links.columns)
     stars = cut_lineage(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).where(a != b).distinct())
-    seen = None
+    parts = max(FEWEST_PARTS, stars.count() // PART_ROWS)
+    stars, seen = stars.coalesce(parts), None
     while True:
         now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if now == seen:
             break
         seen = now
-        stars = cut_lineage(_hang(_hang(stars, larger=True), larger=False))
+        stars = cut_lineage(_hang(_hang(stars, True, parts), False, parts))
     nodes = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return nodes.unionAll(stars.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())

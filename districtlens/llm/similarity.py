@@ -14,6 +14,7 @@ from districtlens.llm.tables import join_stored, stored
 
 ROUNDING = 1e-6  # keeps pairs exactly at the threshold
 MARKS = 4096  # bits of a bitmap
+CROWD = 256  # items of a band that are compared with each other rather than with more leaders
 
 
 def _with_class(members: DataFrame, classes: DataFrame | None) -> DataFrame:
@@ -130,9 +131,9 @@ def similar_classes(
     ``repeated``. Items alike to no other are left out; ``class_id`` is the smallest item of the class.
 
     Everything that shares a band is first compared with two leaders of the band, which joins large groups at
-    a cost that grows with the number of items and not with its square. Bands that still hold several classes
-    choose new leaders at random and compare what is not yet in the leader's class, as long as the last round
-    linked one of their items. What then shares a band but no class is compared within the band, so that every
+    a cost that grows with the number of items and not with its square. Bands of over ``CROWD`` items that still
+    hold several classes choose new leaders at random and compare what is not yet in the leader's class, until a
+    round finds few links. What then shares a band but no class is compared within the band, so that every
     similar pair with a band in common ends in one class.
     """
     members = shared_bands(bands)
@@ -145,7 +146,18 @@ def similar_classes(
         found = pairs.distinct().join(sets, "item").join(others, "leader").where(alike).select("item", "leader")
         return stored(found, "links")
 
-    links, classes, active, turn = None, None, members, 0
+    def joined(found: DataFrame, classes: DataFrame | None) -> DataFrame:
+        links = found if classes is None else found.unionAll(classes)
+        return stored(connected_components(links).toDF("item", "class_id"), "classes")
+
+    def open_bands(labelled: DataFrame, most: int) -> DataFrame:
+        """Bands of more than ``most`` items that hold several classes, with their size."""
+        bands = labelled.groupBy("band").agg(
+            F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
+        )
+        return stored(bands.where((F.col("n") > most) & (F.col("low") < F.col("high"))).select("band", "n"), "open-bands")
+
+    classes, active, turn = None, members, 0
     while True:
         labelled = _with_class(active, classes)
         order = F.xxhash64("item", "band", F.lit(turn)) if turn else F.col("item")
@@ -158,26 +170,23 @@ def similar_classes(
         leaders = leaders.where("low < high").select("band", F.inline("leaders")).drop("order")
         pairs = labelled.join(leaders, "band").where("class_id != leads")
         found = similar_pairs(pairs.select(F.least("item", "leader").alias("leader"), F.greatest("item", "leader").alias("item")))
-        if found.isEmpty():
+        n_found = found.count()
+        if not n_found:
             break
-        links = found if links is None else links.unionAll(found)
-        classes = stored(connected_components(links).toDF("item", "class_id"), "classes")
-        if turn:
-            linked = stored(found.select("item").unionAll(found.select("leader")).distinct(), "linked")
-            going = join_stored(active, linked, "item", "left_semi").select("band").distinct()
-            active = stored(join_stored(active, stored(going, "active-bands"), "band", "left_semi"), "band-members")
+        classes = joined(found, classes)
+        if turn and n_found < active.count() / 10:
+            break
+        crowded = open_bands(_with_class(active, classes), CROWD)
+        if crowded.isEmpty():
+            break
+        active = stored(join_stored(active, crowded.select("band"), "band", "left_semi"), "band-members")
         turn += 1
 
     labelled = _with_class(members, classes)
     # The first two leaders have met everything in a band of three.
-    unsettled = labelled.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
-    )
-    unsettled = stored(unsettled.where("n > 3 AND low < high").select("band", "n"), "unsettled-bands")
-    rest = stored(join_stored(labelled, unsettled, "band"), "unsettled")
+    rest = stored(join_stored(labelled, open_bands(labelled, 3), "band"), "unsettled")
     if not rest.isEmpty():
         found = stored(pairs_within(rest.join(sets, "item"), threshold, elements), "links")
         if not found.isEmpty():
-            links = found if links is None else links.unionAll(found)
-            classes = stored(connected_components(links).toDF("item", "class_id"), "classes")
+            classes = joined(found, classes)
     return classes if classes is not None else members.select("item", F.col("item").alias("class_id")).limit(0)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from districtlens.llm import similarity
+from districtlens.llm import components, similarity
 
 
 def jaccard(one, two):
@@ -61,3 +61,40 @@ def test_crowded_bands_write_no_row_per_element(spark, monkeypatch):
     assert all(found[i] == found[i + 1] == i for i in range(0, 119, 10))
     assert len(found) == 24
     assert max(written) <= 120
+
+
+def test_bands_of_common_size_take_one_round_of_leaders(spark, monkeypatch):
+    sets, written, stored = crowd(60), [], similarity.stored
+    monkeypatch.setattr(similarity, "stored", lambda table, purpose: written.append(purpose) or stored(table, purpose))
+    rows = spark.createDataFrame([(i, sorted(own)) for i, own in enumerate(sets)], "item long, own array<long>")
+    bands = rows.select("item", F.lit(1).cast("long").alias("band"))
+    classes = similarity.similar_classes(bands, lambda items: rows.join(items, "item", "left_semi"), 0.8)
+    found = {row.item: row.class_id for row in classes.collect()}
+    assert found == {i + k: i for i in range(0, 59, 10) for k in (0, 1)}
+    assert written.count("links") == 2
+
+
+def test_crowded_bands_are_settled_whatever_leaders_find(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CROWD", 8)
+    sets = crowd(60) + [set(range(200, 300)) | {1000 + i} for i in range(40)]
+    rows = spark.createDataFrame([(i, sorted(own)) for i, own in enumerate(sets)], "item long, own array<long>")
+    bands = rows.select("item", F.lit(1).cast("long").alias("band"))
+    classes = similarity.similar_classes(bands, lambda items: rows.join(items, "item", "left_semi"), 0.8)
+    found = {row.item: row.class_id for row in classes.collect()}
+    assert found == {i + k: i for i in range(0, 59, 10) for k in (0, 1)} | {i: 60 for i in range(60, 100)}
+
+
+def test_few_links_are_shuffled_by_few_tasks(spark, monkeypatch):
+    parts, cut = [], components.cut_lineage
+    monkeypatch.setattr(components, "cut_lineage", lambda table: parts.append(table.rdd.getNumPartitions()) or cut(table))
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        chain = spark.range(30).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+        assert {tuple(row) for row in components.connected_components(chain).collect()} == {(i, 0) for i in range(31)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(parts[1:]) <= components.FEWEST_PARTS
