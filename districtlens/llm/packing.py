@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from districtlens.llm.expressions import spare_name
-from districtlens.llm.tables import join_stored, stored
+from districtlens.llm.tables import join_stored, small_batches, stored
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -45,7 +45,7 @@ class WordIds(dict):
     words skip the tokenizer's normalising steps, which cost several times the merging itself.
     """
 
-    def __init__(self, path: str, size: int = 1_000_000) -> None:
+    def __init__(self, path: str, size: int = 500_000) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
@@ -235,7 +235,8 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
     tokenized = tokenize(documents, vocabulary, capacity)
     row = spare_name(tokenized, "row")
     numbered = tokenized.withColumn(row, F.monotonically_increasing_id())
-    pieces = stored(numbered, "token-pieces")
+    with small_batches(documents.sparkSession, 1000):
+        pieces = stored(numbered, "token-pieces")
     places = pack(pieces.select("doc_id", "piece", "length", row), capacity).select(row, "sequence_id", "offset")
     placed = join_stored(pieces.drop("sequence_id", "offset"), stored(places, "sequence-places"), row)
     return placed.drop(row)

@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from districtlens.llm import packing
+from districtlens.llm.tables import BATCH_ROWS
 
 ODD = [
     "Plain words, and more words. It's 3.14 o'clock!",
@@ -54,3 +56,21 @@ def test_search_empties_bins_that_best_fit_leaves():
     assert fills(better) > fills(poor)
     assert sorted(piece for own in better for piece in own) == list(range(10))
     assert all(lengths[own].sum() <= 10 for own in better)
+
+
+def test_few_documents_are_tokenized_at_a_time(spark, monkeypatch):
+    before, during, stored = spark.conf.get(BATCH_ROWS), {}, packing.stored
+
+    @F.arrow_udf("int")
+    def rows_at_once(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int32())
+
+    def watched(table, purpose):
+        during[purpose] = spark.range(0, 3000, 1, 1).select(rows_at_once("id").alias("n")).agg(F.max("n")).first()[0]
+        return stored(table, purpose)
+
+    monkeypatch.setattr(packing, "stored", watched)
+    documents = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    assert packing.pack_documents(documents).count() == 2
+    assert during["token-pieces"] <= 1000
+    assert spark.conf.get(BATCH_ROWS) == before
