@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from districtlens.llm.hashing import TextHash, mix
-from districtlens.llm.similarity import similar_classes
-from districtlens.llm.tables import join_stored, stored
+from districtlens.llm.similarity import BATCH, similar_classes
+from districtlens.llm.tables import join_stored, small_batches, stored
 
 BANDS, ROWS = 32, 6
 SHINGLE = 5
@@ -140,7 +140,8 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     Two documents at the threshold share about 8 of the 32 bands, and none with a chance below 0.0001.
     """
     texts = documents.select("doc_id", "text")
-    sketches = stored(texts.select("doc_id", _sketch("text").alias("sketch")).select("doc_id", "sketch.*"), "sketches")
+    with small_batches(documents.sparkSession, BATCH):
+        sketches = stored(texts.select("doc_id", _sketch("text").alias("sketch")).select("doc_id", "sketch.*"), "sketches")
     first = F.min(F.struct("doc_id", "bands")).alias("first")
     distinct = stored(
         sketches.where("same IS NOT NULL").groupBy("same").agg(first).select("same", "first.*"), "distinct-texts"

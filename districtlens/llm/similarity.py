@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from districtlens.llm.components import connected_components
-from districtlens.llm.tables import join_stored, stored
+from districtlens.llm.tables import join_stored, small_batches, stored
 
 ROUNDING = 1e-6  # keeps pairs exactly at the threshold
 MARKS = 4096  # bits of a bitmap
+BATCH = 500  # items whose texts are handed to Python at a time
 CROWD = 256  # items of a band that are compared with each other rather than with more leaders
 
 
@@ -138,7 +139,9 @@ def similar_classes(
     """
     members = shared_bands(bands)
     members = stored(members.distinct() if repeated else members, "band-members")
-    sets = stored(sets_of(stored(members.select("item").distinct(), "candidates")), "candidate-sets")
+    candidates = stored(members.select("item").distinct(), "candidates")
+    with small_batches(bands.sparkSession, BATCH):
+        sets = stored(sets_of(candidates), "candidate-sets")
     alike = (similar or jaccard_at_least(threshold))(F.col("own"), F.col("other"))
     others = sets.select(F.col("item").alias("leader"), F.col("own").alias("other"))
 

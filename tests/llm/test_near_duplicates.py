@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from districtlens.llm import dart_minhash
+from districtlens.llm import dart_minhash, similarity
 from districtlens.llm.components import connected_components
 from districtlens.llm.hashing import TextHash, mix
+from districtlens.llm.tables import BATCH_ROWS
 
 
 def test_equal_parts_have_equal_hashes():
@@ -95,3 +96,26 @@ def test_close_pairs_in_a_crowd_with_the_same_passage(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in dart_minhash.near_duplicates(documents).collect()}
     assert found == {i: close.get(i, i) for i in range(len(texts))}
+
+
+def test_few_texts_are_handed_to_python_at_a_time(spark, monkeypatch):
+    during = {}
+
+    def watch(module):
+        stored = module.stored
+
+        def watched(table, purpose):
+            during[purpose] = int(spark.conf.get(BATCH_ROWS))
+            return stored(table, purpose)
+
+        monkeypatch.setattr(module, "stored", watched)
+
+    watch(dart_minhash)
+    watch(similarity)
+    before = spark.conf.get(BATCH_ROWS)
+    text = " ".join(f"w{i}" for i in range(100))
+    documents = spark.createDataFrame([(1, text), (2, text + " end"), (3, None)], "doc_id long, text string")
+    found = dart_minhash.near_duplicates(documents).orderBy("doc_id").collect()
+    assert [row.class_id for row in found] == [1, 1, 3]
+    assert during["sketches"] <= 500 and during["candidate-sets"] <= 500
+    assert spark.conf.get(BATCH_ROWS) == before
