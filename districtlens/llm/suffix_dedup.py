@@ -10,6 +10,8 @@ only pieces whose core occurs again can hold a repeated window. Single windows a
 
 Each step first counts hashes and nothing else. A bitmap of the repeated ones then decides what is written down
 or moved. What it lets through without need turns out to be the first of its kind, and so it stays.
+
+What stays is known by runs of window starts, of which an original passage has one or a few, however long it is.
 """
 
 from __future__ import annotations
@@ -93,20 +95,34 @@ def _place(doc_ids: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.array(_places(doc_ids.to_numpy(zero_copy_only=False), starts.to_numpy(zero_copy_only=False)))
 
 
+def runs_above(up: np.ndarray, down: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all runs of places that have more of ``up`` than of ``down`` at or before them.
+
+    A range counts from ``up`` to ``down``; one with the two exchanged takes away instead.
+    """
+    at = np.concatenate([up, down])
+    order = np.argsort(at, kind="stable")
+    at, level = at[order], np.cumsum(np.where(order < len(up), 1, -1))
+    last = np.append(at[1:] != at[:-1], True)[: len(at)]
+    at, above = at[last], level[last] > 0
+    change = np.flatnonzero(np.diff(above, prepend=False))
+    return at[change[::2]], at[change[1::2]]
+
+
 def _first_neighbourhoods(texts: DataFrame, grams: LikelyRepeats, length: int) -> DataFrame:
-    """``gram``, ``doc_id`` and ``low`` of the first of all equal neighbourhoods whose anchor passes ``grams``."""
+    """``gram``, ``doc_id``, ``low`` and ``high`` of the first of all equal neighbourhoods whose anchor passes ``grams``."""
 
-    @F.arrow_udf(_rows_type(gram=LongType(), context=LongType(), low=LongType()))
+    @F.arrow_udf(_rows_type(gram=LongType(), context=LongType(), low=LongType(), high=LongType()))
     def find(column: pa.Array) -> pa.Array:
         rows = []
         for text in column.cast(pa.binary()):
-            gram, context, _, low, _ = anchors(text.as_py() or b"", length)
+            gram, context, _, low, high = anchors(text.as_py() or b"", length)
             passed = grams.among(gram)
-            rows.append((gram[passed], context[passed], low[passed]))
-        return _lists(rows, ("gram", "context", "low"))
+            rows.append((gram[passed], context[passed], low[passed], high[passed]))
+        return _lists(rows, ("gram", "context", "low", "high"))
 
     found = texts.select("doc_id", F.inline(find("text")))
-    first = found.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "low")).alias("first"))
+    first = found.groupBy("gram", "context").agg(F.min(F.struct("doc_id", "low", "high")).alias("first"))
     return first.select("gram", "first.*")
 
 
@@ -152,21 +168,21 @@ def _pieces(slices: pa.Array, at: pa.Array, length: int) -> tuple[TextHash, np.n
 
 
 def _repeated_edges(slices: DataFrame, length: int, most_bits: int) -> DataFrame:
-    """``doc_id`` and ``start`` of every window in the stored ``slices`` that also starts earlier in them."""
+    """Ranges that take all windows out of the stored ``slices`` that also start earlier in them.
+
+    Has ``doc_id``, ``up`` and ``down``. Runs of windows likely to be repeated are taken away, and the first window
+    of each kind is put back.
+    """
 
-    def per_slice(row: np.ndarray, size: int, *columns: np.ndarray) -> pa.Array:
-        offsets = pa.array(np.searchsorted(row, np.arange(size + 1)).astype(np.int32))
-        values = [pa.array(column) for column in columns]
-        return pa.ListArray.from_arrays(
-            offsets, values[0] if len(values) == 1 else pa.StructArray.from_arrays(values, names=["digest", "inside"])
-        )
+    def per_slice(row: np.ndarray, size: int, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(size + 1)).astype(np.int32)), values)
 
     @F.arrow_udf(ArrayType(LongType()))
     def all_cores(texts: pa.Array, at: pa.Array) -> pa.Array:
         _, row, _, _, core = _pieces(texts, at, length)
         new = np.ones(len(row), bool)
         new[1:] = (row[1:] != row[:-1]) | (core[1:] != core[:-1])
-        return per_slice(row[new], len(texts), core[new])
+        return per_slice(row[new], len(texts), pa.array(core[new]))
 
     def windows(texts: pa.Array, at: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, row, start, inside, core = _pieces(texts, at, length)
@@ -177,23 +193,50 @@ def _repeated_edges(slices: DataFrame, length: int, most_bits: int) -> DataFrame
     @F.arrow_udf(ArrayType(LongType()))
     def all_windows(texts: pa.Array, at: pa.Array) -> pa.Array:
         row, digest, _ = windows(texts, at)
-        return per_slice(row, len(texts), digest)
+        return per_slice(row, len(texts), pa.array(digest))
 
-    @F.arrow_udf(_rows_type(digest=LongType(), inside=LongType()))
-    def likely_windows(texts: pa.Array, at: pa.Array) -> pa.Array:
+    def likely_windows(texts: pa.Array, at: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         row, digest, inside = windows(texts, at)
         passed = again.among(digest)
-        return per_slice(row[passed], len(texts), digest[passed], inside[passed])
+        return row[passed], digest[passed], inside[passed]
+
+    @F.arrow_udf(_rows_type(digest=LongType(), inside=LongType()))
+    def single(texts: pa.Array, at: pa.Array) -> pa.Array:
+        row, digest, inside = likely_windows(texts, at)
+        return per_slice(row, len(texts), pa.StructArray.from_arrays([digest, inside], ["digest", "inside"]))
+
+    @F.arrow_udf(_rows_type(start=LongType(), end=LongType()))
+    def in_runs(texts: pa.Array, at: pa.Array) -> pa.Array:
+        row, _, inside = likely_windows(texts, at)
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (inside[1:] != inside[:-1] + 1)
+        start, end = inside[new], inside[np.append(new[1:], True)[: len(new)]] + 1
+        return per_slice(row[new], len(texts), pa.StructArray.from_arrays([start, end], ["start", "end"]))
 
     def digests(find: Callable) -> DataFrame:
         return slices.select(F.explode(find("slice", "at")).alias("digest"))
 
     cores = _repeated(digests(all_cores), "repeated-cores", most_bits)
     again = _repeated(digests(all_windows), "repeated-windows", most_bits)
-    found = slices.select("doc_id", "low", F.inline(likely_windows("slice", "at")))
+    found = slices.select("doc_id", "low", F.inline(single("slice", "at")))
     found = found.select("digest", "doc_id", (F.col("low") + F.col("inside")).alias("start"))
     first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("first.*")
-    return join_stored(found.drop("digest"), stored(first, "first-windows"), ["doc_id", "start"], "left_anti")
+    runs = slices.select("doc_id", "low", F.inline(in_runs("slice", "at")))
+    taken = runs.select("doc_id", (F.col("low") + F.col("end")).alias("up"), (F.col("low") + F.col("start")).alias("down"))
+    return taken.unionAll(first.select("doc_id", "start", F.col("start") + 1))
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _kept_runs(ranges: pa.Array) -> pa.Array:
+    """Start and end of each run, one after the other."""
+    out = []
+    for own in ranges:
+        up, down = (own.values.field(name).to_numpy(zero_copy_only=False) for name in ("up", "down"))
+        taken = up > down
+        start, end = runs_above(down[taken], up[taken])  # a document that comes twice is taken away from once
+        kept = runs_above(np.append(up[~taken], end), np.append(down[~taken], start))
+        out.append(np.column_stack(kept).ravel())
+    return pa.array(out, pa.list_(pa.int64()))
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, most_bits: int = MOST_BITS) -> DataFrame:
@@ -216,20 +259,18 @@ def remove_repeats(documents: DataFrame, length: int = 100, most_bits: int = MOS
     edges = _repeated_edges(stored(_open_slices(texts, firsts, length, most_bits), "open-slices"), length, most_bits)
 
     @F.arrow_udf(CUT)
-    def cut(column: pa.Array, known: pa.Array) -> pa.Array:
+    def cut(column: pa.Array, kept: pa.Array) -> pa.Array:
         out = []
-        for text, own in zip(column.cast(pa.binary()), known, strict=True):
+        for text, own in zip(column.cast(pa.binary()), kept, strict=True):
             data = text.as_py() or b""
             gram, _, _, low, high = anchors(data, length)
-            again, edge = grams.among(gram), low[:0]
-            if own.is_valid:
-                start, first = (own.values.field(name).to_numpy(zero_copy_only=False) for name in ("start", "first"))
-                again &= ~np.isin(low, start[first])
-                edge = start[~first]
-            out.append(cut_text(data, np.append(low[again], edge), np.append(high[again], edge) + length))
+            again = grams.among(gram)
+            runs = own.values.to_numpy() if own.is_valid else low[:0]
+            start, end = runs_above(np.append(low[again], runs[1::2]), np.append(high[again] + 1, runs[::2]))
+            out.append(cut_text(data, start, end - 1 + length))
         return pa.array(out, ARROW_CUT)
 
-    known = firsts.select("doc_id", F.col("low").alias("start"), F.lit(True).alias("first"))
-    known = known.unionAll(edges.select("doc_id", "start", F.lit(False)))
-    known = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "first")).alias("known"))
-    return cut_documents(documents, stored(known, "known-windows"), cut)
+    # Repeated windows stay where the whole neighbourhood is the first of its kind, except for repeated edges.
+    ranges = firsts.select("doc_id", F.col("low").alias("up"), (F.col("high") + 1).alias("down")).unionAll(edges)
+    kept = ranges.groupBy("doc_id").agg(_kept_runs(F.collect_list(F.struct("up", "down"))).alias("kept_runs"))
+    return cut_documents(documents, stored(kept, "kept-runs"), cut)

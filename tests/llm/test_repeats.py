@@ -124,3 +124,36 @@ def test_chunks_seen_before_go_whatever_the_size_of_the_bitmap(spark, most_bits)
 def test_touching_spans_are_one():
     starts, ends = spans.merge_spans(np.array([30, 0, 10, 50]), np.array([40, 10, 20, 51]), least=2)
     assert starts.tolist() == [0, 30] and ends.tolist() == [20, 40]
+
+
+def test_runs_above_count_ranges_and_what_takes_away():
+    start, end = suffix_dedup.runs_above(np.array([0, 5, 20, 8, 6]), np.array([5, 10, 30, 3, 7]))  # 8 to 3 takes away
+    assert list(zip(start.tolist(), end.tolist(), strict=True)) == [(0, 3), (6, 7), (8, 10), (20, 30)]
+    assert [len(part) for part in suffix_dedup.runs_above(np.zeros(0, int), np.zeros(0, int))] == [0, 0]
+
+
+def test_documents_that_come_twice_are_no_repeats_of_themselves(spark):
+    texts = sample(5)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = suffix_dedup.remove_repeats(documents.unionAll(documents)).orderBy("doc_id").collect()
+    rows = [(bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found]
+    assert rows == [row for row in by_hand(texts) for _ in range(2)]
+
+
+def test_an_original_passage_is_known_by_few_numbers(spark, monkeypatch):
+    rng, sizes, stored = random.Random(8), [], suffix_dedup.stored
+    say = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = say(20_000)
+    texts = [say(300) + passage + say(300), say(200) + passage + say(200)]
+
+    def watched(table, purpose):
+        table = stored(table, purpose)
+        lists = [name for name, kind in table.dtypes if kind.startswith("array")]
+        sizes.extend(row[0] for name in lists for row in table.select(F.size(name)).collect())
+        return table
+
+    monkeypatch.setattr(suffix_dedup, "stored", watched)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = suffix_dedup.remove_repeats(documents).orderBy("doc_id").collect()
+    assert [(bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found] == by_hand(texts)
+    assert sizes and max(sizes) < 20
